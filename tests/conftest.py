@@ -5,6 +5,12 @@ import pytest
 from rillet.session import build_session
 
 
+HERE = os.path.dirname(os.path.abspath(__file__))
+# Python workers import test-defined models and the package from these folders.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [HERE, os.path.dirname(HERE)] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
