@@ -6,7 +6,7 @@ and ``"7"`` is not an integer.  Text that is not valid JSON parses to null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,3 +50,29 @@ def get_integer(v: Column, path: str) -> Column:
 def get_variant_array(v: Column, path: str = "$") -> Column:
     """``array<variant>`` of the value at ``path`` when it is a JSON array, else null."""
     return F.when(is_array(v, path), F.try_variant_get(v, path, "array<variant>"))
+
+
+def extract(df: DataFrame, source: Column | str, fields: dict[str, tuple[str, str]],
+            object_flag: str | None = None) -> DataFrame:
+    """Add typed JSON fields of ``source`` as columns, parsing the text only once per row.
+
+    ``fields`` maps an output column to ``(path, kind)`` with kind ``string``,
+    ``integer`` or ``variant_array``.  Parsing, type probing and extraction are
+    separate projections, so each row's JSON is parsed once and generated code
+    stays small however many fields are read.  Fields are null unless the text
+    is a JSON object.  ``object_flag`` names an optional boolean output column.
+    """
+    from rillet.functions.select import with_columns_once
+
+    staged = df.withColumn("_json_v", parse(source))
+    v = F.col("_json_v")
+    getters = {"string": get_string, "integer": get_integer, "variant_array": get_variant_array}
+    derived = {"_json_obj": is_object(v)}
+    derived.update({name: getters[kind](v, path) for name, (path, kind) in fields.items()})
+    out = with_columns_once(staged, derived)
+    obj = F.col("_json_obj")
+    out = out.select(*[c for c in out.columns if c not in fields],
+                     *[F.when(obj, F.col(name)).alias(name) for name in fields])
+    if object_flag:
+        out = out.withColumnRenamed("_json_obj", object_flag)
+    return out.drop("_json_v", "_json_obj")

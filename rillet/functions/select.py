@@ -67,3 +67,15 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add derived columns that are computed exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator.  Catalyst never
+    pushes a later filter below a generator's output, so a filter on these
+    columns cannot re-inline (and re-evaluate) the expressions that produced
+    them, e.g. a JSON parse or timestamp parse repeated in every predicate.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.select import pick_one_per_key
+from rillet.functions.select import pick_one_per_key, with_columns_once
 from rillet.functions.text import first_substring_rule
 from rillet.functions.timestamps import parse_iso_timestamp, utc_date
 
@@ -37,12 +37,8 @@ def drop_untyped_events(df: DataFrame, type_col: str = "event_type") -> DataFram
 def add_date_parts(df: DataFrame, ts_col: str = "event_timestamp") -> DataFrame:
     """Add ``event_year``, ``event_month``, ``event_day`` (UTC); all null when unparsed."""
     day = utc_date(parse_iso_timestamp(ts_col))
-    return df.select(
-        "*",
-        F.year(day).alias("event_year"),
-        F.month(day).alias("event_month"),
-        F.dayofmonth(day).alias("event_day"),
-    )
+    return with_columns_once(df, {"event_year": F.year(day), "event_month": F.month(day),
+                                  "event_day": F.dayofmonth(day)})
 
 
 def categorize_events(df: DataFrame, rules: Sequence[tuple[str, str]] = CATEGORY_RULES,
@@ -59,7 +55,7 @@ def curate_events(df: DataFrame, rules: Sequence[tuple[str, str]] = CATEGORY_RUL
 
 def with_event_date(df: DataFrame, ts_col: str = "event_timestamp") -> DataFrame:
     """Add ``event_date``, the UTC date of a strictly parsed timestamp (null when unparsed)."""
-    return df.withColumn("event_date", utc_date(parse_iso_timestamp(ts_col)))
+    return with_columns_once(df, {"event_date": utc_date(parse_iso_timestamp(ts_col))})
 
 
 def daily_category_counts(curated: DataFrame) -> DataFrame:

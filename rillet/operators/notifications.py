@@ -32,16 +32,12 @@ def parse_notifications(df: DataFrame) -> DataFrame:
 
     A body that is not a JSON object gives nulls and ``is_object = false``.
     """
-    v = J.parse(F.col("body"))
-    obj = J.is_object(v)
-    return df.select(
-        "*",
-        obj.alias("is_object"),
-        F.when(obj, J.get_string(v, "$.bucket.name")).alias("bucket"),
-        F.when(obj, J.get_string(v, "$.object.key")).alias("object_key"),
-        F.when(obj, J.get_string(v, "$.object.etag")).alias("etag"),
-        F.when(obj, J.get_integer(v, "$.object.size")).alias("size"),
-    )
+    return J.extract(df, "body", {
+        "bucket": ("$.bucket.name", "string"),
+        "object_key": ("$.object.key", "string"),
+        "etag": ("$.object.etag", "string"),
+        "size": ("$.object.size", "integer"),
+    }, object_flag="is_object")
 
 
 def _created_by(source: str, detail_type: str) -> Column:

@@ -53,21 +53,17 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def resolve(responses: DataFrame) -> DataFrame:
     """``post_id`` -> ``user_id, data_id, title, body, error`` of the current fetch."""
-    v = J.parse(F.col("payload"))
+    latest = latest_responses(responses)
     ok = F.col("status_code") == 200
-    obj = ok & J.is_object(v)
+    parsed = J.extract(latest.withColumn("_payload", F.when(ok, F.col("payload"))), "_payload", {
+        "user_id": ("$.userId", "integer"), "data_id": ("$.id", "integer"),
+        "title": ("$.title", "string"), "body": ("$.body", "string"),
+    })
     error = (F.when(F.col("status_code").isNull(),
                     F.concat(F.lit("Request failed: "), F.coalesce("transport_error", F.lit(""))))
              .when(F.col("status_code") == 404, F.lit(NOT_FOUND))
              .when(~ok, F.concat(F.lit("Unexpected status code: "), F.col("status_code").cast("string"))))
-    return latest_responses(responses).select(
-        "post_id",
-        F.when(obj, J.get_integer(v, "$.userId")).alias("user_id"),
-        F.when(obj, J.get_integer(v, "$.id")).alias("data_id"),
-        F.when(obj, J.get_string(v, "$.title")).alias("title"),
-        F.when(obj, J.get_string(v, "$.body")).alias("body"),
-        error.alias("error"),
-    )
+    return parsed.select("post_id", "user_id", "data_id", "title", "body", error.alias("error"))
 
 
 def lookup_posts(pairs: DataFrame, responses: DataFrame) -> DataFrame:
