@@ -81,12 +81,12 @@ def attach_latest_user_message(messages: DataFrame) -> DataFrame:
             .select("conv_id", "turn", F.col("_prev.t").alias("user_turn"), F.col("_prev.c").alias("user_content")))
 
 
-def explode_tool_calls(messages: DataFrame) -> DataFrame:
+def explode_tool_calls(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per logged call: ``conv_id, turn, pos, call_id, name, args`` (variant), ``parsed``.
 
     Unparsable ``tool_calls`` give one row at pos 0 with ``parsed = false``.
     """
-    msgs = distinct_messages(messages).where(F.col("tool_calls").isNotNull())
+    msgs = (distinct_messages(messages) if dedupe else messages).where(F.col("tool_calls").isNotNull())
     arr = with_columns_once(msgs.select("conv_id", "turn", "tool_calls"),
                             {"_calls": J.get_variant_array(J.parse(F.col("tool_calls")))})
     bad = arr.where(F.col("_calls").isNull()).select(
@@ -149,9 +149,13 @@ def tool_error_rates(evaluated: DataFrame) -> DataFrame:
             .withColumn("error_rate", F.col("errors") / F.col("calls")))
 
 
-def record_calls(messages: DataFrame) -> DataFrame:
-    """Valid state-recording calls: ``conv_id, turn, pos, field`` (warranty or issue) and ``value``."""
-    calls = explode_tool_calls(messages).where(F.col("parsed"))
+def record_calls(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Valid state-recording calls: ``conv_id, turn, pos, field`` (warranty or issue) and ``value``.
+
+    Repeated rows only repeat calls, which the "latest so far" folds ignore, so
+    streams may skip the de-duplication (and its state).
+    """
+    calls = explode_tool_calls(messages, dedupe).where(F.col("parsed"))
     with_vals = with_columns_once(calls, {"_status": J.get_string(F.col("args"), "$.status"),
                                           "_issue": J.get_string(F.col("args"), "$.issue_type")})
     field = (F.when((F.col("name") == "record_warranty_status") & F.col("_status").isin(*WARRANTY_VALUES),
