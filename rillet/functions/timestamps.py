@@ -16,17 +16,22 @@ def parse_iso_timestamp(col: Column | str) -> Column:
     """Timestamp of a strict ISO-8601 string; null for any other text or an impossible date.
 
     A string without zone is read as UTC and an offset is converted to UTC, so the
-    result never depends on ``spark.sql.session.timeZone``.
+    result never depends on ``spark.sql.session.timeZone``.  One regular
+    expression validates the shape; the pieces are then cut out by position
+    (the shape fixes where they are) and the normalised text is cast.
     """
     s = F.col(col) if isinstance(col, str) else col
-    part = lambda i: F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, i)
-    hm, sec, zone = part(2), part(3), part(4)
-    normalized = F.concat(
-        part(1), F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
+    n = F.length(s)
+    has_offset = F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
+    zone_len = F.when(s.endswith("Z"), 1).when(has_offset, 6).otherwise(0)
+    zone = F.when(zone_len == 0, F.lit("Z")).otherwise(F.substring(s, -6, 6))
+    zone = F.when(zone_len == 1, F.lit("Z")).otherwise(zone)
+    has_time = F.substring(s, 11, 1).isin("T", " ")
+    has_seconds = F.substring(s, 17, 1) == ":"
+    time = F.when(has_time, F.substring(s, F.lit(12), n - 11 - zone_len)).otherwise(F.lit("00:00"))
+    time = F.when(has_time & ~has_seconds, F.concat(time, F.lit(":00"))).otherwise(time)
+    time = F.when(~has_time, F.lit("00:00:00")).otherwise(time)
+    normalized = F.concat(F.substring(s, 1, 10), F.lit("T"), time, zone)
     return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), normalized.try_cast("timestamp"))
 
 

@@ -36,9 +36,9 @@ def drop_untyped_events(df: DataFrame, type_col: str = "event_type") -> DataFram
 
 def add_date_parts(df: DataFrame, ts_col: str = "event_timestamp") -> DataFrame:
     """Add ``event_year``, ``event_month``, ``event_day`` (UTC); all null when unparsed."""
-    day = utc_date(parse_iso_timestamp(ts_col))
-    return with_columns_once(df, {"event_year": F.year(day), "event_month": F.month(day),
-                                  "event_day": F.dayofmonth(day)})
+    dated = with_columns_once(df, {"_day": utc_date(parse_iso_timestamp(ts_col))})
+    return dated.select(*df.columns, F.year("_day").alias("event_year"), F.month("_day").alias("event_month"),
+                        F.dayofmonth("_day").alias("event_day"))
 
 
 def categorize_events(df: DataFrame, rules: Sequence[tuple[str, str]] = CATEGORY_RULES,
