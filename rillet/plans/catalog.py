@@ -35,3 +35,33 @@ def directory_size_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names that occur in more than one place."""
     return cat.duplicate_file_names(_entries(spark, data_dir))
+
+
+# Reference SQL (DuckDB), independent second implementations used by the tests.
+CATALOG_SQL = r"""
+WITH parts AS (SELECT path, string_split(path, '/') AS p FROM file_entries),
+anc AS (SELECT DISTINCT array_to_string(p[1:i], '/') AS path
+        FROM parts, LATERAL generate_series(1, len(p) - 1) AS g(i) WHERE len(p) > 1),
+implied AS (SELECT path FROM anc WHERE path NOT IN (SELECT path FROM file_entries)),
+allp AS (SELECT path, kind, false AS implied FROM file_entries
+         UNION ALL SELECT path, 'directory', true FROM implied)
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name,
+  CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/[^/]*$', 1) END AS parent,
+  kind, CAST(len(path) - len(replace(path, '/', '')) AS INT) AS depth, implied
+FROM allp
+"""
+
+SCAN_FILE_CATALOG_SQL = CATALOG_SQL
+
+DIRECTORY_SIZE_ROLLUP_SQL = f"""
+WITH c AS ({CATALOG_SQL})
+SELECT d.path, count(f.path) AS files, CAST(coalesce(sum(f.size), 0) AS BIGINT) AS bytes
+FROM (SELECT path FROM c WHERE kind = 'directory') d
+LEFT JOIN file_entries f ON f.kind = 'file' AND starts_with(f.path, d.path || '/')
+GROUP BY d.path
+"""
+
+DUPLICATE_FILE_NAMES_SQL = r"""
+SELECT name, count(*) AS copies, min(path COLLATE "C") AS first_path
+FROM file_entries WHERE kind = 'file' GROUP BY name HAVING count(*) >= 2
+"""

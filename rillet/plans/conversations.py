@@ -64,3 +64,18 @@ def reassemble_streamed_responses(spark: SparkSession, data_dir: str) -> DataFra
 def attach_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruction-fetch calls resolved to prompt text."""
     return cv.attach_instructions(_messages(spark, data_dir), read_table(spark, data_dir, "guides"))
+
+
+# Reference SQL (DuckDB).  The white-space class lists the Unicode White_Space characters.
+_WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CLEAN_CONVERSATIONS_SQL = rf"""
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages),
+s AS (SELECT conv_id, turn, role,
+        CASE WHEN role = 'user' THEN regexp_replace(content, '^{_WS}+|{_WS}+$', '', 'g') ELSE content END AS content
+      FROM m),
+k AS (SELECT * FROM s WHERE role <> 'user' OR (content IS NOT NULL AND content <> '')),
+cut AS (SELECT conv_id, min(turn) AS t FROM k WHERE role = 'user' AND lower(content) IN ('exit', 'quit', 'bye')
+        GROUP BY conv_id)
+SELECT k.conv_id, k.turn, k.role, k.content FROM k LEFT JOIN cut USING (conv_id) WHERE cut.t IS NULL OR k.turn < cut.t
+"""

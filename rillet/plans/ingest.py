@@ -111,7 +111,7 @@ def run_event_landing(notifications: DataFrame, event_rows: DataFrame, catalog:
         F.when(ok, F.lit("SUCCEEDED")).otherwise(F.lit("FAILED")).alias("status"),
         F.when(no_object, F.lit(TRANSFORM)).when(prep_failed, F.lit(PREPARE)).alias("stage"),
         F.when(no_object, F.lit(OBJECT_NOT_FOUND)).when(prep_failed, F.col("_prep_error")).alias("error"),
-        F.when(no_object, F.lit(None).cast("long")).otherwise(F.col("rows_written")).alias("rows_written"),
+        F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
         F.when(ok, F.col("state_machine_name")).alias("target_name"),
         F.when(ok, F.to_json(F.struct("bucket", "prefix"))).alias("parameters"),
         F.when(ok, F.coalesce("files", F.lit(0))).alias("file_count"),
@@ -125,3 +125,69 @@ def event_landing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "event_landing")
     return run_event_landing(_notifications(spark, data_dir), read_table(spark, data_dir, "event_rows"),
                              _catalog(spark, data_dir), f"{run}/lake", f"{run}/manifest")
+
+
+# Reference SQL (DuckDB), independent second implementations used by the tests.
+NOTIFICATION_FIELDS_SQL = r"""
+SELECT *,
+  CASE WHEN obj AND json_type(jb, '$.bucket.name') = 'VARCHAR' THEN json_extract_string(jb, '$.bucket.name') END
+    AS bucket,
+  CASE WHEN obj AND json_type(jb, '$.object.key') = 'VARCHAR' THEN json_extract_string(jb, '$.object.key') END
+    AS object_key,
+  CASE WHEN obj AND json_type(jb, '$.object.etag') = 'VARCHAR' THEN json_extract_string(jb, '$.object.etag') END
+    AS etag,
+  CASE WHEN obj AND json_type(jb, '$.object.size') IN ('BIGINT', 'UBIGINT')
+    THEN CAST(json_extract(jb, '$.object.size') AS BIGINT) END AS size
+FROM (SELECT * EXCLUDE (jb), coalesce(json_type(jb) = 'OBJECT', false) AS obj, jb
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM notifications))
+"""
+
+MATCH_OBJECT_EVENTS_SQL = f"""
+WITH n AS ({NOTIFICATION_FIELDS_SQL})
+SELECT message_id, arrived_at,
+  CASE WHEN bucket = 'lake-raw-7f3a'
+         AND regexp_full_match(object_key, '(?s)raw/events/event_year=.*/event_month=.*/event_day=.*/.*\\.csv')
+       THEN 'events' ELSE 'requests' END AS rule,
+  bucket, object_key, etag, size
+FROM n
+WHERE source = 'object.store' AND detail_type = 'Object Created'
+  AND ((bucket = 'lake-raw-7f3a'
+        AND regexp_full_match(object_key, '(?s)raw/events/event_year=.*/event_month=.*/event_day=.*/.*\\.csv'))
+    OR (bucket = 'requests-in-2c91' AND suffix(object_key, '.jsonl')))
+"""
+
+DERIVE_TRAINING_INPUT_SQL = f"""
+WITH n AS ({NOTIFICATION_FIELDS_SQL}),
+p AS (SELECT *, string_split(object_key, '/') AS parts FROM n WHERE obj),
+e AS (SELECT *, CASE WHEN bucket IS NULL THEN 'Missing required field: bucket'
+                     WHEN object_key IS NULL THEN 'Missing required field: key'
+                     WHEN len(parts) <> 6 THEN 'Unexpected key format: ' || object_key
+                     WHEN parts[1] <> 'raw' THEN 'Unexpected prefix: ' || parts[1] END AS error FROM p),
+d AS (SELECT *, array_to_string(list_transform(string_split(parts[2], '_'),
+                  lambda x: upper(x[1]) || lower(x[2:])), '') AS pascal FROM e)
+SELECT message_id, bucket, object_key,
+  CASE WHEN error IS NULL THEN 'transformed/' || array_to_string(parts[2:5], '/') END AS prefix,
+  CASE WHEN error IS NULL THEN parts[2] END AS project,
+  CASE WHEN error IS NULL THEN pascal END AS project_pascal,
+  CASE WHEN error IS NULL THEN 'Metaflow' || pascal END AS state_machine_name,
+  error
+FROM d
+"""
+
+NOTIFICATION_ADMISSION_SQL = f"""
+WITH n AS (SELECT *, object_key || '_' || etag AS run_name FROM ({NOTIFICATION_FIELDS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_name ORDER BY arrived_at, message_id) AS rn FROM n)
+SELECT message_id, run_name,
+  CASE WHEN run_name IS NULL THEN 'FAILED' WHEN rn = 1 THEN 'STARTED' ELSE 'SKIPPED' END AS status,
+  CASE WHEN run_name IS NULL THEN 'Message body does not contain required keys'
+       WHEN rn = 1 THEN NULL ELSE 'Execution already exists (duplicate message)' END AS reason
+FROM r
+"""
+
+COUNT_FILES_BY_PREFIX_SQL = f"""
+WITH t AS ({DERIVE_TRAINING_INPUT_SQL}),
+p AS (SELECT DISTINCT prefix FROM t WHERE prefix IS NOT NULL)
+SELECT prefix, count(f.path) AS files
+FROM p LEFT JOIN file_entries f ON f.kind = 'file' AND starts_with(f.path, p.prefix || '/')
+GROUP BY prefix
+"""

@@ -127,3 +127,16 @@ SELECT request_id, pos, pairs.post_id,
        WHEN status_code <> 200 THEN 'Unexpected status code: ' || status_code END AS error
 FROM pairs LEFT JOIN resolved USING (post_id)
 """
+
+MOST_REQUESTED_POSTS_SQL = f"""
+WITH l AS ({LOOKUP_POSTS_SQL}),
+c AS (SELECT post_id, count(*) AS requests FROM l GROUP BY post_id)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, post_id) AS INT) AS rank, post_id, requests
+FROM c ORDER BY requests DESC, post_id LIMIT 20
+"""
+
+POST_CACHE_MERGE_SQL = r"""
+SELECT post_id, fetched_at, status_code, payload, transport_error FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, status_code ASC NULLS LAST,
+    payload ASC NULLS LAST) AS rn FROM post_responses) WHERE rn = 1
+"""

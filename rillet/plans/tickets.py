@@ -77,3 +77,49 @@ def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct senders per day."""
     return tk.approx_daily_senders(read_table(spark, data_dir, "tickets"))
+
+
+# Reference SQL (DuckDB), independent second implementations used by the tests.
+ROUTED_TICKETS_SQL = r"""
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email_id ORDER BY received_at,
+             classification ASC NULLS LAST) AS rn FROM tickets) WHERE rn = 1),
+c AS (SELECT * EXCLUDE (cj), cj, coalesce(json_type(cj) = 'OBJECT', false) AS obj
+      FROM (SELECT *, CASE WHEN json_valid(classification) THEN classification END AS cj FROM d)),
+f AS (SELECT *,
+  CASE WHEN obj AND json_type(cj, '$.intent') = 'VARCHAR' THEN json_extract_string(cj, '$.intent') END AS i,
+  CASE WHEN obj AND json_type(cj, '$.urgency') = 'VARCHAR' THEN json_extract_string(cj, '$.urgency') END AS u,
+  obj AND json_type(cj, '$.topic') = 'VARCHAR' AND json_type(cj, '$.summary') = 'VARCHAR' AS ts
+  FROM c),
+v AS (SELECT *, coalesce(i IN ('question', 'bug', 'billing', 'feature', 'complex')
+                 AND u IN ('low', 'medium', 'high', 'critical') AND ts, false) AS valid FROM f),
+r AS (SELECT *, CASE WHEN valid THEN i END AS intent, CASE WHEN valid THEN u END AS urgency FROM v)
+SELECT *, CASE WHEN intent = 'billing' OR urgency = 'critical' THEN 'human_review'
+               WHEN intent IN ('question', 'feature') THEN 'search_documentation'
+               WHEN intent = 'bug' THEN 'bug_tracking' WHEN intent = 'complex' THEN 'draft_response' END AS route
+FROM r
+"""
+
+TRIAGE_TICKETS_SQL = f"SELECT email_id, intent, urgency, route FROM ({ROUTED_TICKETS_SQL})"
+
+REVIEW_QUEUE_SQL = f"""
+SELECT email_id, sender_email,
+  CASE WHEN route = 'human_review' THEN '' ELSE coalesce(draft_response, '') END AS draft, urgency, intent,
+  CASE WHEN route = 'human_review' THEN 'triage' ELSE 'draft' END AS reason, received_at
+FROM ({ROUTED_TICKETS_SQL})
+WHERE route = 'human_review'
+   OR ((route IS NULL OR route <> 'human_review') AND (urgency IN ('high', 'critical') OR intent = 'complex'))
+"""
+
+BUILD_REVIEW_QUEUE_SQL = f"SELECT email_id, sender_email, draft, urgency, intent, reason FROM ({REVIEW_QUEUE_SQL})"
+
+APPLY_REVIEW_DECISIONS_SQL = f"""
+WITH q AS ({REVIEW_QUEUE_SQL}),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email_id ORDER BY decided_at, reviewer COLLATE "C",
+        CASE WHEN approved THEN 0 WHEN NOT approved THEN 1 ELSE 2 END) AS rn FROM review_decisions) WHERE rn = 1)
+SELECT q.email_id, CASE WHEN d.email_id IS NULL THEN 'pending' WHEN d.approved THEN 'send_reply' ELSE 'closed' END
+    AS outcome,
+  CASE WHEN d.approved THEN coalesce(d.edited_response, q.draft) END AS reply
+FROM q LEFT JOIN d USING (email_id)
+"""
+
+TICKET_ROUTE_SUMMARY_SQL = f"SELECT route, urgency, count(*) AS tickets FROM ({ROUTED_TICKETS_SQL}) GROUP BY ALL"

@@ -164,6 +164,6 @@ def test_landing_run_stages(spark, tmp_path):
         ("m0", "SUCCEEDED", None, None, 1, "MetaflowEvents",
          '{"bucket":"lake-raw-7f3a","prefix":"transformed/events/event_year=2026/event_month=5/event_day=1"}', 1),
         ("m1", "FAILED", "prepare_training_input", "Unexpected key format: " + deep, 1, None, None, None),
-        ("m2", "FAILED", "transform", "object not found", None, None, None, None),
+        ("m2", "FAILED", "transform", "object not found", 0, None, None, None),
     ]
     assert spark.read.parquet(str(tmp_path / "lake")).count() == 2
