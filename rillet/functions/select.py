@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,3 +79,34 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def running_last(df: DataFrame, key: str, order: str, values: dict[str, Column],
+                 include_current: bool = True, block_size: int = 1024) -> DataFrame:
+    """Add, per row, the last non-null value of each expression among rows of the same ``key``
+    ordered by ``order`` up to the row (or strictly before it).
+
+    A plain running window sorts a whole key in one task, so a key holding a
+    large share of the rows becomes one huge task.  Here rows are cut into
+    blocks of ``block_size`` consecutive ``order`` values: the window runs
+    within (key, block), the value carried in from earlier blocks comes from a
+    per-block aggregate (``max_by``, combined map-side) and a running window
+    over blocks, which is ``block_size`` times smaller than the rows.
+    ``order`` must be a whole number column.
+    """
+    block = F.floor(F.col(order) / F.lit(block_size))
+    names = list(values)
+    staged = df.select("*", block.alias("_blk"),
+                       *[F.when(expr.isNotNull(), F.struct(F.col(order).alias("o"), expr.alias("v"))).alias(f"_r_{n}")
+                         for n, expr in values.items()])
+    per_block = staged.groupBy(key, "_blk").agg(
+        *[F.max_by(F.col(f"_r_{n}"), F.col(f"_r_{n}.o")).alias(f"_b_{n}") for n in names])
+    before_blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(key, "_blk", *[F.last(f"_b_{n}", ignorenulls=True).over(before_blocks).alias(f"_c_{n}")
+                                            for n in names])
+    end = 0 if include_current else -1
+    within = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    joined = staged.join(carry, [key, "_blk"], "left")
+    out = joined.select("*", *[F.coalesce(F.last(f"_r_{n}", ignorenulls=True).over(within), F.col(f"_c_{n}"))
+                               .alias(f"_x_{n}") for n in names])
+    return out.select(*df.columns, *[F.col(f"_x_{n}.v").alias(n) for n in names])

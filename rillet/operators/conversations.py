@@ -8,11 +8,11 @@ combine map-side; only outputs defined per turn use running windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
-from rillet.functions.select import broadcast_if_small, pick_one_per_key, with_columns_once
+from rillet.functions.select import broadcast_if_small, pick_one_per_key, running_last, with_columns_once
 from rillet.functions.text import strip_unicode
 
 EXIT_WORDS = ("exit", "quit", "bye")
@@ -43,11 +43,13 @@ def clean_conversations(messages: DataFrame) -> DataFrame:
     The cut point is a grouped ``min`` per conversation joined back, so a very
     long conversation never has to be sorted in one task.
     """
-    msgs = distinct_messages(messages)
     is_user = F.col("role") == "user"
-    stripped = msgs.withColumn("content", F.when(is_user, strip_unicode("content")).otherwise(F.col("content")))
+    stripped = (distinct_messages(messages)
+                .withColumn("content", F.when(is_user, strip_unicode("content")).otherwise(F.col("content"))))
     kept = stripped.where(~is_user | (F.col("content").isNotNull() & (F.col("content") != "")))
-    exits = (kept.where(is_user & F.lower("content").isin(*EXIT_WORDS))
+    # Repeated rows cannot move the first exit, so the cut is found from the raw rows
+    # (one partial aggregate) instead of a second pass over the de-duplicated ones.
+    exits = (messages.where(is_user & F.lower(strip_unicode("content")).isin(*EXIT_WORDS))
              .groupBy("conv_id").agg(F.min("turn").alias("_cut")))
     return (kept.join(exits, "conv_id", "left")
             .where(F.col("_cut").isNull() | (F.col("turn") < F.col("_cut"))).drop("_cut"))
@@ -69,15 +71,18 @@ def build_histories(messages: DataFrame) -> DataFrame:
 
 
 def attach_latest_user_message(messages: DataFrame) -> DataFrame:
-    """For each assistant turn with tool calls, the latest earlier non-blank user turn (an as-of lookup)."""
+    """For each assistant turn with tool calls, the latest earlier non-blank user turn (an as-of lookup).
+
+    The running "last user message" is computed in blocks of turns, so a very
+    long conversation is spread over many tasks.
+    """
     msgs = distinct_messages(messages)
     usable = (F.col("role") == "user") & F.col("content").isNotNull() & (strip_unicode("content") != "")
-    before = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    marked = msgs.select("conv_id", "turn", "role", "tool_calls",
-                         F.when(usable, F.struct(F.col("turn").alias("t"), F.col("content").alias("c"))).alias("_u"))
-    last = F.last("_u", ignorenulls=True).over(before)
-    return (marked.withColumn("_prev", last)
-            .where((F.col("role") == "assistant") & F.col("tool_calls").isNotNull())
+    marked = msgs.select("conv_id", "turn", "role", "tool_calls", "content")
+    prev = running_last(marked, "conv_id", "turn",
+                        {"_prev": F.when(usable, F.struct(F.col("turn").alias("t"), F.col("content").alias("c")))},
+                        include_current=False)
+    return (prev.where((F.col("role") == "assistant") & F.col("tool_calls").isNotNull())
             .select("conv_id", "turn", F.col("_prev.t").alias("user_turn"), F.col("_prev.c").alias("user_content")))
 
 
@@ -186,12 +191,9 @@ def fold_support_state(messages: DataFrame) -> DataFrame:
     turns = (distinct_messages(messages).select("conv_id", "turn")
              .join(broadcast_if_small(convs), "conv_id", "left_semi")
              .join(per_turn, ["conv_id", "turn"], "left"))
-    running = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    return turns.select(
-        "conv_id", "turn",
-        F.last("_w", ignorenulls=True).over(running).alias("warranty_status"),
-        F.last("_i", ignorenulls=True).over(running).alias("issue_type"),
-        _step(F.last("_k", ignorenulls=True).over(running)).alias("current_step"))
+    state = running_last(turns, "conv_id", "turn", {"warranty_status": F.col("_w"), "issue_type": F.col("_i"),
+                                                    "_kind": F.col("_k")})
+    return state.select("conv_id", "turn", "warranty_status", "issue_type", _step(F.col("_kind")).alias("current_step"))
 
 
 def final_support_state(records: DataFrame) -> DataFrame:

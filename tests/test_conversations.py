@@ -100,3 +100,22 @@ def test_latest_user_message_is_as_of(spark):
                        (1, 5, "assistant", None, "[]", None), (2, 0, "assistant", None, "[]", None)])
     assert rows(cv.attach_latest_user_message(df)) == [(1, 2, 0, "first"), (1, 5, 3, "second"),
                                                        (2, 0, None, None)]
+
+
+def test_blocked_running_last_matches_brute_force(spark):
+    import random
+
+    from rillet.functions.select import running_last
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(7)
+    data = [(c, t, rnd.choice([None, None, f"v{t}"])) for c in (1, 2) for t in rnd.sample(range(0, 300), 120)]
+    df = spark.createDataFrame(data, "k long, t long, v string")
+    for include in (True, False):
+        got = rows(running_last(df, "k", "t", {"last": F.col("v")}, include_current=include, block_size=16),
+                   "k", "t", "last")
+        expected = []
+        for c, t, _ in data:
+            prior = [(t2, v2) for c2, t2, v2 in data if c2 == c and v2 is not None and (t2 <= t if include else t2 < t)]
+            expected.append((c, t, max(prior)[1] if prior else None))
+        assert got == sorted(expected, key=repr)
