@@ -110,3 +110,15 @@ def running_last(df: DataFrame, key: str, order: str, values: dict[str, Column],
     out = joined.select("*", *[F.coalesce(F.last(f"_r_{n}", ignorenulls=True).over(within), F.col(f"_c_{n}"))
                                .alias(f"_x_{n}") for n in names])
     return out.select(*df.columns, *[F.col(f"_x_{n}.v").alias(n) for n in names])
+
+
+def filtered_top_k(df: DataFrame, columns: Sequence[str], predicate: Column, order_by: Sequence[Column],
+                   k: int = 50) -> DataFrame:
+    """``columns`` of the first ``k`` rows matching ``predicate`` in ``order_by`` order, ranked from 1.
+
+    ``order_by`` should end in a unique key so ties are deterministic.  Spark
+    plans filter + order + limit as a top-k (each task keeps k rows), never a
+    full sort.
+    """
+    top = df.where(predicate).orderBy(*order_by).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("rank"), *columns)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.select import filtered_top_k
 from rillet.functions.timestamps import seconds_between, utc_date
 
 CALL_KEY = ("file_key", "line_no", "attempt")
@@ -32,12 +33,10 @@ def latency_quantiles(calls: DataFrame, quantiles=(0.5, 0.95, 0.99), accuracy: i
 
 def slowest_calls(calls: DataFrame, k: int = 50, min_seconds: float = 100.0) -> DataFrame:
     """The ``k`` slowest calls above ``min_seconds``, ranked; planned as a top-k, not a full sort."""
-    lat = seconds_between("started_at", "ended_at")
+    lat = calls.select("file_key", "line_no", "attempt", seconds_between("started_at", "ended_at").alias("latency_s"))
     order = [F.col("latency_s").desc(), F.col("file_key"), F.col("line_no"), F.col("attempt")]
-    top = (calls.select("file_key", "line_no", "attempt", lat.alias("latency_s"))
-           .where(F.col("latency_s") > min_seconds).orderBy(*order).limit(k))
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "file_key", "line_no", "attempt", "latency_s")
+    return filtered_top_k(lat, ["file_key", "line_no", "attempt", "latency_s"], F.col("latency_s") > min_seconds,
+                          order, k)
 
 
 def runtime_error_rates(calls: DataFrame) -> DataFrame:
