@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode-aware leading/trailing white space, as Python's str.strip() removes it.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def _c(col: Column | str) -> Column:
