@@ -33,21 +33,39 @@ def parent_path(path_col: str = "path"):
     return F.when(F.col(path_col).contains("/"), F.regexp_extract(F.col(path_col), r"^(.*)/[^/]*$", 1))
 
 
+def catalog_rollup(entries: DataFrame) -> DataFrame:
+    """One row per entry and per implied directory: ``path, kind, implied, files, bytes``.
+
+    Every entry emits itself and one row per ancestor folder (carrying its size
+    when it is a file); a single grouped aggregate by path then gives each
+    path's own kind (if it has a row), whether it is only implied, and the
+    files and bytes below it.  One scan and one shuffle, combined map-side, so
+    a top-level folder holding most files costs no more than any other.
+    """
+    is_file = F.col("kind") == FILE
+    own = F.struct(F.col("path").alias("p"), F.col("kind").alias("k"), F.lit(True).alias("own"),
+                   F.lit(0).cast("long").alias("f"), F.lit(0).cast("long").alias("b"))
+    anc = F.transform(ancestors(), lambda a: F.struct(
+        a.alias("p"), F.lit(DIRECTORY).alias("k"), F.lit(False).alias("own"),
+        F.when(is_file, 1).otherwise(0).cast("long").alias("f"),
+        F.when(is_file, F.col("size")).otherwise(0).cast("long").alias("b")))
+    rows = entries.select(F.explode(F.concat(F.array(own), anc)).alias("e")).select("e.*")
+    g = rows.groupBy(F.col("p").alias("path")).agg(
+        F.max("own").alias("_own"), F.max_by("k", "own").alias("kind"),
+        F.sum("f").alias("files"), F.sum("b").alias("bytes"))
+    return g.select("path", "kind", (~F.col("_own")).alias("implied"), "files", "bytes")
+
+
 def implied_directories(entries: DataFrame) -> DataFrame:
     """Ancestors of any entry that have no row of their own (one ``path`` column)."""
-    anc = (entries.select(F.explode(ancestors()).alias("path"))
-           .distinct())
-    return anc.join(entries.select("path"), "path", "left_anti")
+    return catalog_rollup(entries).where("implied").select("path")
 
 
 def scan_catalog(entries: DataFrame) -> DataFrame:
     """Every entry plus every implied directory, with name, parent, kind, depth and ``implied``."""
-    own = entries.select("path", "kind", F.lit(False).alias("implied"))
-    implied = implied_directories(entries).select("path", F.lit(DIRECTORY).alias("kind"),
-                                                  F.lit(True).alias("implied"))
-    both = own.unionByName(implied)
-    return both.select("path", base_name().alias("name"), parent_path().alias("parent"), "kind",
-                       (F.size(F.split("path", "/", -1)) - 1).cast("int").alias("depth"), "implied")
+    return catalog_rollup(entries).select(
+        "path", base_name().alias("name"), parent_path().alias("parent"), "kind",
+        (F.size(F.split("path", "/", -1)) - 1).cast("int").alias("depth"), "implied")
 
 
 def read_text_objects(entries: DataFrame) -> DataFrame:
@@ -77,7 +95,7 @@ def list_child_directories(entries: DataFrame, root: str) -> DataFrame:
 
 def classify_paths(paths: DataFrame, entries: DataFrame) -> DataFrame:
     """Type each distinct path as file, directory, unknown (exists, other kind) or not_found."""
-    kinds = scan_catalog(entries).select("path", F.col("kind").alias("_kind"))
+    kinds = catalog_rollup(entries).select("path", F.col("kind").alias("_kind"))
     typed = paths.select("path").where(F.col("path").isNotNull()).distinct().join(kinds, "path", "left")
     path_type = (F.when(F.col("_kind") == FILE, F.lit(FILE))
                  .when(F.col("_kind") == DIRECTORY, F.lit(DIRECTORY))
@@ -112,14 +130,8 @@ def path_type_counts(classified: DataFrame, examples: int = 2) -> DataFrame:
 
 def directory_size_rollup(entries: DataFrame) -> DataFrame:
     """Files and bytes below every directory (own rows and implied), at any depth; zero when empty."""
-    dirs = (entries.where(F.col("kind") == DIRECTORY).select("path")
-            .unionByName(implied_directories(entries)).distinct())
-    totals = (entries.where(F.col("kind") == FILE)
-              .select(F.explode(ancestors()).alias("path"), "size")
-              .groupBy("path").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")))
-    return (dirs.join(totals, "path", "left")
-            .select("path", F.coalesce("files", F.lit(0)).alias("files"),
-                    F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes")))
+    return (catalog_rollup(entries).where(F.col("kind") == DIRECTORY)
+            .select("path", "files", F.col("bytes").cast("long").alias("bytes")))
 
 
 def duplicate_file_names(entries: DataFrame) -> DataFrame:

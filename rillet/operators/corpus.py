@@ -89,9 +89,16 @@ def summarize_documents(texts: DataFrame, max_sentences: int = 5, key_points: in
     headers) are boilerplate and ignored.  A sentence scores the summed
     in-file frequency of its non-stop-word terms.
     """
-    docs = texts.where(F.col("text").isNotNull()).select("path", "text")
-    sent = (docs.select("path", F.posexplode(F.split("text", SENTENCE_SPLIT)).alias("pos", "sentence"))
-            .withColumn("sentence", strip_unicode("sentence")).where(F.col("sentence") != ""))
+    from rillet.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(texts.sparkSession)
+    docs = texts.where(F.col("text").isNotNull()).select(
+        "path", (strip_unicode("text") == "").alias("empty"),
+        F.posexplode_outer(F.split("text", SENTENCE_SPLIT)).alias("pos", "sentence"))
+    # Every later branch reads the split sentences; a reliable checkpoint keeps
+    # them from re-reading and re-splitting the stored files for each branch.
+    base = docs.withColumn("sentence", strip_unicode("sentence")).checkpoint(eager=True)
+    sent = base.where(F.col("sentence").isNotNull() & (F.col("sentence") != ""))
     norm = F.regexp_replace(F.lower("sentence"), r"\s+", " ")
     sent = sent.withColumn("norm", norm)
     common = (sent.groupBy("norm").agg(F.countDistinct("path").alias("files"))
@@ -113,9 +120,9 @@ def summarize_documents(texts: DataFrame, max_sentences: int = 5, key_points: in
     keys = (tf.withColumn("r", F.row_number().over(kw)).where(F.col("r") <= key_points)
             .groupBy("path").agg(F.transform(F.sort_array(F.collect_list(F.struct("r", "word"))),
                                              lambda s: s["word"]).alias("key_points")))
-    return (texts.select("path", "text").join(summary, "path", "left").join(keys, "path", "left")
-            .select(F.col("path").alias("source"),
-                    (F.col("text").isNull() | (strip_unicode("text") == "")).alias("empty"),
+    files = base.groupBy("path").agg(F.max("empty").alias("empty"))
+    return (files.join(summary, "path", "left").join(keys, "path", "left")
+            .select(F.col("path").alias("source"), "empty",
                     F.coalesce("summary", F.lit("")).alias("summary"),
                     F.coalesce("key_points", F.array().cast("array<string>")).alias("key_points"),
                     F.coalesce("sentences", F.lit(0)).alias("sentences")))
@@ -192,19 +199,26 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
         "pos", (F.col("i") + 1).cast("int"))
     is_md = F.col("ext").isin("md", "markdown")
     is_cfg = F.col("ext").isin(*CONFIG_EXTENSIONS) | F.col("base").startswith(".env")
-    headings = lines.where(is_md & F.col("line").rlike(HEADING)).select(
-        "path", F.lit("heading").alias("kind"), "pos",
-        F.concat(F.lit("h"), F.length(F.regexp_extract("line", HEADING, 1)).cast("string")).alias("key"),
-        F.regexp_extract("line", HEADING, 2).alias("value"))
-    sections = lines.where(is_cfg & F.col("line").rlike(SECTION)).select(
-        "path", F.lit("section").alias("kind"), "pos", F.lit("section").alias("key"),
-        F.trim(F.regexp_extract("line", SECTION, 1)).alias("value"))
-    pairs = lines.where(is_cfg & F.col("line").rlike(PAIR) & ~F.col("line").rlike(r"^\s*[#;]")).select(
-        "path", F.lit("pair").alias("kind"), "pos", F.regexp_extract("line", PAIR, 1).alias("key"),
-        F.regexp_extract("line", PAIR, 2).alias("value"))
+    line = F.col("line")
+
+    def record(kind, key, value):
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"), value.alias("value"))
+
+    # Every line-based kind in one pass: each line yields the records it matches.
+    found = F.filter(F.array(
+        F.when(is_md & line.rlike(HEADING), record(
+            "heading", F.concat(F.lit("h"), F.length(F.regexp_extract(line, HEADING, 1)).cast("string")),
+            F.regexp_extract(line, HEADING, 2))),
+        F.when(is_cfg & line.rlike(SECTION), record("section", F.lit("section"),
+                                                    F.trim(F.regexp_extract(line, SECTION, 1)))),
+        F.when(is_cfg & line.rlike(PAIR) & ~line.rlike(r"^\s*[#;]"), record(
+            "pair", F.regexp_extract(line, PAIR, 1), F.regexp_extract(line, PAIR, 2))),
+    ), lambda r: r.isNotNull())
+    line_rows = (lines.where(is_md | is_cfg).select("path", "pos", F.explode(found).alias("r"))
+                 .select("path", "r.kind", "pos", "r.key", "r.value"))
     cells = _table_cells(lines.where(is_md))
     json_rows = _json_fields(docs.where(F.col("ext") == "json"))
-    return headings.unionByName(sections).unionByName(pairs).unionByName(cells).unionByName(json_rows)
+    return line_rows.unionByName(cells).unionByName(json_rows)
 
 
 def _table_cells(lines: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+# Every row in this module (chat turns, e-mails, keys, corrupted bytes, truncated JSON) is made up for the test.
 import datetime as dt
 import json
 
