@@ -94,17 +94,15 @@ def explode_tool_calls(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     msgs = (distinct_messages(messages) if dedupe else messages).where(F.col("tool_calls").isNotNull())
     arr = with_columns_once(msgs.select("conv_id", "turn", "tool_calls"),
                             {"_calls": J.get_variant_array(J.parse(F.col("tool_calls")))})
-    bad = arr.where(F.col("_calls").isNull()).select(
-        "conv_id", "turn", F.lit(0).alias("pos"), F.lit(None).cast("string").alias("call_id"),
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("variant").alias("args"),
-        F.lit(False).alias("parsed"))
-    calls = arr.select("conv_id", "turn", F.posexplode("_calls").alias("pos", "_c"))
-    good = with_columns_once(calls, {
+    # One pass for both cases: unparsable text becomes a one-element placeholder list.
+    listed = F.when(F.col("_calls").isNull(), F.array(F.lit(None).cast("variant"))).otherwise(F.col("_calls"))
+    calls = arr.select("conv_id", "turn", F.col("_calls").isNotNull().alias("parsed"),
+                       F.posexplode(listed).alias("pos", "_c"))
+    return with_columns_once(calls, {
         "call_id": J.get_string(F.col("_c"), "$.id"),
         "name": J.get_string(F.col("_c"), "$.name"),
         "args": F.try_variant_get(F.col("_c"), "$.args", "variant"),
-    }).select("conv_id", "turn", F.col("pos").cast("int"), "call_id", "name", "args", F.lit(True).alias("parsed"))
-    return good.unionByName(bad)
+    }).select("conv_id", "turn", F.col("pos").cast("int"), "call_id", "name", "args", "parsed")
 
 
 def evaluate_tool_calls(messages: DataFrame) -> DataFrame:

@@ -38,17 +38,29 @@ def stop_word_table(spark) -> DataFrame:
     return spark.createDataFrame([(w, lang) for lang, ws in STOP_WORDS.items() for w in ws], "word string, lang string")
 
 
-def detect_language(df: DataFrame, keys: list[str], text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the language whose stop words occur most in the text (``und`` when none).
-
-    Words are exploded and joined to the fixed stop-word table (broadcast: its
-    size does not grow with the data); ties go to the language code order.
+def detect_languages(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Add, for each ``text column -> output column``, the language whose stop words occur most
+    in it (``und`` when none; ties go to the smaller language code).
+
+    All columns are handled in one pass: their words are exploded with a tag,
+    joined to the fixed stop-word table (a broadcast whose size does not grow
+    with the data), counted per row, tag and language, and folded back with
+    conditional aggregates.
     """
-    words = df.select(*keys, F.explode(_words(F.col(text_col))).alias("word"))
+    def tag(label):
+        return lambda w: F.struct(F.lit(label).alias("t"), w.alias("word"))
+
+    tagged = F.flatten(F.array(*[F.transform(_words(F.col(src)), tag(out)) for src, out in columns.items()]))
+    words = df.select(*keys, F.explode(tagged).alias("tw")).select(*keys, "tw.t", "tw.word")
     hits = words.join(F.broadcast(stop_word_table(df.sparkSession)), "word")
-    per_lang = hits.groupBy(*keys, "lang").agg(F.count(F.lit(1)).alias("n"))
-    best = per_lang.groupBy(*keys).agg(F.max_by("lang", F.struct("n", -F.ascii("lang"))).alias(out_col))
-    return df.join(best, keys, "left").withColumn(out_col, F.coalesce(out_col, F.lit(UNDETERMINED)))
+    per_lang = hits.groupBy(*keys, "t", "lang").agg(F.count(F.lit(1)).alias("n"))
+    best = per_lang.groupBy(*keys, "t").agg(F.max_by("lang", F.struct("n", -F.ascii("lang"))).alias("lang"))
+    wide = best.groupBy(*keys).agg(*[F.max(F.when(F.col("t") == out, F.col("lang"))).alias(out)
+                                     for out in columns.values()])
+    joined = df.join(wide, keys, "left")
+    for out in columns.values():
+        joined = joined.withColumn(out, F.coalesce(out, F.lit(UNDETERMINED)))
+    return joined
 
 
 def first_sentences(col, n: int):
@@ -69,7 +81,7 @@ def summarize_posts(results: DataFrame, title_words: int = 6) -> DataFrame:
     base = found.select(*keys, "post_id", "data_id", "user_id", "title", "body",
                         short.alias("short_title"), first_sentences(F.col("body"), 2).alias("summary"),
                         missing.alias("missing_fields"))
-    langs = detect_language(detect_language(base, keys, "title", "title_lang"), keys, "body", "body_lang")
+    langs = detect_languages(base, keys, {"title": "title_lang", "body": "body_lang"})
     ok = langs.select(*keys, "post_id", "user_id", "short_title", "summary", "title_lang", "body_lang",
                       "missing_fields", F.lit(None).cast("string").alias("error"))
     failed = results.where(F.col("error").isNotNull()).select(
