@@ -65,3 +65,9 @@ DUPLICATE_FILE_NAMES_SQL = r"""
 SELECT name, count(*) AS copies, min(path COLLATE "C") AS first_path
 FROM file_entries WHERE kind = 'file' GROUP BY name HAVING count(*) >= 2
 """
+
+SEARCH_PATHS_SQL = f"""
+WITH c AS ({CATALOG_SQL})
+SELECT path, CASE WHEN kind = 'directory' THEN '[DIR] ' ELSE '[FILE] ' END || path AS label
+FROM c WHERE regexp_full_match(name, '(?s).*\\.py')
+"""

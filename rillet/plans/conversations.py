@@ -79,3 +79,88 @@ cut AS (SELECT conv_id, min(turn) AS t FROM k WHERE role = 'user' AND lower(cont
         GROUP BY conv_id)
 SELECT k.conv_id, k.turn, k.role, k.content FROM k LEFT JOIN cut USING (conv_id) WHERE cut.t IS NULL OR k.turn < cut.t
 """
+
+# Valid record calls, one row per call, in the reference SQL's terms.
+_RECORD_CALLS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn,
+             CASE WHEN json_valid(tool_calls) THEN tool_calls END AS tc FROM chat_messages),
+c AS (SELECT conv_id, turn, u.i - 1 AS pos, u.c AS c FROM m,
+        LATERAL (SELECT unnest(CAST(tc AS JSON[])) AS c, generate_subscripts(CAST(tc AS JSON[]), 1) AS i) u
+      WHERE json_type(tc) = 'ARRAY'),
+k AS (SELECT conv_id, turn, pos, json_extract_string(c, '$.name') AS name,
+        CASE WHEN json_type(c, '$.args.status') = 'VARCHAR' THEN json_extract_string(c, '$.args.status') END AS st,
+        CASE WHEN json_type(c, '$.args.issue_type') = 'VARCHAR' THEN json_extract_string(c, '$.args.issue_type') END
+          AS it
+      FROM c WHERE json_type(c, '$.name') = 'VARCHAR')
+SELECT conv_id, turn, pos,
+  CASE WHEN name = 'record_warranty_status' AND st IN ('in_warranty', 'out_of_warranty') THEN 'warranty'
+       WHEN name = 'record_issue_type' AND it IN ('hardware', 'software') THEN 'issue' END AS field,
+  CASE WHEN name = 'record_warranty_status' THEN st ELSE it END AS value
+FROM k
+WHERE (name = 'record_warranty_status' AND st IN ('in_warranty', 'out_of_warranty'))
+   OR (name = 'record_issue_type' AND it IN ('hardware', 'software'))
+"""
+
+_FINAL_STATE_SQL = f"""
+WITH r AS ({_RECORD_CALLS_SQL})
+SELECT conv_id,
+  arg_max(value, turn * 100000 + pos) FILTER (WHERE field = 'warranty') AS warranty_status,
+  arg_max(value, turn * 100000 + pos) FILTER (WHERE field = 'issue') AS issue_type,
+  CASE arg_max(field, turn * 100000 + pos) WHEN 'warranty' THEN 'issue_classifier'
+       WHEN 'issue' THEN 'resolution_specialist' END AS current_step,
+  max(turn) AS last_turn
+FROM r GROUP BY conv_id
+"""
+
+RESOLVE_SUPPORT_ACTION_SQL = f"""
+SELECT conv_id, issue_type, warranty_status,
+  CASE WHEN issue_type = 'software' THEN 'troubleshooting'
+       WHEN issue_type = 'hardware' AND warranty_status = 'in_warranty' THEN 'warranty_repair'
+       WHEN issue_type = 'hardware' AND warranty_status = 'out_of_warranty' THEN 'escalate' END AS action
+FROM ({_FINAL_STATE_SQL}) WHERE current_step = 'resolution_specialist'
+"""
+
+ATTACH_STEP_CONFIG_SQL = f"""
+SELECT conv_id, current_step,
+  CASE current_step WHEN 'issue_classifier' THEN ['record_issue_type']
+       ELSE ['provide_solution', 'escalate_to_human'] END AS tools,
+  CASE WHEN warranty_status IS NULL THEN 'warranty_status must be set before reaching ' || current_step
+       WHEN current_step = 'resolution_specialist' AND issue_type IS NULL
+         THEN 'issue_type must be set before reaching ' || current_step END AS error
+FROM ({_FINAL_STATE_SQL})
+"""
+
+FOLD_SUPPORT_STATE_SQL = f"""
+WITH r AS ({_RECORD_CALLS_SQL}),
+pt AS (SELECT conv_id, turn,
+         arg_max(value, pos) FILTER (WHERE field = 'warranty') AS w,
+         arg_max(value, pos) FILTER (WHERE field = 'issue') AS i, arg_max(field, pos) AS k
+       FROM r GROUP BY ALL),
+t AS (SELECT DISTINCT conv_id, turn FROM chat_messages WHERE conv_id IN (SELECT conv_id FROM r)),
+j AS (SELECT t.conv_id, t.turn, pt.w, pt.i, pt.k FROM t LEFT JOIN pt USING (conv_id, turn))
+SELECT conv_id, turn,
+  last_value(w IGNORE NULLS) OVER win AS warranty_status, last_value(i IGNORE NULLS) OVER win AS issue_type,
+  CASE last_value(k IGNORE NULLS) OVER win WHEN 'warranty' THEN 'issue_classifier'
+       WHEN 'issue' THEN 'resolution_specialist' ELSE 'warranty_collector' END AS current_step
+FROM j WINDOW win AS (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+ATTACH_LATEST_USER_MESSAGE_SQL = rf"""
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages),
+u AS (SELECT *, CASE WHEN role = 'user' AND content IS NOT NULL
+                      AND regexp_replace(content, '^{_WS}+|{_WS}+$', '', 'g') <> '' THEN turn END AS ut FROM m),
+w AS (SELECT *, max(ut) OVER (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS user_turn FROM u)
+SELECT w.conv_id, w.turn, w.user_turn, m2.content AS user_content
+FROM w LEFT JOIN m m2 ON m2.conv_id = w.conv_id AND m2.turn = w.user_turn
+WHERE w.role = 'assistant' AND w.tool_calls IS NOT NULL
+"""
+
+BUILD_HISTORIES_SQL = f"""
+WITH c AS ({CLEAN_CONVERSATIONS_SQL}),
+s AS (SELECT conv_id, turn, CASE WHEN role = 'tool' THEN 'user' ELSE role END AS role, content FROM c
+      WHERE role IN ('user', 'assistant', 'tool') AND content IS NOT NULL),
+h AS (SELECT conv_id, list({{'role': role, 'content': content}} ORDER BY turn) AS messages FROM s GROUP BY conv_id)
+SELECT a.conv_id, coalesce(h.messages, []) AS messages, CAST(len(coalesce(h.messages, [])) AS INT) AS n_messages
+FROM (SELECT DISTINCT conv_id FROM chat_messages) a LEFT JOIN h USING (conv_id)
+"""

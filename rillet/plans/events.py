@@ -141,3 +141,28 @@ l AS (SELECT CAST(landed_at AS DATE) AS landed_date,
       FROM e WHERE event_type IS NOT NULL AND event_date IS NOT NULL)
 SELECT landed_date, lateness_days, count(*) AS events FROM l WHERE lateness_days >= 1 GROUP BY ALL
 """
+
+EVENT_RERUN_DUPLICATES_SQL = r"""
+SELECT object_key, count(*) AS total_rows, count(DISTINCT line_no) AS distinct_lines,
+  count(*) - count(DISTINCT line_no) AS extra_rows
+FROM event_rows GROUP BY object_key HAVING count(*) > count(DISTINCT line_no)
+"""
+
+TOP_EVENT_USERS_SQL = r"""
+WITH c AS (SELECT user_ref, count(*) AS events FROM event_rows
+           WHERE event_type IS NOT NULL AND user_ref IS NOT NULL GROUP BY user_ref)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, user_ref COLLATE "C") AS INT) AS rank, user_ref, events
+FROM c ORDER BY events DESC, user_ref COLLATE "C" LIMIT 10
+"""
+
+CURATED_EVENTS_MERGE_SQL = f"""
+WITH e AS ({PARSED_EVENTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY object_key, line_no ORDER BY landed_at DESC,
+        event_type COLLATE "C" DESC NULLS LAST, event_timestamp COLLATE "C" DESC NULLS LAST,
+        user_ref COLLATE "C" DESC NULLS LAST, client COLLATE "C" DESC NULLS LAST) AS rn
+      FROM e WHERE event_type IS NOT NULL)
+SELECT object_key, line_no, event_type, event_timestamp, user_ref, client, landed_at,
+  CAST(year(event_date) AS INT) AS event_year, CAST(month(event_date) AS INT) AS event_month,
+  CAST(day(event_date) AS INT) AS event_day, event_category
+FROM r WHERE rn = 1
+"""

@@ -191,3 +191,28 @@ SELECT prefix, count(f.path) AS files
 FROM p LEFT JOIN file_entries f ON f.kind = 'file' AND starts_with(f.path, p.prefix || '/')
 GROUP BY prefix
 """
+
+ADMISSION_DAILY_SUMMARY_SQL = f"""
+WITH a AS ({NOTIFICATION_ADMISSION_SQL.replace("SELECT message_id, run_name,", "SELECT message_id, arrived_at, run_name,")})
+SELECT CAST(arrived_at AS DATE) AS arrival_date, status, count(*) AS messages FROM a GROUP BY ALL
+"""
+
+CLASSIFY_PATHS_SQL = f"""
+WITH t AS ({DERIVE_TRAINING_INPUT_SQL}),
+p AS (SELECT DISTINCT prefix AS path FROM t WHERE prefix IS NOT NULL),
+parts AS (SELECT path, string_split(path, '/') AS s FROM file_entries),
+anc AS (SELECT DISTINCT array_to_string(s[1:i], '/') AS path
+        FROM parts, LATERAL generate_series(1, len(s) - 1) AS g(i) WHERE len(s) > 1)
+SELECT p.path, CASE WHEN f.kind = 'file' THEN 'file' WHEN f.kind = 'directory' THEN 'directory'
+                    WHEN f.kind IS NOT NULL THEN 'unknown' WHEN a.path IS NOT NULL THEN 'directory'
+                    ELSE 'not_found' END AS path_type
+FROM p LEFT JOIN file_entries f ON f.path = p.path LEFT JOIN anc a ON a.path = p.path
+"""
+
+PATH_TYPE_COUNTS_SQL = f"""
+WITH c AS ({CLASSIFY_PATHS_SQL}),
+t AS (SELECT * FROM (VALUES ('file'), ('directory'), ('not_found'), ('unknown')) v(path_type)),
+g AS (SELECT path_type, count(*) AS paths, list(path ORDER BY path COLLATE "C") AS ps FROM c GROUP BY path_type)
+SELECT t.path_type, coalesce(g.paths, 0) AS paths, coalesce(g.ps[1:2], []) AS examples
+FROM t LEFT JOIN g USING (path_type) WHERE t.path_type <> 'unknown' OR coalesce(g.paths, 0) > 0
+"""

@@ -140,3 +140,31 @@ SELECT post_id, fetched_at, status_code, payload, transport_error FROM (
   SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, status_code ASC NULLS LAST,
     payload ASC NULLS LAST) AS rn FROM post_responses) WHERE rn = 1
 """
+
+VALIDATE_ID_BATCHES_SQL = r"""
+SELECT request_id, error IS NULL AS valid, error,
+  CASE WHEN error IS NULL THEN list_distinct_ordered END AS ids
+FROM (SELECT request_id,
+  CASE WHEN post_ids IS NULL OR len(post_ids) = 0 THEN 'At least one post_id must be provided'
+       WHEN len(post_ids) > 20 THEN 'Maximum of 20 posts allowed per request'
+       WHEN list_bool_or(list_transform(post_ids, lambda x: x IS NULL OR x <= 0)) THEN 'Post ID must be positive'
+  END AS error,
+  list_filter(post_ids, lambda x, i: list_position(post_ids, x) = i) AS list_distinct_ordered
+  FROM id_requests)
+"""
+
+POST_LOOKUP_ERROR_SUMMARY_SQL = f"SELECT error, count(*) AS results FROM ({LOOKUP_POSTS_SQL}) GROUP BY error"
+
+COLLECT_RESPONSES_SQL = f"""
+SELECT request_id, count(*) AS count, count(error) AS failed, list(post_id ORDER BY pos) AS post_ids
+FROM ({LOOKUP_POSTS_SQL}) GROUP BY request_id
+"""
+
+POST_REPORT_TEXT_SQL = f"""
+SELECT request_id, string_agg(
+  CASE WHEN error IS NULL THEN 'Post ID: ' || coalesce(CAST(data_id AS VARCHAR), 'None') || chr(10) || 'Title: '
+       || coalesce(title, 'None') || chr(10) || 'Body: ' || coalesce(body, 'None') || chr(10)
+       ELSE 'Post ID: ' || CAST(post_id AS VARCHAR) || chr(10) || 'Error: ' || error || chr(10) END
+  || repeat('-', 40) || chr(10), '' ORDER BY pos) AS report
+FROM ({LOOKUP_POSTS_SQL}) GROUP BY request_id
+"""

@@ -123,3 +123,27 @@ FROM q LEFT JOIN d USING (email_id)
 """
 
 TICKET_ROUTE_SUMMARY_SQL = f"SELECT route, urgency, count(*) AS tickets FROM ({ROUTED_TICKETS_SQL}) GROUP BY ALL"
+
+PARSE_TICKET_CLASSIFICATION_SQL = f"""
+SELECT email_id, intent, urgency,
+  CASE WHEN valid THEN json_extract_string(cj, '$.topic') END AS topic,
+  CASE WHEN valid THEN json_extract_string(cj, '$.summary') END AS summary, valid
+FROM ({ROUTED_TICKETS_SQL})
+"""
+
+REVIEW_TURNAROUND_SQL = f"""
+WITH q AS ({REVIEW_QUEUE_SQL}),
+d AS (SELECT email_id, min(decided_at) AS decided_at FROM review_decisions GROUP BY email_id)
+SELECT q.email_id, q.received_at, d.decided_at,
+  (epoch_us(d.decided_at) - epoch_us(q.received_at)) / 60e6 AS minutes
+FROM q JOIN d USING (email_id)
+"""
+
+TICKET_WORKFLOW_SQL = f"""
+WITH r AS ({ROUTED_TICKETS_SQL}),
+a AS ({APPLY_REVIEW_DECISIONS_SQL})
+SELECT r.email_id, r.route, a.email_id IS NOT NULL AS needs_review,
+  CASE WHEN a.email_id IS NOT NULL THEN a.outcome ELSE 'send_reply' END AS outcome,
+  CASE WHEN a.email_id IS NOT NULL THEN a.reply ELSE coalesce(r.draft_response, '') END AS reply
+FROM r LEFT JOIN a USING (email_id)
+"""
