@@ -164,3 +164,77 @@ h AS (SELECT conv_id, list({{'role': role, 'content': content}} ORDER BY turn) A
 SELECT a.conv_id, coalesce(h.messages, []) AS messages, CAST(len(coalesce(h.messages, [])) AS INT) AS n_messages
 FROM (SELECT DISTINCT conv_id FROM chat_messages) a LEFT JOIN h USING (conv_id)
 """
+
+SUPPORT_STATE_STREAM_SQL = f"""
+SELECT conv_id, warranty_status, issue_type, current_step, last_turn FROM ({_FINAL_STATE_SQL})
+"""
+
+# Tool calls exploded one row per call; unparsable lists give one placeholder row.
+_TOOL_CALLS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, tool_calls,
+             CASE WHEN json_valid(tool_calls) THEN tool_calls END AS tc FROM chat_messages
+           WHERE tool_calls IS NOT NULL),
+ok AS (SELECT conv_id, turn, u.i - 1 AS pos, u.c AS c FROM m,
+         LATERAL (SELECT unnest(CAST(tc AS JSON[])) AS c, generate_subscripts(CAST(tc AS JSON[]), 1) AS i) u
+       WHERE json_type(tc) = 'ARRAY')
+SELECT conv_id, turn, CAST(pos AS INT) AS pos, true AS parsed,
+  CASE WHEN json_type(c, '$.id') = 'VARCHAR' THEN json_extract_string(c, '$.id') END AS call_id,
+  CASE WHEN json_type(c, '$.name') = 'VARCHAR' THEN json_extract_string(c, '$.name') END AS name,
+  json_extract(c, '$.args') AS args
+FROM ok
+UNION ALL
+SELECT conv_id, turn, 0, false, NULL, NULL, NULL FROM m WHERE tc IS NULL OR json_type(tc) <> 'ARRAY'
+"""
+
+EVALUATE_TOOL_CALLS_SQL = f"""
+WITH c AS ({_TOOL_CALLS_SQL}),
+t AS (SELECT *,
+  CASE WHEN json_type(args, '$.a') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(args, '$.a') AS DOUBLE) END AS a,
+  CASE WHEN json_type(args, '$.b') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(args, '$.b') AS DOUBLE) END AS b,
+  CASE WHEN json_type(args, '$.title') = 'VARCHAR' THEN json_extract_string(args, '$.title') END AS title,
+  CASE WHEN json_type(args, '$.start_time') = 'VARCHAR' THEN json_extract_string(args, '$.start_time') END AS st,
+  CASE WHEN json_type(args, '$.end_time') = 'VARCHAR' THEN json_extract_string(args, '$.end_time') END AS et,
+  CASE WHEN json_type(args, '$.attendees') = 'ARRAY' THEN json_array_length(args, '$.attendees') END AS n_att,
+  CASE WHEN json_type(args, '$.to') = 'ARRAY'
+        AND list_bool_and(list_transform(CAST(json_extract(args, '$.to') AS JSON[]),
+                                         lambda x: json_type(x) = 'VARCHAR'))
+       THEN array_to_string(CAST(json_extract(args, '$.to') AS VARCHAR[]), ', ') END AS to_text,
+  CASE WHEN json_type(args, '$.subject') = 'VARCHAR' THEN json_extract_string(args, '$.subject') END AS subject
+  FROM c WHERE name IS NULL OR name NOT IN ('record_warranty_status', 'record_issue_type', 'fetch_search_instructions')),
+e AS (SELECT *, CASE WHEN NOT parsed THEN 'Invalid tool calls'
+  WHEN name IN ('add', 'multiply', 'divide') AND (a IS NULL OR b IS NULL) THEN 'Invalid arguments'
+  WHEN name = 'divide' AND b = 0 THEN 'division by zero'
+  WHEN name IN ('add', 'multiply', 'divide') THEN NULL
+  WHEN name = 'create_calendar_event' AND (title IS NULL OR st IS NULL OR et IS NULL OR n_att IS NULL)
+    THEN 'Invalid arguments'
+  WHEN name = 'send_email' AND (to_text IS NULL OR subject IS NULL) THEN 'Invalid arguments'
+  WHEN name IN ('create_calendar_event', 'send_email') THEN NULL
+  ELSE 'Unknown tool: ' || coalesce(name, 'None') END AS error FROM t)
+SELECT conv_id, turn, pos, call_id, name,
+  CASE WHEN error IS NULL AND name = 'add' THEN a + b WHEN error IS NULL AND name = 'multiply' THEN a * b
+       WHEN error IS NULL AND name = 'divide' THEN a / b END AS number,
+  CASE WHEN error IS NULL AND name = 'create_calendar_event'
+         THEN 'Event created: ' || title || ' from ' || st || ' to ' || et || ' with ' || n_att || ' attendees'
+       WHEN error IS NULL AND name = 'send_email' THEN 'Email sent to ' || to_text || ' - Subject: ' || subject
+  END AS text, error
+FROM e
+"""
+
+TOOL_CALL_ERROR_RATE_SQL = f"""
+SELECT name, count(*) AS calls, count(error) AS errors, count(error) / count(*) AS error_rate
+FROM ({EVALUATE_TOOL_CALLS_SQL}) GROUP BY name
+"""
+
+ATTACH_INSTRUCTIONS_SQL = f"""
+WITH c AS ({_TOOL_CALLS_SQL}),
+f AS (SELECT conv_id, turn, pos,
+        CASE WHEN json_type(args, '$.prompt_name') = 'VARCHAR' THEN json_extract_string(args, '$.prompt_name') END
+          AS prompt_name
+      FROM c WHERE name = 'fetch_search_instructions'),
+g AS (SELECT guide_name, text FROM (SELECT *, row_number() OVER (PARTITION BY guide_name ORDER BY version DESC,
+        updated_at DESC) AS rn FROM guides WHERE kind = 'prompt') WHERE rn = 1)
+SELECT f.conv_id, f.turn, f.pos, f.prompt_name, g.text,
+  CASE WHEN f.prompt_name IS NULL THEN 'Invalid arguments'
+       WHEN g.text IS NULL THEN 'Unknown prompt: ' || f.prompt_name END AS error
+FROM f LEFT JOIN g ON g.guide_name = f.prompt_name
+"""

@@ -166,3 +166,11 @@ SELECT object_key, line_no, event_type, event_timestamp, user_ref, client, lande
   CAST(day(event_date) AS INT) AS event_day, event_category
 FROM r WHERE rn = 1
 """
+
+EVENT_ETL_BATCH_SQL = f"""
+WITH e AS ({PARSED_EVENTS_SQL})
+SELECT object_key, line_no, event_type, event_timestamp, user_ref, client, landed_at,
+  CAST(year(event_date) AS INT) AS event_year, CAST(month(event_date) AS INT) AS event_month,
+  CAST(day(event_date) AS INT) AS event_day, event_category
+FROM e WHERE event_type IS NOT NULL
+"""

@@ -147,3 +147,29 @@ SELECT r.email_id, r.route, a.email_id IS NOT NULL AS needs_review,
   CASE WHEN a.email_id IS NOT NULL THEN a.reply ELSE coalesce(r.draft_response, '') END AS reply
 FROM r LEFT JOIN a USING (email_id)
 """
+
+TICKET_REVIEW_STREAM_SQL = f"SELECT * FROM ({APPLY_REVIEW_DECISIONS_SQL}) WHERE outcome <> 'pending'"
+
+ATTACH_TICKET_CONTEXT_SQL = f"""
+WITH r AS ({ROUTED_TICKETS_SQL}),
+g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY guide_name ORDER BY version DESC, updated_at DESC)
+        AS rn FROM guides WHERE kind = 'article') WHERE rn = 1),
+a AS (SELECT intent, topic, list(text ORDER BY guide_name COLLATE "C") AS articles FROM g GROUP BY ALL)
+SELECT r.email_id, r.route,
+  CASE WHEN r.route = 'search_documentation' THEN coalesce(a.articles, [])
+       WHEN r.route = 'bug_tracking' THEN ['Bug ticket BUG-' || r.email_id || ' created'] END AS search_results,
+  coalesce(element_at(r.customer_history, 'tier')[1], 'standard') AS tier
+FROM r LEFT JOIN a ON a.intent = r.intent AND a.topic = json_extract_string(r.cj, '$.topic') AND r.valid
+"""
+
+BUILD_DRAFT_PROMPTS_SQL = f"""
+WITH c AS ({ATTACH_TICKET_CONTEXT_SQL}),
+r AS ({ROUTED_TICKETS_SQL})
+SELECT c.email_id, concat_ws(chr(10), 'Email: ' || r.email_content, 'Intent: ' || coalesce(r.intent, 'unknown'),
+  'Urgency: ' || coalesce(r.urgency, 'medium'),
+  CASE WHEN len(c.search_results) > 0
+       THEN 'Context:' || chr(10) || array_to_string(list_transform(c.search_results, lambda x: '- ' || x), chr(10)) END,
+  CASE WHEN r.customer_history IS NOT NULL AND cardinality(r.customer_history) > 0
+       THEN 'Customer tier: ' || c.tier END) AS prompt
+FROM c JOIN r USING (email_id) WHERE r.route IS NULL OR r.route <> 'human_review'
+"""
