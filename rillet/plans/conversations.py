@@ -238,3 +238,18 @@ SELECT f.conv_id, f.turn, f.pos, f.prompt_name, g.text,
        WHEN g.text IS NULL THEN 'Unknown prompt: ' || f.prompt_name END AS error
 FROM f LEFT JOIN g ON g.guide_name = f.prompt_name
 """
+
+REASSEMBLE_STREAMED_RESPONSES_SQL = rf"""
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, stream_raw FROM chat_messages
+           WHERE stream_raw IS NOT NULL),
+l AS (SELECT conv_id, turn, u.line, u.i FROM m,
+        LATERAL (SELECT unnest(string_split(stream_raw, chr(10))) AS line,
+                        generate_subscripts(string_split(stream_raw, chr(10)), 1) AS i) u),
+d AS (SELECT conv_id, turn, i,
+        regexp_replace(substr(line, 6), '^{_WS}+|{_WS}+$', '', 'g') AS rest
+      FROM l WHERE starts_with(line, 'data:')),
+v AS (SELECT conv_id, turn, i, CASE WHEN json_valid(rest) THEN rest END AS rj FROM d)
+SELECT m.conv_id, m.turn, coalesce(string_agg(json_extract_string(v.rj, '$'), '' ORDER BY v.i)
+                                     FILTER (WHERE json_type(v.rj) = 'VARCHAR'), '') AS text
+FROM m LEFT JOIN v USING (conv_id, turn) GROUP BY m.conv_id, m.turn
+"""

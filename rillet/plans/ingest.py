@@ -216,3 +216,23 @@ g AS (SELECT path_type, count(*) AS paths, list(path ORDER BY path COLLATE "C")
 SELECT t.path_type, coalesce(g.paths, 0) AS paths, coalesce(g.ps[1:2], []) AS examples
 FROM t LEFT JOIN g USING (path_type) WHERE t.path_type <> 'unknown' OR coalesce(g.paths, 0) > 0
 """
+
+EVENT_LANDING_RUN_SQL = f"""
+WITH m AS (SELECT * FROM ({MATCH_OBJECT_EVENTS_SQL}) WHERE rule = 'events'),
+w AS (SELECT object_key, count(*) AS n, count(event_type) AS typed FROM event_rows GROUP BY object_key),
+t AS ({DERIVE_TRAINING_INPUT_SQL}),
+f AS ({COUNT_FILES_BY_PREFIX_SQL}),
+j AS (SELECT m.message_id, m.object_key, m.bucket, w.n, w.typed, t.error AS perr, t.prefix, t.state_machine_name,
+        f.files
+      FROM m LEFT JOIN w USING (object_key) LEFT JOIN t USING (message_id) LEFT JOIN f ON f.prefix = t.prefix)
+SELECT message_id, object_key,
+  CASE WHEN n IS NULL OR perr IS NOT NULL THEN 'FAILED' ELSE 'SUCCEEDED' END AS status,
+  CASE WHEN n IS NULL THEN 'transform' WHEN perr IS NOT NULL THEN 'prepare_training_input' END AS stage,
+  CASE WHEN n IS NULL THEN 'object not found' ELSE perr END AS error,
+  coalesce(typed, 0) AS rows_written,
+  CASE WHEN n IS NOT NULL AND perr IS NULL THEN state_machine_name END AS target_name,
+  CASE WHEN n IS NOT NULL AND perr IS NULL THEN '{{"bucket":"' || bucket || '","prefix":"' || prefix || '"}}' END
+    AS parameters,
+  CASE WHEN n IS NOT NULL AND perr IS NULL THEN coalesce(files, 0) END AS file_count
+FROM j
+"""

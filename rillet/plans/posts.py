@@ -168,3 +168,14 @@ SELECT request_id, string_agg(
   || repeat('-', 40) || chr(10), '' ORDER BY pos) AS report
 FROM ({LOOKUP_POSTS_SQL}) GROUP BY request_id
 """
+
+DEDUPE_FIRST_SEEN_SQL = f"SELECT request_id, pos, post_id FROM ({LOOKUP_POSTS_SQL})"
+
+POST_LOOKUP_SQL = f"""
+WITH v AS ({VALIDATE_ID_BATCHES_SQL}),
+l AS (SELECT request_id, count(*) AS count, count(error) AS failed,
+        list({{'pos': pos, 'post_id': post_id, 'user_id': user_id, 'data_id': data_id, 'title': title, 'body': body,
+               'error': error}} ORDER BY pos) AS results
+      FROM ({LOOKUP_POSTS_SQL}) GROUP BY request_id)
+SELECT v.request_id, v.valid, v.error, l.count, l.failed, l.results FROM v LEFT JOIN l USING (request_id)
+"""
