@@ -71,3 +71,8 @@ WITH c AS ({CATALOG_SQL})
 SELECT path, CASE WHEN kind = 'directory' THEN '[DIR] ' ELSE '[FILE] ' END || path AS label
 FROM c WHERE regexp_full_match(name, '(?s).*\\.py')
 """
+
+READ_TEXT_OBJECTS_SQL = r"""
+SELECT path, t AS text, CASE WHEN t IS NULL THEN 'invalid UTF-8' END AS error, CAST(length(t) AS BIGINT) AS chars
+FROM (SELECT path, try(decode(content)) AS t FROM file_entries WHERE kind = 'file' AND content IS NOT NULL)
+"""
