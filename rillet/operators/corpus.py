@@ -101,15 +101,16 @@ def summarize_documents(texts: DataFrame, max_sentences: int = 5, key_points: in
     headers) are boilerplate and ignored.  A sentence scores the summed
     in-file frequency of its non-stop-word terms.
     """
-    from rillet.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(texts.sparkSession)
-    docs = texts.where(F.col("text").isNotNull()).select(
-        "path", (strip_unicode("text") == "").alias("empty"),
-        F.posexplode_outer(F.split("text", SENTENCE_SPLIT)).alias("pos", "sentence"))
-    # Every later branch reads the split sentences; a reliable checkpoint keeps
-    # them from re-reading and re-splitting the stored files for each branch.
-    base = docs.withColumn("sentence", strip_unicode("sentence")).checkpoint(eager=True)
+    from rillet.session import materialize
+
+    # The per-file flag is computed below the explode: beside a generator it
+    # would be evaluated once per sentence over the whole file text.
+    flagged = with_columns_once(texts.where(F.col("text").isNotNull()).select("path", "text"),
+                                {"empty": strip_unicode("text") == ""})
+    docs = flagged.select("path", "empty", F.posexplode_outer(F.split("text", SENTENCE_SPLIT)).alias("pos", "sentence"))
+    # Every later branch reads the split sentences; writing them once keeps each
+    # branch from re-reading and re-splitting the stored files.
+    base = materialize(docs.withColumn("sentence", strip_unicode("sentence")), "document_sentences")
     sent = base.where(F.col("sentence").isNotNull() & (F.col("sentence") != ""))
     norm = F.regexp_replace(F.lower("sentence"), r"\s+", " ")
     sent = sent.withColumn("norm", norm)

@@ -72,3 +72,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df, job: str):
+    """Write ``df`` as Parquet under a fresh run folder of the checkpoint root and read it back.
+
+    Cuts the lineage of an intermediate that several later branches read, so
+    none of them recomputes it (columnar, and much cheaper than an RDD
+    checkpoint of rows).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
