@@ -122,3 +122,16 @@ def filtered_top_k(df: DataFrame, columns: Sequence[str], predicate: Column, ord
     """
     top = df.where(predicate).orderBy(*order_by).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("rank"), *columns)
+
+
+def distinct_estimate(col: Column | str, lg_config_k: int = 14) -> Column:
+    """Estimated distinct count as a double, from a DataSketches HLL sketch.
+
+    Small groups are counted exactly in practice (the sketch keeps a list of
+    hash coupons until it fills), large ones within about 1.04 / sqrt(2**k)
+    relative standard error (0.8% at k=14) in constant memory per group.
+    ``hll_sketch_agg`` results are mergeable, so per-day sketches can be kept
+    and unioned into longer periods.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")

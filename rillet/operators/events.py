@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.select import pick_one_per_key, with_columns_once
+from rillet.functions.select import distinct_estimate, pick_one_per_key, with_columns_once
 from rillet.functions.text import first_substring_rule
 from rillet.functions.timestamps import parse_iso_timestamp, utc_date
 
@@ -110,12 +110,12 @@ def file_quality(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_actors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``user_ref`` per UTC event day and category (HyperLogLog++)."""
+def approx_actors(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct ``user_ref`` per UTC event day and category (mergeable HLL sketches)."""
     curated = with_event_date(categorize_events(drop_untyped_events(events)))
     return (curated.where(F.col("event_date").isNotNull() & F.col("user_ref").isNotNull())
             .groupBy("event_date", "event_category")
-            .agg(F.approx_count_distinct("user_ref", rsd).cast("double").alias("actors_estimate")))
+            .agg(distinct_estimate("user_ref", lg_config_k).alias("actors_estimate")))
 
 
 def top_users(events: DataFrame, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
-from rillet.functions.select import asc_nulls_last, broadcast_if_small, pick_one_per_key
+from rillet.functions.select import asc_nulls_last, broadcast_if_small, distinct_estimate, pick_one_per_key
 from rillet.functions.text import strip_unicode
 from rillet.functions.timestamps import seconds_between, utc_date
 
@@ -159,8 +159,8 @@ def review_turnaround(routed: DataFrame, decisions: DataFrame) -> DataFrame:
                     (seconds_between("received_at", "decided_at") / 60.0).alias("minutes")))
 
 
-def approx_daily_senders(tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_senders(tickets: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct senders (trimmed, lower-cased) per UTC day of arrival."""
     sender = F.lower(strip_unicode("sender_email"))
     return (tickets.groupBy(utc_date("received_at").alias("received_date"))
-            .agg(F.approx_count_distinct(sender, rsd).cast("double").alias("senders_estimate")))
+            .agg(distinct_estimate(sender, lg_config_k).alias("senders_estimate")))
