@@ -37,7 +37,7 @@ def duplicate_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.duplicate_file_names(_entries(spark, data_dir))
 
 
-# Reference SQL (DuckDB), independent second implementations used by the tests.
+# DuckDB SQL stating the same results, independent second implementations used by the tests.
 CATALOG_SQL = r"""
 WITH parts AS (SELECT path, string_split(path, '/') AS p FROM file_entries),
 anc AS (SELECT DISTINCT array_to_string(p[1:i], '/') AS path

@@ -66,7 +66,7 @@ def attach_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv.attach_instructions(_messages(spark, data_dir), read_table(spark, data_dir, "guides"))
 
 
-# Reference SQL (DuckDB).  The white-space class lists the Unicode White_Space characters.
+# DuckDB SQL stating the same results.  The white-space class lists the Unicode White_Space characters.
 _WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 CLEAN_CONVERSATIONS_SQL = rf"""
@@ -80,7 +80,7 @@ cut AS (SELECT conv_id, min(turn) AS t FROM k WHERE role = 'user' AND lower(cont
 SELECT k.conv_id, k.turn, k.role, k.content FROM k LEFT JOIN cut USING (conv_id) WHERE cut.t IS NULL OR k.turn < cut.t
 """
 
-# Valid record calls, one row per call, in the reference SQL's terms.
+# Valid record calls, one row per call, in DuckDB SQL.
 _RECORD_CALLS_SQL = r"""
 WITH m AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn,
              CASE WHEN json_valid(tool_calls) THEN tool_calls END AS tc FROM chat_messages),

@@ -86,7 +86,7 @@ def curated_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*CURATED_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests as an
+# DuckDB SQL stating the same results for the reports above, used by the tests as an
 # independent second implementation.  ``parsed_events`` applies the same strict
 # timestamp rule and the same category rules.
 PARSED_EVENTS_SQL = r"""

@@ -127,7 +127,7 @@ def event_landing_run(spark: SparkSession, data_dir: str) -> DataFrame:
                              _catalog(spark, data_dir), f"{run}/lake", f"{run}/manifest")
 
 
-# Reference SQL (DuckDB), independent second implementations used by the tests.
+# DuckDB SQL stating the same results, independent second implementations used by the tests.
 NOTIFICATION_FIELDS_SQL = r"""
 SELECT *,
   CASE WHEN obj AND json_type(jb, '$.bucket.name') = 'VARCHAR' THEN json_extract_string(jb, '$.bucket.name') END

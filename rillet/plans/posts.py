@@ -94,7 +94,7 @@ def post_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.read().select(*po.RESPONSE_COLUMNS)
 
 
-# Reference SQL (DuckDB) for lookup_posts, an independent second implementation.
+# DuckDB SQL stating the same results for lookup_posts, an independent second implementation.
 LOOKUP_POSTS_SQL = r"""
 WITH v AS (
   SELECT request_id, post_ids FROM id_requests

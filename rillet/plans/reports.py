@@ -18,7 +18,7 @@ def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.report_completeness(read_table(spark, data_dir, "report_sections"))
 
 
-# Reference SQL (DuckDB), independent second implementations used by the tests.
+# DuckDB SQL stating the same results, independent second implementations used by the tests.
 CURRENT_SECTIONS_SQL = r"""
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id, pos ORDER BY written_at DESC,
   text ASC NULLS LAST) AS rn FROM report_sections) WHERE rn = 1

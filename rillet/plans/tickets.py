@@ -79,7 +79,7 @@ def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return tk.approx_daily_senders(read_table(spark, data_dir, "tickets"))
 
 
-# Reference SQL (DuckDB), independent second implementations used by the tests.
+# DuckDB SQL stating the same results, independent second implementations used by the tests.
 ROUTED_TICKETS_SQL = r"""
 WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY email_id ORDER BY received_at,
              classification ASC NULLS LAST) AS rn FROM tickets) WHERE rn = 1),

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of Parquet tables and compare with Spark."""
+"""Run SQL in DuckDB over a folder of Parquet tables and compare with Spark."""
 
 from __future__ import annotations
 

@@ -92,6 +92,6 @@ def test_merge_is_idempotent_and_picks_latest(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["daily_event_category_counts", "event_file_quality",
                                   "top_event_types_per_day", "late_event_arrivals"])
-def test_reports_match_reference_sql(spark, small_dir, name):
+def test_reports_match_duckdb_sql(spark, small_dir, name):
     sql = getattr(plans, name.upper() + "_SQL")
     assert_matches(getattr(plans, name)(spark, small_dir), small_dir, sql)

@@ -66,7 +66,7 @@ def test_cache_merge_is_idempotent(spark, tmp_path):
     assert rows(cache.read()) == once == [(1, later, 500, "", None)]
 
 
-def test_lookup_matches_reference_sql(spark, data_root):
+def test_lookup_matches_duckdb_sql(spark, data_root):
     import os
     d = os.path.join(data_root, "sf0.01")
     assert_matches(plans.lookup_posts(spark, d), d, plans.LOOKUP_POSTS_SQL)
