@@ -79,18 +79,31 @@ def read_text_objects(entries: DataFrame) -> DataFrame:
     )
 
 
-def search_paths(entries: DataFrame, pattern: str = "*") -> DataFrame:
-    """Entries and implied directories whose base name matches a shell glob, labelled by kind."""
+def search_paths(entries: DataFrame, pattern: str = "*", root: str | None = None, kind: str | None = None,
+                 recursive: bool = True) -> DataFrame:
+    """Entries and implied directories whose base name matches a shell glob, labelled by kind.
+
+    ``root`` limits the search to paths below that folder (``None``: the whole
+    catalog); ``recursive=False`` keeps only its direct children; ``kind``
+    (``file`` or ``directory``) keeps one kind.
+    """
     cat = scan_catalog(entries)
     hits = cat.where(F.col("name").rlike(glob_to_regex(pattern)))
+    if root is not None:
+        base = root.rstrip("/")
+        hits = hits.where(F.col("parent") == base) if not recursive else hits.where(
+            F.col("path").startswith(base + "/"))
+    elif not recursive:
+        hits = hits.where(F.col("parent").isNull())
+    if kind is not None:
+        hits = hits.where((F.col("kind") == kind) if kind == DIRECTORY else (F.col("kind") != DIRECTORY))
     label = F.concat(F.when(F.col("kind") == DIRECTORY, F.lit("[DIR] ")).otherwise(F.lit("[FILE] ")), "path")
     return hits.select("path", label.alias("label"))
 
 
-def list_child_directories(entries: DataFrame, root: str) -> DataFrame:
-    """Direct child directories of ``root`` (the desktop-folder listing)."""
-    cat = scan_catalog(entries)
-    return cat.where((F.col("kind") == DIRECTORY) & (F.col("parent") == root)).select("path", "name")
+def list_child_directories(entries: DataFrame, root: str | None = None) -> DataFrame:
+    """Direct child directories of ``root`` (top-level ones when ``None``)."""
+    return search_paths(entries, "*", root, DIRECTORY, recursive=False)
 
 
 def classify_paths(paths: DataFrame, entries: DataFrame) -> DataFrame:

@@ -168,3 +168,13 @@ def test_landing_run_stages(spark, tmp_path):
         ("m2", "FAILED", "transform", "object not found", 0, None, None, None),
     ]
     assert spark.read.parquet(str(tmp_path / "lake")).count() == 2
+
+
+def test_search_scope_kind_and_depth(spark):
+    e = _entries(spark, [("w", "directory", 1, None), ("w/a.py", "file", 1, b""), ("w/sub/b.py", "file", 1, b""),
+                         ("w/sub/c", "directory", 1, None), ("x.py", "file", 1, b"")])
+    assert rows(cat.search_paths(e, "*.py", root="w"), "path") == [("w/a.py",), ("w/sub/b.py",)]
+    assert rows(cat.search_paths(e, "*.py", root="w", recursive=False), "path") == [("w/a.py",)]
+    assert rows(cat.search_paths(e, "*", root="w", kind="directory"), "path") == [("w/sub",), ("w/sub/c",)]
+    assert rows(cat.list_child_directories(e, "w"), "label") == [("[DIR] w/sub",)]
+    assert rows(cat.list_child_directories(e), "path") == [("w",)]
