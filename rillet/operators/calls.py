@@ -61,3 +61,20 @@ def error_alarm(series: DataFrame, period: str = "5 minutes", threshold: int = 0
             .agg(F.sum("errors").cast("long").alias("errors"))
             .select("name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "errors", (F.col("errors") > threshold).alias("alarm")))
+
+
+def file_turnaround(lines: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per request file: when it landed, its first call start, last call end, calls made and the
+    seconds from landing to the last call's end (null when no call was made).
+
+    Both sides are reduced to one row per file before the join (combined
+    map-side), so a very large file costs one partial aggregate per task.
+    """
+    landed = lines.groupBy("file_key").agg(F.min("landed_at").alias("landed_at"))
+    made = calls.groupBy("file_key").agg(F.min("started_at").alias("first_call_at"),
+                                         F.max("ended_at").alias("last_call_end"),
+                                         F.count(F.lit(1)).alias("calls"))
+    return (landed.join(made, "file_key", "left")
+            .select("file_key", "landed_at", "first_call_at", "last_call_end",
+                    F.coalesce("calls", F.lit(0)).alias("calls"),
+                    seconds_between("landed_at", "last_call_end").alias("turnaround_s")))
