@@ -44,7 +44,9 @@ def glob_to_regex(pattern: str) -> str:
 
     ``*`` matches any run (including none), ``?`` one character, ``[seq]`` one of
     seq and ``[!seq]`` one not in seq; everything else is literal and case-sensitive.
-    An unclosed ``[`` is a literal bracket, as in ``fnmatch``.
+    Bracket rules follow ``fnmatch``: an unclosed ``[`` is literal, a reversed
+    range is dropped together with its end points, an emptied set never
+    matches and an emptied negated set matches any character.
     """
     out, i, n = [], 0, len(pattern)
     while i < n:
@@ -65,26 +67,48 @@ def glob_to_regex(pattern: str) -> str:
             if j >= n:
                 out.append(r"\[")
                 continue
-            body = pattern[i:j]
+            out.append(_bracket(pattern, i, j))
             i = j + 1
-            negate = body.startswith("!")
-            if negate:
-                body = body[1:]
-            members = []
-            k = 0
-            while k < len(body):
-                if k + 2 < len(body) and body[k + 1] == "-":
-                    members.append(_class_char(body[k]) + "-" + _class_char(body[k + 2]))
-                    k += 3
-                else:
-                    members.append(_class_char(body[k]))
-                    k += 1
-            out.append("[" + ("^" if negate else "") + "".join(members) + "]")
         else:
             out.append(_literal(ch))
     return "(?s)^" + "".join(out) + "$"
 
 
+def _bracket(pattern: str, i: int, j: int) -> str:
+    """Character class for ``pattern[i:j]`` (the text between the brackets), with ``fnmatch``'s rules."""
+    # Split at range hyphens: consecutive pieces form ranges between the last
+    # character of one piece and the first of the next.  A leading '!' stays in
+    # the first piece and negates the class.
+    chunks, start = [], i
+    k = i + 2 if pattern[i] == "!" else i + 1
+    while True:
+        k = pattern.find("-", k, j)
+        if k < 0:
+            break
+        chunks.append(pattern[start:k])
+        start = k + 1
+        k = k + 3
+    last = pattern[start:j]
+    if last:
+        chunks.append(last)
+    else:
+        chunks[-1] += "-"
+    for k in range(len(chunks) - 1, 0, -1):
+        if chunks[k - 1][-1] > chunks[k][0]:
+            chunks[k - 1] = chunks[k - 1][:-1] + chunks[k][1:]
+            del chunks[k]
+    text = "-".join(chunks)
+    if not text:
+        return "(?!)"
+    if text == "!":
+        return "."
+    negate = chunks[0].startswith("!")
+    if negate:
+        chunks[0] = chunks[0][1:]
+    body = "-".join("".join(_class_char(c) for c in chunk) for chunk in chunks)
+    return "[" + ("^" if negate else "") + body + "]"
+
+
 def _literal(ch: str) -> str:
     return "\\" + ch if ch in r"\.^$|?*+()[]{}" else ch
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions import json as J
 from rillet.functions.select import with_columns_once
 from rillet.functions.text import strip_unicode
+from rillet.session import ship_package
 
 # Common function words used to guess a text's language (our own short lists).
 STOP_WORDS = {
@@ -178,6 +179,7 @@ def document_code(sources: DataFrame) -> DataFrame:
                 visit(path, tree.body, "", False, out)
             yield pd.DataFrame(out, columns=[c.split()[0] for c in CODE_SCHEMA.split(", ")])
 
+    ship_package(sources.sparkSession)
     return sources.select("path", "text").mapInPandas(parse, CODE_SCHEMA)
 
 

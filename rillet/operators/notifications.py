@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillet.functions import json as J
 from rillet.functions.text import glob_to_regex, pascal_case
 from rillet.functions.timestamps import utc_date
+from rillet.session import ship_package
 
 # Trigger rules of the two landing zones (source, event type, bucket, key test).
 EVENT_SOURCE = "object.store"
@@ -147,6 +148,7 @@ def horizon_dedupe_batch(df: DataFrame, horizon_seconds: int = 300) -> DataFrame
                 keep.append((mid, at))
         return pd.DataFrame(keep, columns=["message_id", "arrived_at"])
 
+    ship_package(df.sparkSession)
     return (df.select("message_id", "arrived_at", "body",
                       F.sha2(F.col("body"), 256).alias("body_hash"))
             .groupBy("body_hash").applyInPandas(fold, "message_id string, arrived_at timestamp"))
