@@ -125,3 +125,23 @@ def test_alarm_windows_split_at_boundary(spark):
     ], CALLS)
     got = rows(cl.error_alarm(cl.error_series(cl.distinct_calls(calls))), "window_start", "errors", "alarm")
     assert got == [(base, 1, True), (base + dt.timedelta(minutes=5), 1, True)]
+
+
+class SlowModel(ScriptedModel):
+    """Hangs on its first attempt for prompts marked slow (made up for the test)."""
+
+    def invoke(self, request, session_id, attempt):
+        import time
+
+        if request["prompt"] == "slow" and attempt == 1:
+            time.sleep(3)
+        return json.dumps({"id": request["id"], "prompt": request["prompt"], "response": "done"})
+
+
+def test_call_timeout_fails_the_attempt_and_retries(spark):
+    df = spark.createDataFrame([("f", 1, "a", "slow"), ("f", 2, "b", "fast")],
+                               "file_key string, line_no long, id string, prompt string")
+    policy = inf.RetryPolicy(base_delay=0.0, jitter=False, call_timeout=0.5)
+    got = rows(inf.batch_infer(df, SlowModel(), 2, policy, request_cols=("id", "prompt")),
+               "line_no", "attempts", "status")
+    assert got == [(1, 2, "SUCCEEDED"), (2, 1, "SUCCEEDED")]
