@@ -1,6 +1,5 @@
 # Every row in this module (chat turns, e-mails, keys, corrupted bytes, truncated JSON) is made up for the test.
 import ast
-import datetime as dt
 import json
 
 from conftest import rows

@@ -3,7 +3,6 @@ import datetime as dt
 import fnmatch
 import json
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -2,7 +2,6 @@
 import datetime as dt
 import json
 
-import pytest
 
 from conftest import rows
 from oracle import assert_matches
