@@ -3,7 +3,7 @@
 Equal 50-byte strings are found with suffix arrays.  Sorting every suffix of a
 corpus against all others would move each byte dozens of times, so shards first
 tell which strings can repeat at all: each 50-byte string is known by the
-smallest hash of its 16-byte pieces, equal strings by equal hashes.  Only spans
+smallest hash of its 24-byte pieces, equal strings by equal hashes.  Only spans
 whose hash occurs in two documents travel on, to a shard picked by that hash;
 there a suffix array of the spans groups equal strings across documents, and
 the smallest document of each group keeps its copy.
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from rillet.llm.sharding import ANSWERED, ASKED, answers_in_order, ask, received, reply, shard_texts, sorted_shard
 from rillet.llm.suffix_arrays import common_prefixes, suffix_array
-from rillet.llm.words import byte_values, running_hash, text_buffer
+from rillet.llm.words import RunningHash, byte_values, text_buffer
 from rillet.session import ship_package
 
-PIECE = 16
+PIECE = 24
 MOST = 32
 _LAST = np.iinfo(np.int64).max
 
@@ -48,13 +48,26 @@ def _running_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - reach)], x[width - reach:]) if width > reach else x
 
 
-def find_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> Spans:
-    """Cut all strings of ``length`` bytes that lie inside one text into spans of at most ``MOST``."""
+def find_spans(data: np.ndarray, offsets: np.ndarray, length: int, block: int = 1 << 18) -> Spans:
+    """Cut all strings of ``length`` bytes that lie inside one text into spans of at most ``MOST``.
+
+    Texts are taken in blocks small enough for the processor's cache.
+    """
+    found, row = [_block_spans(data[:0], offsets[:1], length)], 0
+    while row < len(offsets) - 1:
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block, side="right")) - 1)
+        spans = _block_spans(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], length)
+        found.append(spans._replace(row=spans.row + row, begin=spans.begin + offsets[row]))
+        row = last
+    return Spans(*map(np.concatenate, zip(*found)))
+
+
+def _block_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> Spans:
     none = np.empty(0, np.int64)
     if len(data) < length:
         return Spans(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
-    hashed = running_hash(data, byte_values(b"", False))
-    lowest = _running_minimum(hashed(np.arange(len(data) - PIECE + 1), PIECE), length - PIECE + 1)
+    hashed = RunningHash(data, byte_values(b"", False))
+    lowest = _running_minimum(hashed.pieces(PIECE), length - PIECE + 1)
     strings = np.maximum(np.diff(offsets) - length + 1, 0)
     edge = np.zeros(len(data) + 1, np.int8)
     edge[offsets[:-1][strings > 0]] = 1
@@ -69,7 +82,7 @@ def find_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> Spans:
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     row, begin, size = (np.repeat(x, pieces) for x in (row, begin, size))
     begin, size = begin + nth * MOST, np.minimum(size - nth * MOST, MOST)
-    return Spans(row, begin, size, lowest[begin], hashed(begin, size + length - 1))
+    return Spans(row, begin, size, lowest[begin], hashed.ranges(begin, size + length - 1))
 
 
 def _distinct(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,34 +14,44 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     smaller than its extensions.
     """
     n = len(symbols)
-    # As many symbols as fit in one integer make the first key.
-    bits = int(symbols.max(initial=1) + 1).bit_length()
+    # As many symbols as fit in one integer make the first key; numbering those in use makes them small.
+    used = np.flatnonzero(np.bincount(symbols)) if n else symbols
+    number = np.zeros(int(used.max(initial=0)) + 1, np.int64)
+    number[used] = np.arange(1, len(used) + 1)
+    bits = (len(used) + 1).bit_length()
     done = max(1, min(62 // bits, depth))
-    keys = np.zeros(n + done, np.int64)
-    keys[:n] = symbols + 1
-    keys = sum(keys[k:n + k] << (bits * (done - 1 - k)) for k in range(done))
+    symbols = np.r_[number[symbols], np.zeros(done, np.int64)]
+    keys = symbols[:n].copy()
+    for k in range(1, done):
+        keys <<= bits
+        keys |= symbols[k:n + k]
     order = np.argsort(keys)
-    keys = keys[order]
-    rank, first = np.empty(n, np.int64), np.ones(n, bool)
-    first[1:] = keys[1:] != keys[:-1]
+    rank, active = np.empty(n, np.int64), np.arange(n)
+    new, at = _changes(keys[order]), order
     while n:
-        # A group's rank is the place of its first member.
-        begin = np.maximum.accumulate(np.where(first, np.arange(n), 0))
-        rank[order] = begin
-        ends = np.r_[first[1:], True]
-        active = np.flatnonzero(~(first & ends))
+        # A group's rank is the place of its first member; groups of one are done.
+        begin = active[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        rank[at] = begin
+        tied = ~(new & np.r_[new[1:], True])
+        active, begin, at = active[tied], begin[tied], at[tied]
         if done >= depth or not len(active):
             break
-        at = order[active]
         ahead = np.where(at + done < n, rank[np.minimum(at + done, n - 1)] + 1, 0)
-        key = begin[active] * (n + 1) + ahead
-        again = np.argsort(key)
-        order[active], key = at[again], key[again]
-        first[active[1:]] |= key[1:] != key[:-1]
+        keys = begin * (n + 1) + ahead
+        again = np.argsort(keys)
+        new, at = _changes(keys[again]), at[again]
+        order[active] = at
         done *= 2
     return order, rank
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
+
+
 def find_suffixes(text: np.ndarray, order: np.ndarray, queries: np.ndarray, begin: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each query suffix ``queries[begin:]``, the range of ``order`` that shares its first ``need`` symbols.
 

@@ -7,7 +7,7 @@ bytes, never by content: a text is always processed whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -80,16 +80,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
-def running_hash(data: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
-    """A function giving the 64-bit hash of any byte ranges (begin, size) of ``data``.
+class RunningHash:
+    """64-bit hashes of any byte ranges of ``data``, as polynomials taken from running sums.
 
-    The hash is a polynomial over the bytes, taken from running sums, so its cost
-    does not depend on the ranges' sizes.
+    A hash costs the same however long its range is.
     """
-    up, down = _powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[:-1], out=total[1:])
-    return lambda begin, size: mix((total[begin + size] - total[begin]) * down[begin])
+
+    def __init__(self, data: np.ndarray, values: np.ndarray):
+        up, self.down = _powers(len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * up[:-1], out=self.total[1:])
+
+    def ranges(self, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return mix((self.total[begin + size] - self.total[begin]) * self.down[begin])
+
+    def pieces(self, size: int) -> np.ndarray:
+        """The ``size`` bytes from every position on."""
+        return mix((self.total[size:] - self.total[:-size]) * self.down[:len(self.total) - size])
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Words:
@@ -108,7 +115,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Wo
     cuts = offsets[1:][offsets[1:] > 0] - 1
     last[cuts] = inside[cuts]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(np.searchsorted(offsets, start, side="right") - 1, start, end, running_hash(data, values)(start, end - start))
+    return Words(np.searchsorted(offsets, start, side="right") - 1, start, end, RunningHash(data, values).ranges(start, end - start))
 
 
 WHITESPACE = bytes([32, *range(9, 14)])
