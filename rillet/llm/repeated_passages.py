@@ -177,7 +177,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
     """
     ship_package(docs.sparkSession)
     texts, shards = shard_texts(docs, also)
-    span_type = _span_type(length)
+    # Sorting suffixes takes dozens of bytes per byte of a span, so spans go to smaller shards.
+    span_type, span_shards = _span_type(length), 4 * shards
 
     def ask_hashes(table: pa.Table) -> pa.Table:
         hashes, several, _ = _Shard(table, length).hashes()
@@ -196,7 +197,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
 
     def ask_spans(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return ask(0, np.empty(0, np.uint64), np.empty(0, span_type), shards)
+            return ask(0, np.empty(0, np.uint64), np.empty(0, span_type), span_shards)
         own = _Shard(table, length)
         _, example, doc, _ = own.repeated(answers_in_order(replies, np.uint8))
         spans, sent = own.spans, np.zeros(len(example), span_type)
@@ -204,7 +205,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
         padded = np.r_[own.data, np.zeros(MOST + length, np.uint8)]
         sent["text"] = np.lib.stride_tricks.sliding_window_view(padded, MOST + length - 1)[spans.begin[example]]
         sent["text"][np.arange(MOST + length - 1) >= (spans.size[example] + length - 1)[:, None]] = 0
-        return ask(table.column("shard")[0].as_py(), spans.hash[example], sent, shards)
+        return ask(table.column("shard")[0].as_py(), spans.hash[example], sent, span_shards)
 
     def tell_earlier(asked: pa.Table) -> pa.Table:
         hashes, spans, begins = received(asked, span_type)
