@@ -3,10 +3,11 @@
 Equal 50-byte strings are found with suffix arrays.  Sorting every suffix of a
 corpus against all others would move each byte dozens of times, so shards first
 tell which strings can repeat at all: each 50-byte string is known by the
-smallest hash of its 24-byte pieces, equal strings by equal hashes.  Only spans
-whose hash occurs in two documents travel on, to a shard picked by that hash;
-there a suffix array of the spans groups equal strings across documents, and
-the smallest document of each group keeps its copy.
+smallest hash of its 24-byte pieces, equal strings by equal hashes.  Spans whose
+hash occurs in two documents are then compared as a whole, which settles all but
+the edges of matches.  Only different spans with one hash travel as text, each
+once, to a shard picked by that hash; there a suffix array of the spans groups
+equal strings, and the smallest document of each group keeps its copy.
 """
 
 from __future__ import annotations
@@ -121,46 +122,51 @@ class _Shard:
         return chosen, chosen[order[begin]], doc, place
 
 
+NONE, ALL, COMPARE = 0, 1, 2
+_CONTENT = np.dtype([("content", "<u8"), ("doc", "<i8")])
+
+
 def _span_type(length: int) -> np.dtype:
-    return np.dtype([("content", "<u8"), ("doc", "<i8"), ("size", "u1"), ("text", "u1", (MOST + length - 1,))])
+    return np.dtype([("doc", "<i8"), ("size", "u1"), ("text", "u1", (MOST + length - 1,))])
 
 
-def _earlier(hashes: np.ndarray, spans: np.ndarray, length: int) -> np.ndarray:
-    """Per span a bit for each of its strings that a document before the span's own has."""
+def _compare_contents(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Per span whether an earlier document has it as a whole (ALL), or other spans with its hash need a look."""
     order, begin = _distinct(hashes, spans["content"])
-    if not len(order):
-        return np.empty(0, np.uint64)
-    kind = np.empty(len(order), np.int64)
-    kind[order] = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(order)]))
-    first = np.minimum.reduceat(spans["doc"][order], begin)
-    example = order[begin]
-    # Kinds that alone have their hash need no comparison with others.
-    alone = np.r_[True, hashes[example][1:] != hashes[example][:-1]]
-    alone &= np.r_[alone[1:], True]
-    earliest = np.repeat(first[:, None], MOST, axis=1)
-    several = np.flatnonzero(~alone)
-    if len(several):
-        own = spans[example[several]]
-        width = MOST + length
-        text = np.zeros(len(own) * width + length + 8, np.uint8)
-        rows = text[:len(own) * width].reshape(len(own), width)
-        rows[:, :-1] = own["text"]
-        used = np.arange(width) < (own["size"].astype(np.int64) + length - 1)[:, None]
-        starts = np.arange(width) < own["size"][:, None]
-        used[:, -1] = True  # one gap keeps suffixes of different spans apart
-        place = np.flatnonzero(used.ravel())
-        symbols = rows.ravel()[place].astype(np.int64) + 1
-        symbols[np.cumsum(used.sum(axis=1)) - 1] = 0
-        suffixes, _ = suffix_array(symbols, length)
-        suffixes = place[suffixes]
-        suffixes = suffixes[starts.ravel()[suffixes]]
-        new = common_prefixes(text, suffixes, length) < length
-        group = np.flatnonzero(new)
-        low = np.minimum.reduceat(first[several][suffixes // width], group)
-        earliest[several[suffixes // width], suffixes % width] = np.repeat(low, np.diff(np.r_[group, len(suffixes)]))
+    answer = np.full(len(order), ALL, np.uint8)
+    if len(order):
+        first = np.minimum.reduceat(spans["doc"][order], begin)
+        several = hashes[order[begin]]
+        changes = np.r_[True, several[1:] != several[:-1], True]
+        several = ~(changes[1:] & changes[:-1])
+        count = np.diff(np.r_[begin, len(order)])
+        own = spans["doc"][order] == np.repeat(first, count)
+        answer[order] = np.where(own, np.where(np.repeat(several, count), COMPARE, NONE), ALL)
+    return answer
+
+
+def _earlier(spans: np.ndarray, length: int) -> np.ndarray:
+    """Per span a bit for each of its strings that a document before the span's own has."""
     mask = np.zeros(len(spans), np.uint64)
-    for k in range(MOST):
-        mask |= (earliest[kind, k] < spans["doc"]).astype(np.uint64) << np.uint64(k)
+    if not len(spans):
+        return mask
+    width = MOST + length
+    text = np.zeros(len(spans) * width + length + 8, np.uint8)
+    rows = text[:len(spans) * width].reshape(len(spans), width)
+    rows[:, :-1] = spans["text"]
+    size = spans["size"].astype(np.int64)
+    used = np.arange(width) < (size + length - 1)[:, None]
+    used[:, -1] = True  # one gap keeps suffixes of different spans apart
+    place = np.flatnonzero(used.ravel())
+    symbols = rows.ravel()[place].astype(np.int64) + 1
+    symbols[np.cumsum(size + length) - 1] = 0
+    suffixes = place[suffix_array(symbols, length)[0]]
+    suffixes = suffixes[suffixes % width < size[suffixes // width]]
+    group = np.flatnonzero(common_prefixes(text, suffixes, length) < length)
+    doc = spans["doc"][suffixes // width]
+    earliest = np.repeat(np.minimum.reduceat(doc, group), np.diff(np.r_[group, len(suffixes)]))
+    earlier = suffixes[earliest < doc]
+    np.bitwise_or.at(mask, earlier // width, np.uint64(1) << (earlier % width).astype(np.uint64))
     return mask
 
 
@@ -177,8 +183,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
     """
     ship_package(docs.sparkSession)
     texts, shards = shard_texts(docs, also)
-    # Sorting suffixes takes dozens of bytes per byte of a span, so spans go to smaller shards.
-    span_type, span_shards = _span_type(length), 4 * shards
+    span_type = _span_type(length)
+
+    def answers(replies: pa.Table, round_: int, kind: type) -> np.ndarray:
+        inside = pa.compute.and_(pa.compute.greater_equal(replies.column("part"), round_ * shards),
+                                 pa.compute.less(replies.column("part"), (round_ + 1) * shards))
+        return answers_in_order(replies.filter(inside), kind)
 
     def ask_hashes(table: pa.Table) -> pa.Table:
         hashes, several, _ = _Shard(table, length).hashes()
@@ -195,53 +205,72 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
             shared[order] = np.repeat((count > 1) | (np.maximum.reduceat(several[order], begin) > 0), count)
         return reply(asked, shared, begins)
 
+    def ask_contents(table: pa.Table, replies: pa.Table) -> pa.Table:
+        own = _Shard(table, length)
+        _, example, doc, _ = own.repeated(answers(replies, 0, np.uint8))
+        sent = np.zeros(len(example), _CONTENT)
+        sent["content"], sent["doc"] = own.spans.content[example], doc
+        return ask(table.column("shard")[0].as_py(), own.spans.hash[example], sent, shards)
+
+    def tell_contents(asked: pa.Table) -> pa.Table:
+        hashes, spans, begins = received(asked, _CONTENT)
+        return reply(asked, _compare_contents(hashes, spans), begins)
+
     def ask_spans(table: pa.Table, replies: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return ask(0, np.empty(0, np.uint64), np.empty(0, span_type), span_shards)
         own = _Shard(table, length)
-        _, example, doc, _ = own.repeated(answers_in_order(replies, np.uint8))
-        spans, sent = own.spans, np.zeros(len(example), span_type)
-        sent["content"], sent["doc"], sent["size"] = spans.content[example], doc, spans.size[example]
+        _, example, doc, _ = own.repeated(answers(replies, 0, np.uint8))
+        open_ = answers(replies, 1, np.uint8) == COMPARE
+        example, sent = example[open_], np.zeros(np.count_nonzero(open_), span_type)
+        begin, size = own.spans.begin[example], own.spans.size[example]
+        sent["doc"], sent["size"] = doc[open_], size
         padded = np.r_[own.data, np.zeros(MOST + length, np.uint8)]
-        sent["text"] = np.lib.stride_tricks.sliding_window_view(padded, MOST + length - 1)[spans.begin[example]]
-        sent["text"][np.arange(MOST + length - 1) >= (spans.size[example] + length - 1)[:, None]] = 0
-        return ask(table.column("shard")[0].as_py(), spans.hash[example], sent, span_shards)
+        sent["text"] = np.lib.stride_tricks.sliding_window_view(padded, MOST + length - 1)[begin]
+        sent["text"][np.arange(MOST + length - 1) >= (size + length - 1)[:, None]] = 0
+        return ask(table.column("shard")[0].as_py(), own.spans.hash[example], sent, shards)
 
     def tell_earlier(asked: pa.Table) -> pa.Table:
-        hashes, spans, begins = received(asked, span_type)
-        return reply(asked, _earlier(hashes, spans, length), begins)
+        _, spans, begins = received(asked, span_type)
+        return reply(asked, _earlier(spans, length), begins)
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
-        own, second = _Shard(table, length), pa.compute.greater_equal(replies.column("part"), shards)
-        shared = answers_in_order(replies.filter(pa.compute.invert(second)), np.uint8)
-        chosen, _, first, place = own.repeated(shared)
-        mask = answers_in_order(replies.filter(second), np.uint64)[place]
-        begin, size = own.spans.begin[chosen], own.spans.size[chosen]
+        own = _Shard(table, length)
+        chosen, _, first, place = own.repeated(answers(replies, 0, np.uint8))
+        verdict = answers(replies, 1, np.uint8)
+        mask = np.where(verdict == ALL, np.uint64(2 ** MOST - 1), np.uint64(0))
+        mask[verdict == COMPARE] = answers(replies, 2, np.uint64)
+        mask = mask[place]
         mask[own.doc[own.spans.row[chosen]] > first[place]] = np.uint64(2 ** MOST - 1)
-        edge = np.zeros(len(own.data) + length + 1, np.int32)
-        for k in range(MOST):
-            at = begin[(mask >> np.uint64(k) & np.uint64(1)).astype(bool) & (k < size)] + k
-            edge[at] += 1
-            edge[at + length] -= 1
-        gone = np.cumsum(edge)[:len(own.data)] > 0
-        text, out = own.table.column("text"), []
-        total = np.r_[0, np.cumsum(gone)]
-        for a, b, null in zip(own.offsets, own.offsets[1:], text.is_null().to_pylist()):
-            removed, here = int(total[b] - total[a]), gone[a:b]
-            left = own.data[a:b][~here].tobytes() if removed else own.data[a:b].tobytes()
-            runs = int(np.count_nonzero(here[1:] & ~here[:-1]) + here[0]) if removed else 0
-            out.append((None if null else left.decode(errors="ignore"), int(b - a), removed, runs, sha256(left).hexdigest()))
-        columns = list(zip(*out))
-        result = {"doc_id": own.table.column("doc_id"), "text": pa.array(columns[0], pa.string()),
-                  **{name: pa.array(values) for name, values in zip(["n_bytes", "n_removed", "n_spans", "kept_sha256"], columns[1:])}}
-        return pa.table(result | ({"others": own.table.column("others")} if also else {}))
-
-    shared = texts.groupBy("shard").applyInArrow(ask_hashes, ASKED).groupBy("part").applyInArrow(tell_shared, ANSWERED)
-    earlier = (texts.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(ask_spans, ASKED)
-               .groupBy("part").applyInArrow(tell_earlier, ANSWERED))
-    replies = shared.unionByName(earlier.withColumn("part", F.col("part") + shards))
+        return _without(own, own.spans.begin[chosen], own.spans.size[chosen], mask, bool(also))
+
+    by_shard = texts.groupBy("shard")
+    replies = by_shard.applyInArrow(ask_hashes, ASKED).groupBy("part").applyInArrow(tell_shared, ANSWERED)
+    for round_, (question, answer) in enumerate([(ask_contents, tell_contents), (ask_spans, tell_earlier)], start=1):
+        more = (by_shard.cogroup(replies.groupBy("shard")).applyInArrow(question, ASKED)
+                .groupBy("part").applyInArrow(answer, ANSWERED))
+        replies = replies.unionByName(more.withColumn("part", F.col("part") + round_ * shards))
     schema = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     if also:
         schema += f", others {texts.schema['others'].dataType.simpleString()}"
-    out = texts.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(remove, schema)
+    out = by_shard.cogroup(replies.groupBy("shard")).applyInArrow(remove, schema)
     return out.select("*", "others.*").drop("others") if also else out
+
+
+def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray, others: bool) -> pa.Table:
+    """A shard's documents without the strings whose bits are set."""
+    edge = np.zeros(len(own.data) + own.length + 1, np.int32)
+    for k in range(MOST):
+        at = begin[(mask >> np.uint64(k) & np.uint64(1)).astype(bool) & (k < size)] + k
+        edge[at] += 1
+        edge[at + own.length] -= 1
+    gone = np.cumsum(edge, dtype=np.int32)[:len(own.data)] > 0
+    out = []
+    for a, b, null in zip(own.offsets, own.offsets[1:], own.table.column("text").is_null().to_pylist()):
+        here = gone[a:b]
+        removed = int(np.count_nonzero(here))
+        left = own.data[a:b][~here].tobytes() if removed else own.data[a:b].tobytes()
+        runs = int(np.count_nonzero(here[1:] & ~here[:-1]) + here[0]) if removed else 0
+        out.append((None if null else left.decode(errors="ignore"), int(b - a), removed, runs, sha256(left).hexdigest()))
+    text, *numbers = zip(*out)
+    columns = {"doc_id": own.table.column("doc_id"), "text": pa.array(text, pa.string())}
+    columns |= {name: pa.array(values) for name, values in zip(["n_bytes", "n_removed", "n_spans", "kept_sha256"], numbers)}
+    return pa.table(columns | ({"others": own.table.column("others")} if others else {}))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 6 << 20
 ASKED = "part long, shard long, hashes binary, payload binary"
 ANSWERED = "shard long, part long, answers binary"
 

@@ -72,7 +72,7 @@ _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_POWERS[0]) < n:
-        size = max(n, 1 << 22)
+        size = max(n, 1 << 19)
         for k, base in enumerate((_STEP, _BACK)):
             p = np.full(size, base, np.uint64)
             p[0] = 1
