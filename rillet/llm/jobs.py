@@ -89,4 +89,4 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier documents."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).drop("text")
+    return remove_repeats(read_table(spark, data_dir, "documents"), keep_text=False).drop("text")

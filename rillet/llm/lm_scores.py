@@ -54,7 +54,7 @@ def lm_scores(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFram
         row, grams = _ngrams(table.column("text").combine_chunks(), order)
         every = np.concatenate(grams)
         found, place = np.unique(np.r_[_TOKENS, every], return_inverse=True)
-        totals = answers_in_order(replies, np.int64)
+        totals = answers_in_order(replies, np.int64, shards)[0]
         # Without the document's own uses: count (n-gram, row) pairs inside the shard.
         pair = place[1:] * np.int64(table.num_rows) + np.tile(row, order)
         _, back, own = np.unique(pair, return_inverse=True, return_counts=True)

@@ -18,9 +18,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rillet.llm.sharding import ANSWERED, ASKED, answers_in_order, ask, received, reply, shard_texts, sorted_shard
+from rillet.llm.sharding import ANSWERED, ASKED, answering, answers_in_order, ask, received, remind, reply, shard_texts, sorted_shard
 from rillet.llm.suffix_arrays import common_prefixes, suffix_array
 from rillet.llm.words import RunningHash, byte_values, text_buffer
 from rillet.session import ship_package
@@ -170,7 +169,7 @@ def _earlier(spans: np.ndarray, length: int) -> np.ndarray:
     return mask
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep_text: bool = True) -> DataFrame:
     """Every document without the bytes that repeat an earlier one.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a
@@ -179,17 +178,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
     in two are dropped), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes), ``kept_sha256`` (of the remaining bytes) and the columns in ``also``.
     A null text is empty and stays null; a null ``doc_id`` comes after all others;
-    rows with the same id do not remove each other's text.
+    rows with the same id do not remove each other's text.  Without ``keep_text``
+    the column ``text`` is null and only the figures are made.
     """
     ship_package(docs.sparkSession)
     texts, shards = shard_texts(docs, also)
     span_type = _span_type(length)
 
-    def answers(replies: pa.Table, round_: int, kind: type) -> np.ndarray:
-        inside = pa.compute.and_(pa.compute.greater_equal(replies.column("part"), round_ * shards),
-                                 pa.compute.less(replies.column("part"), (round_ + 1) * shards))
-        return answers_in_order(replies.filter(inside), kind)
-
     def ask_hashes(table: pa.Table) -> pa.Table:
         hashes, several, _ = _Shard(table, length).hashes()
         return ask(table.column("shard")[0].as_py(), hashes, several, shards)
@@ -206,27 +201,29 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
         return reply(asked, shared, begins)
 
     def ask_contents(table: pa.Table, replies: pa.Table) -> pa.Table:
-        own = _Shard(table, length)
-        _, example, doc, _ = own.repeated(answers(replies, 0, np.uint8))
+        own, shard = _Shard(table, length), table.column("shard")[0].as_py()
+        shared, _ = answers_in_order(replies, np.uint8, shards)
+        _, example, doc, _ = own.repeated(shared)
         sent = np.zeros(len(example), _CONTENT)
         sent["content"], sent["doc"] = own.spans.content[example], doc
-        return ask(table.column("shard")[0].as_py(), own.spans.hash[example], sent, shards)
+        return pa.concat_tables([ask(shard, own.spans.hash[example], sent, shards), remind(shard, shared, shards)])
 
     def tell_contents(asked: pa.Table) -> pa.Table:
         hashes, spans, begins = received(asked, _CONTENT)
         return reply(asked, _compare_contents(hashes, spans), begins)
 
     def ask_spans(table: pa.Table, replies: pa.Table) -> pa.Table:
-        own = _Shard(table, length)
-        _, example, doc, _ = own.repeated(answers(replies, 0, np.uint8))
-        open_ = answers(replies, 1, np.uint8) == COMPARE
+        own, shard = _Shard(table, length), table.column("shard")[0].as_py()
+        verdict, shared = answers_in_order(replies, np.uint8, shards)
+        _, example, doc, _ = own.repeated(shared)
+        open_ = verdict == COMPARE
         example, sent = example[open_], np.zeros(np.count_nonzero(open_), span_type)
         begin, size = own.spans.begin[example], own.spans.size[example]
         sent["doc"], sent["size"] = doc[open_], size
         padded = np.r_[own.data, np.zeros(MOST + length, np.uint8)]
         sent["text"] = np.lib.stride_tricks.sliding_window_view(padded, MOST + length - 1)[begin]
         sent["text"][np.arange(MOST + length - 1) >= (size + length - 1)[:, None]] = 0
-        return ask(table.column("shard")[0].as_py(), own.spans.hash[example], sent, shards)
+        return pa.concat_tables([ask(shard, own.spans.hash[example], sent, shards), remind(shard, np.r_[verdict, shared], shards)])
 
     def tell_earlier(asked: pa.Table) -> pa.Table:
         _, spans, begins = received(asked, span_type)
@@ -234,20 +231,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         own = _Shard(table, length)
-        chosen, _, first, place = own.repeated(answers(replies, 0, np.uint8))
-        verdict = answers(replies, 1, np.uint8)
+        earlier, known = answers_in_order(replies, np.uint64, shards)
+        verdict, shared = np.split(known, [len(known) - len(own.hashes()[0])])
+        chosen, _, first, place = own.repeated(shared)
         mask = np.where(verdict == ALL, np.uint64(2 ** MOST - 1), np.uint64(0))
-        mask[verdict == COMPARE] = answers(replies, 2, np.uint64)
+        mask[verdict == COMPARE] = earlier
         mask = mask[place]
         mask[own.doc[own.spans.row[chosen]] > first[place]] = np.uint64(2 ** MOST - 1)
-        return _without(own, own.spans.begin[chosen], own.spans.size[chosen], mask, bool(also))
+        return _without(own, own.spans.begin[chosen], own.spans.size[chosen], mask, bool(also), keep_text)
 
     by_shard = texts.groupBy("shard")
     replies = by_shard.applyInArrow(ask_hashes, ASKED).groupBy("part").applyInArrow(tell_shared, ANSWERED)
-    for round_, (question, answer) in enumerate([(ask_contents, tell_contents), (ask_spans, tell_earlier)], start=1):
-        more = (by_shard.cogroup(replies.groupBy("shard")).applyInArrow(question, ASKED)
-                .groupBy("part").applyInArrow(answer, ANSWERED))
-        replies = replies.unionByName(more.withColumn("part", F.col("part") + round_ * shards))
+    for question, answer in (ask_contents, tell_contents), (ask_spans, tell_earlier):
+        replies = (by_shard.cogroup(replies.groupBy("shard")).applyInArrow(question, ASKED)
+                   .groupBy("part").applyInArrow(answering(answer, shards), ANSWERED))
     schema = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     if also:
         schema += f", others {texts.schema['others'].dataType.simpleString()}"
@@ -255,7 +252,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = ()) -> D
     return out.select("*", "others.*").drop("others") if also else out
 
 
-def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray, others: bool) -> pa.Table:
+def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray, others: bool,
+             keep_text: bool) -> pa.Table:
     """A shard's documents without the strings whose bits are set."""
     edge = np.zeros(len(own.data) + own.length + 1, np.int32)
     for k in range(MOST):
@@ -269,7 +267,7 @@ def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray,
         removed = int(np.count_nonzero(here))
         left = own.data[a:b][~here].tobytes() if removed else own.data[a:b].tobytes()
         runs = int(np.count_nonzero(here[1:] & ~here[:-1]) + here[0]) if removed else 0
-        out.append((None if null else left.decode(errors="ignore"), int(b - a), removed, runs, sha256(left).hexdigest()))
+        out.append((None if null or not keep_text else left.decode(errors="ignore"), int(b - a), removed, runs, sha256(left).hexdigest()))
     text, *numbers = zip(*out)
     columns = {"doc_id": own.table.column("doc_id"), "text": pa.array(text, pa.string())}
     columns |= {name: pa.array(values) for name, values in zip(["n_bytes", "n_removed", "n_spans", "kept_sha256"], numbers)}

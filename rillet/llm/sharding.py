@@ -9,6 +9,8 @@ at most once a shard, so frequent items do not crowd one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 SHARD_BYTES = 6 << 20
 ASKED = "part long, shard long, hashes binary, payload binary"
+ASKED_TYPES = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("hashes", pa.binary()), ("payload", pa.binary())])
 ANSWERED = "shard long, part long, answers binary"
 
 
@@ -60,7 +63,25 @@ def reply(asked: pa.Table, answers: np.ndarray, begins: np.ndarray) -> pa.Table:
                      "answers": pa.array([answers[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())})
 
 
-def answers_in_order(replies: pa.Table, answer: np.dtype) -> np.ndarray:
-    """Answers aligned with the sorted hashes that the shard sent."""
-    parts = replies.sort_by("part").column("answers")
-    return np.concatenate([np.empty(0, answer), *[np.frombuffer(x.as_py(), answer) for x in parts]])
+def remind(shard: int, known: np.ndarray, parts: int) -> pa.Table:
+    """A question that a shard addresses to itself, to have what it knows at hand in the next step."""
+    return pa.table({"part": [parts + shard], "shard": [shard], "hashes": [b""], "payload": [known.tobytes()]}, ASKED_TYPES)
+
+
+def answering(answer: Callable[[pa.Table], pa.Table], parts: int) -> Callable[[pa.Table], pa.Table]:
+    """``answer`` for questions to hash ranges; reminders go back as they are."""
+
+    def give(asked: pa.Table) -> pa.Table:
+        if asked.column("part")[0].as_py() < parts:
+            return answer(asked)
+        return pa.table({"shard": asked.column("shard"), "part": asked.column("part"), "answers": asked.column("payload")})
+
+    return give
+
+
+def answers_in_order(replies: pa.Table, answer: type, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Answers aligned with the sorted hashes that the shard sent, and what it reminded itself of (bytes)."""
+    replies = replies.sort_by("part")
+    rows = list(zip(replies.column("part").to_pylist(), replies.column("answers")))
+    return tuple(np.concatenate([np.empty(0, kind), *[np.frombuffer(x.as_py(), kind) for part, x in rows if (part < parts) == asked]])
+                 for kind, asked in ((answer, True), (np.uint8, False)))
