@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
 ASKED = "part long, shard long, hashes binary, payload binary"
 ASKED_TYPES = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("hashes", pa.binary()), ("payload", pa.binary())])
 ANSWERED = "shard long, part long, answers binary"
