@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from rillet.llm.sharding import ANSWERED, ASKED, answering, answers_in_order, ask, received, remind, reply, shard_texts, sorted_shard
 from rillet.llm.suffix_arrays import common_prefixes, suffix_array
-from rillet.llm.words import RunningHash, byte_values, text_buffer
+from rillet.llm.words import RunningHash, byte_values, mix, text_buffer
 from rillet.session import ship_package
 
 PIECE = 24
@@ -82,7 +82,8 @@ def _block_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> Spans:
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     row, begin, size = (np.repeat(x, pieces) for x in (row, begin, size))
     begin, size = begin + nth * MOST, np.minimum(size - nth * MOST, MOST)
-    return Spans(row, begin, size, lowest[begin], hashed.ranges(begin, size + length - 1))
+    # Minima crowd at small values; mixed, they spread evenly over hash ranges.
+    return Spans(row, begin, size, mix(lowest[begin]), hashed.ranges(begin, size + length - 1))
 
 
 def _distinct(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

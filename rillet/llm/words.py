@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -32,7 +33,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
         first = 0
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0
