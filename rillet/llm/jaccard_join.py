@@ -64,14 +64,14 @@ def _set_ids(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(total[begins[1:]] - total[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
-def frequent_shingles(docs: DataFrame, size: int, at_least: int = 8, most: int = 1 << 18) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, size: int, at_least: int = 4, most: int = 1 << 18) -> np.ndarray:
     """Shingles that stand out in some block of documents, the ``most`` frequent of them.
 
     They only order the index: any choice gives the same links.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", 16 << 20):
+        for block in text_blocks(batches, "text", 4 << 20):
             value, times = np.unique(shingles(block.column("text"), size)[1], return_counts=True)
             often = times >= at_least
             yield pa.record_batch([pa.array(value[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
@@ -81,6 +81,12 @@ def frequent_shingles(docs: DataFrame, size: int, at_least: int = 8, most: int =
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All integers of the ranges [begin, end), one range after the other."""
+    size = end - begin
+    return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+
+
 def linked_sets(values: np.ndarray, begins: np.ndarray, percent: int, near: float = 0.3) -> list[tuple[int, int]]:
     """Links that connect the same sets as all pairs with a similarity of ``percent`` or more.
 
@@ -90,8 +96,11 @@ def linked_sets(values: np.ndarray, begins: np.ndarray, percent: int, near: floa
     sets' differences to the leader.
     """
     n, sizes = len(begins) - 1, np.diff(begins)
-    token_count, token = (lambda u: (len(u[0]), u[1]))(np.unique(values, return_inverse=True))
+    _, token = np.unique(values, return_inverse=True)
     owner = np.repeat(np.arange(n), sizes)
+    listed = np.argsort(token, kind="stable")
+    lists = np.searchsorted(token[listed], np.arange(token.max(initial=-1) + 2))
+    in_leader = np.zeros(len(lists), bool)
     parent, links = list(range(n)), []
 
     def root(x: int) -> int:
@@ -104,25 +113,23 @@ def linked_sets(values: np.ndarray, begins: np.ndarray, percent: int, near: floa
         if not left[leader]:
             continue
         own = token[begins[leader]:begins[leader + 1]]
-        in_leader = np.zeros(token_count, bool)
-        in_leader[own] = True
-        common = np.bincount(owner[in_leader[token]], minlength=n)
+        common = np.bincount(owner[listed[_ranges(lists[own], lists[own + 1])]], minlength=n)
         distance = 1 - common / (sizes + sizes[leader] - common)
         core = left & (distance <= near)
         reach = np.flatnonzero(left & (distance <= near + 1 - percent / 100 + 1e-9))
         left[core] = False
         if len(reach) < 2:
             continue
-        place = np.full(n, -1)
-        place[reach] = np.arange(len(reach))
-        chosen = place[owner] >= 0
+        in_leader[own] = True
+        held = token[_ranges(begins[reach], begins[reach + 1])]
+        holder, shared = np.repeat(np.arange(len(reach)), sizes[reach]), in_leader[held]
+        in_leader[own] = False
+        own = np.sort(own)
         has = np.zeros((len(reach), len(own)), bool)
-        at = chosen & in_leader[token]
-        has[place[owner[at]], np.searchsorted(own_sorted := np.sort(own), token[at])] = True
+        has[holder[shared], np.searchsorted(own, held[shared])] = True
         lacks_set, lacks = np.nonzero(~has)
-        at = chosen & ~in_leader[token]
         # Differences to the leader as (token, set), grouped by token.
-        diff_token, diff_set = np.r_[own_sorted[lacks], token[at]], np.r_[lacks_set, place[owner[at]]]
+        diff_token, diff_set = np.r_[own[lacks], held[~shared]], np.r_[lacks_set, holder[~shared]]
         order = np.argsort(diff_token, kind="stable")
         diff_token, diff_set = diff_token[order], diff_set[order]
         first, last = (np.searchsorted(diff_token, diff_token, side) for side in ("left", "right"))
@@ -132,10 +139,8 @@ def linked_sets(values: np.ndarray, begins: np.ndarray, percent: int, near: floa
         size = sizes[reach]
         for x in np.flatnonzero(core[reach]).tolist():
             mine = by_set[bounds[x]:bounds[x + 1]]
-            shared = np.zeros(len(reach), np.int64)
-            if len(mine):
-                shared = np.bincount(np.concatenate([diff_set[a:b] for a, b in zip(first[mine].tolist(), last[mine].tolist())]), minlength=len(reach))
-            overlap = (size[x] + size - differs[x] - differs + 2 * shared) // 2
+            alike = np.bincount(diff_set[_ranges(first[mine], last[mine])], minlength=len(reach))
+            overlap = (size[x] + size - differs[x] - differs + 2 * alike) // 2
             for y in np.flatnonzero(100 * overlap >= percent * (size[x] + size - overlap)).tolist():
                 a, b = root(int(reach[x])), root(int(reach[y]))
                 if a != b:
