@@ -201,24 +201,18 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_
              .select("root", F.col("x.block").alias("low"), F.col("y.block").alias("high"))
              .withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            values, begins = shingle_sets(block.column("text"), size, frequent.value)
-            right = _set_ids(values, begins) == block.column("set_id").to_numpy()
-            packed = [values[a:b].tobytes() if ok else None for a, b, ok in zip(begins, begins[1:], right)]
-            yield pa.record_batch([block.column("root"), block.column("block"), block.column("set_id"), pa.array(packed, pa.binary())],
-                                  ["root", "block", "set_id", "shingles"])
-
     def link(table: pa.Table) -> pa.Table:
-        sets = dict(zip(table.column("set_id").to_pylist(), table.column("shingles").to_pylist()))
-        ids = sorted(sets, key=lambda i: (len(sets[i]), i))
-        begins = np.cumsum([0, *(len(sets[i]) // 8 for i in ids)])
-        found = linked_sets(np.frombuffer(b"".join(sets[i] for i in ids), np.uint64), begins, percent)
-        return pa.table({"a": pa.array([ids[a] for a, _ in found], pa.int64()), "b": pa.array([ids[b] for _, b in found], pa.int64())})
-
-    texts = (docs.join(members, "row_key").select("root", "block", "set_id", "text")
-             .mapInArrow(contents, "root long, block long, set_id long, shingles binary").where("shingles is not null"))
-    links = texts.join(pairs, ["root", "block"]).groupBy("root", "low", "high").applyInArrow(link, "a long, b long")
+        texts, ids = table.column("text").combine_chunks(), table.column("set_id").to_numpy()
+        values, begins = shingle_sets(texts, size, frequent.value)
+        places = {i: k for k, i in enumerate(ids.tolist())}
+        places = sorted(places.values(), key=lambda k: (begins[k + 1] - begins[k], ids[k]))
+        chosen = values[_ranges(begins[places], begins[1:][places])]
+        found = linked_sets(chosen, np.r_[0, np.cumsum(np.diff(begins)[places])], percent)
+        return pa.table({c: pa.array([ids[places[pair[k]]] for pair in found], pa.int64()) for k, c in enumerate("ab")})
+
+    tasks = members.join(pairs, ["root", "block"]).select("row_key", "set_id", "root", "low", "high")
+    links = (docs.join(tasks, "row_key").select("root", "low", "high", "set_id", "text")
+             .groupBy("root", "low", "high").applyInArrow(link, "a long, b long"))
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).otherwise(F.col("row_key"))
     placed = sets.drop("first").join(linked, "set_id", "left").withColumn("group_key", group)
