@@ -64,16 +64,19 @@ def _set_ids(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(total[begins[1:]] - total[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
-def frequent_shingles(docs: DataFrame, size: int, at_least: int = 4, most: int = 1 << 18) -> np.ndarray:
-    """Shingles that stand out in some block of documents, the ``most`` frequent of them.
+def frequent_shingles(docs: DataFrame, size: int, at_least: int = 8, most: int = 1 << 19) -> np.ndarray:
+    """Shingles that stand out in some partition of the documents, the ``most`` frequent of them.
 
     They only order the index: any choice gives the same links.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", 4 << 20):
+        seen = np.zeros(1 << 22, np.uint32)  # by the low bits of a shingle, over all blocks so far
+        for block in text_blocks(batches, "text"):
             value, times = np.unique(shingles(block.column("text"), size)[1], return_counts=True)
-            often = times >= at_least
+            slot = (value & np.uint64(len(seen) - 1)).astype(np.int64)
+            np.add.at(seen, slot, times.astype(np.uint32))
+            often = seen[slot] >= at_least
             yield pa.record_batch([pa.array(value[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
 
     rows = (docs.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
@@ -161,7 +164,7 @@ def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("set_id").alias("a"), block.alias("b")).where("a <> b"))
 
 
-def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_shingles: int = 2_000_000) -> DataFrame:
+def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_shingles: int = 500_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``row_key`` of every document.
 
     Words are runs without white space, A-Z lower-cased; a document's set holds
