@@ -10,13 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_END = "end of text"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def parse(col: Column | str) -> Column:
-    """Variant of JSON text, null when the text is not JSON."""
-    return F.try_parse_json(_c(col))
+    """Variant of JSON text, null when the text is not one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of a list whose second and last element is known.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str = "$") -> Column:

@@ -134,4 +134,5 @@ def distinct_estimate(col: Column | str, lg_config_k: int = 14) -> Column:
     and unioned into longer periods.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")
+    # Sketches skip empty strings, so values enter by their hash; nulls stay out.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_config_k)).cast("double")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,74 +41,32 @@ def first_substring_rule(col: Column | str, rules: Sequence[tuple[str, str]], de
     return F.lit(default) if expr is None else expr.otherwise(default)
 
 
+_GLOB_PART = re.compile(r"\*|\?|\[(!?+\]?+[^\]]*+)\]|.", re.DOTALL)
+
+
 def glob_to_regex(pattern: str) -> str:
     """Translate a shell glob to an anchored Java regex matching the whole text.
 
     ``*`` matches any run (including none), ``?`` one character, ``[seq]`` one of
-    seq and ``[!seq]`` one not in seq; everything else is literal and case-sensitive.
-    Bracket rules follow ``fnmatch``: an unclosed ``[`` is literal, a reversed
-    range is dropped together with its end points, an emptied set never
-    matches and an emptied negated set matches any character.
+    seq and ``[!seq]`` one not in seq; everything else is literal and case-sensitive,
+    an unclosed ``[`` too.  A reversed range holds no character.
     """
-    out, i, n = [], 0, len(pattern)
-    while i < n:
-        ch = pattern[i]
-        i += 1
-        if ch == "*":
-            out.append(".*")
-        elif ch == "?":
-            out.append(".")
-        elif ch == "[":
-            j = i
-            if j < n and pattern[j] == "!":
-                j += 1
-            if j < n and pattern[j] == "]":
-                j += 1
-            while j < n and pattern[j] != "]":
-                j += 1
-            if j >= n:
-                out.append(r"\[")
-                continue
-            out.append(_bracket(pattern, i, j))
-            i = j + 1
-        else:
-            out.append(_literal(ch))
-    return "(?s)^" + "".join(out) + "$"
-
-
-def _bracket(pattern: str, i: int, j: int) -> str:
-    """Character class for ``pattern[i:j]`` (the text between the brackets), with ``fnmatch``'s rules."""
-    # Split at range hyphens: consecutive pieces form ranges between the last
-    # character of one piece and the first of the next.  A leading '!' stays in
-    # the first piece and negates the class.
-    chunks, start = [], i
-    k = i + 2 if pattern[i] == "!" else i + 1
-    while True:
-        k = pattern.find("-", k, j)
-        if k < 0:
-            break
-        chunks.append(pattern[start:k])
-        start = k + 1
-        k = k + 3
-    last = pattern[start:j]
-    if last:
-        chunks.append(last)
-    else:
-        chunks[-1] += "-"
-    for k in range(len(chunks) - 1, 0, -1):
-        if chunks[k - 1][-1] > chunks[k][0]:
-            chunks[k - 1] = chunks[k - 1][:-1] + chunks[k][1:]
-            del chunks[k]
-    text = "-".join(chunks)
-    if not text:
-        return "(?!)"
-    if text == "!":
-        return "."
-    negate = chunks[0].startswith("!")
-    if negate:
-        chunks[0] = chunks[0][1:]
-    body = "-".join("".join(_class_char(c) for c in chunk) for chunk in chunks)
-    return "[" + ("^" if negate else "") + body + "]"
+    def part(found: re.Match) -> str:
+        if found[1] is not None:
+            return _character_set(found[1])
+        return {"*": ".*", "?": "."}.get(found[0]) or _literal(found[0])
+
+    return r"(?s)\A" + _GLOB_PART.sub(part, pattern) + r"\z"
+
+
+def _character_set(inner: str) -> str:
+    """Java character class for the text between a glob's brackets."""
+    negated = inner.startswith("!")
+    members = re.findall(r"(.)-(.)|(.)", inner[negated:], re.DOTALL)
+    body = "".join(_class_char(one) if one else f"{_class_char(low)}-{_class_char(high)}" for low, high, one in members if one or low <= high)
+    if not body:
+        return "." if negated else "(?!)"
+    return f"[{'^' if negated else ''}{body}]"
 
 
 def _literal(ch: str) -> str:

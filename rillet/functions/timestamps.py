@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Accepted shape: date, optional 'T' or one space with hh:mm or hh:mm:ss and an
 # optional fraction, then an optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

@@ -26,11 +26,11 @@ def ancestors(path_col: str = "path"):
 
 
 def base_name(path_col: str = "path"):
-    return F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
+    return F.regexp_extract(F.col(path_col), r"([^/]*)\z", 1)
 
 
 def parent_path(path_col: str = "path"):
-    return F.when(F.col(path_col).contains("/"), F.regexp_extract(F.col(path_col), r"^(.*)/[^/]*$", 1))
+    return F.when(F.col(path_col).contains("/"), F.regexp_extract(F.col(path_col), r"(?s)^(.*)/[^/]*\z", 1))
 
 
 def catalog_rollup(entries: DataFrame) -> DataFrame:

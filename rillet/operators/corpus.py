@@ -94,12 +94,13 @@ def summarize_posts(results: DataFrame, title_words: int = 6) -> DataFrame:
 
 
 def summarize_documents(texts: DataFrame, max_sentences: int = 5, key_points: int = 4,
-                        boilerplate_files: int = 3) -> DataFrame:
+                        boilerplate_files: int = 3, boilerplate_share: float = 0.05) -> DataFrame:
     """Extractive summary per text file: its path, up to ``max_sentences`` top sentences in text
     order, up to ``key_points`` key terms, and an ``empty`` flag.
 
-    Sentences found in at least ``boilerplate_files`` files (licence lines,
-    headers) are boilerplate and ignored.  A sentence scores the summed
+    Sentences found in at least ``boilerplate_files`` files and
+    ``boilerplate_share`` of all files (licence lines, headers) are boilerplate
+    and ignored, unless a file has no other sentence.  A sentence scores the summed
     in-file frequency of its non-stop-word terms.
     """
     from rillet.session import materialize
@@ -116,8 +117,12 @@ def summarize_documents(texts: DataFrame, max_sentences: int = 5, key_points: in
     norm = F.regexp_replace(F.lower("sentence"), r"\s+", " ")
     sent = sent.withColumn("norm", norm)
     common = (sent.groupBy("norm").agg(F.countDistinct("path").alias("files"))
-              .where(F.col("files") >= boilerplate_files).select("norm"))
-    content = sent.join(common, "norm", "left_anti")
+              .crossJoin(F.broadcast(base.agg(F.countDistinct("path").alias("all_files"))))
+              .where((F.col("files") >= boilerplate_files) & (F.col("files") >= boilerplate_share * F.col("all_files")))
+              .select("norm", F.lit(True).alias("common")))
+    marked = sent.join(common, "norm", "left").withColumn("common", F.coalesce("common", F.lit(False)))
+    nothing_else = F.min("common").over(Window.partitionBy("path"))
+    content = marked.withColumn("nothing_else", nothing_else).where(~F.col("common") | F.col("nothing_else")).drop("common", "nothing_else")
     stops = F.broadcast(stop_word_table(texts.sparkSession).select("word"))
     words = (content.select("path", "pos", F.explode(_words(F.col("sentence"))).alias("word"))
              .where(F.length("word") >= 3).join(stops, "word", "left_anti"))

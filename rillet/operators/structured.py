@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.session import materialize
 from rillet.functions import json as J
 from rillet.functions.select import with_columns_once
 from rillet.operators.inference import REPLAY_POLICY, RetryPolicy, batch_infer
@@ -68,8 +69,9 @@ def refine_until_accepted(topics: DataFrame, generator, grader, max_rounds: int,
     spark = topics.sparkSession
     pending = topics.select(key, "topic", F.lit(None).cast("string").alias("feedback"))
     for rnd in range(1, max_rounds + 1):
-        drafts = infer_text(pending, generator, [key], ["topic", "feedback"], max_concurrency).select(
-            key, F.col("raw_response").alias("draft"))
+        # Written once, so the graded draft is the returned one.
+        drafts = materialize(infer_text(pending, generator, [key], ["topic", "feedback"], max_concurrency).select(
+            key, F.col("raw_response").alias("draft")), "drafts")
         graded = infer_structured(
             drafts.join(pending.select(key, "topic"), key), grader, [key], ["topic", "draft"],
             {"grade": ("$.grade", "string"), "feedback": ("$.feedback", "string")},
@@ -89,7 +91,8 @@ def refine_until_accepted(topics: DataFrame, generator, grader, max_rounds: int,
 def fan_out_sections(topics: DataFrame, planner, writer, key: str, max_concurrency: int = 10) -> DataFrame:
     """Plan sections per topic with ``planner`` (a JSON list of ``{name, description}``), explode
     them (one row in, many out) and write each section from its name and description alone."""
-    plans = infer_text(topics, planner, [key], [c for c in topics.columns if c != key], max_concurrency)
+    # Written once, so names and texts come from one plan.
+    plans = materialize(infer_text(topics, planner, [key], [c for c in topics.columns if c != key], max_concurrency), "section-plans")
     sections = (with_columns_once(plans, {"_sections": J.get_variant_array(J.parse(F.col("raw_response")))})
                 .select(key, F.posexplode("_sections").alias("pos", "_s")))
     named = with_columns_once(sections, {"name": J.get_string(F.col("_s"), "$.name"),

@@ -2,7 +2,7 @@
 import ast
 import json
 
-from conftest import rows
+from helpers import rows
 from rillet.operators import corpus as cp
 from rillet.operators import structured as st
 

@@ -2,7 +2,7 @@
 import datetime as dt
 import json
 
-from conftest import rows
+from helpers import rows
 from rillet.operators import conversations as cv
 
 MSG = ("conv_id long, turn long, role string, content string, tool_calls string, stream_raw string, "

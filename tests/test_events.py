@@ -3,7 +3,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
+from helpers import rows
 from oracle import assert_matches
 from rillet.operators import events as ev
 from rillet.plans import events as plans

@@ -2,7 +2,7 @@
 import datetime as dt
 import json
 
-from conftest import rows
+from helpers import rows
 from rillet.operators import calls as cl
 from rillet.operators import inference as inf
 from rillet.plans.inference import request_results, run_request_pipeline

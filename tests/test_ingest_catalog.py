@@ -6,7 +6,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import rows
+from helpers import rows
 from rillet.functions.text import glob_to_regex
 from rillet.operators import catalog as cat
 from rillet.operators import notifications as nt
@@ -87,7 +87,7 @@ def test_match_rules(spark):
 @given(st.text(alphabet="ab.*?[]!-_/", max_size=6), st.text(alphabet="ab._-/[]!", max_size=6))
 def test_glob_agrees_with_fnmatch(pattern, name):
     import re
-    java_like = glob_to_regex(pattern).replace("(?s)", "")
+    java_like = glob_to_regex(pattern).replace("(?s)", "").replace(r"\z", r"\Z")  # the end of text in either dialect
     assert bool(re.fullmatch(java_like, name, re.S)) == fnmatch.fnmatchcase(name, pattern)
 
 

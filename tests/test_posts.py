@@ -3,7 +3,7 @@ import datetime as dt
 import json
 
 
-from conftest import rows
+from helpers import rows
 from oracle import assert_matches
 from rillet.operators import posts as po
 from rillet.plans import posts as plans

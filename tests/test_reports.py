@@ -1,7 +1,7 @@
 # Every row in this module (chat turns, e-mails, keys, corrupted bytes, truncated JSON) is made up for the test.
 import datetime as dt
 
-from conftest import rows
+from helpers import rows
 from rillet.operators import reports as rp
 
 SEC = ("report_id long, topic string, pos int, name string, description string, text string, "

@@ -3,7 +3,7 @@ import datetime as dt
 import itertools
 import json
 
-from conftest import rows
+from helpers import rows
 from rillet.operators import tickets as tk
 
 TICKETS = ("email_id string, received_at timestamp, sender_email string, email_content string, "
