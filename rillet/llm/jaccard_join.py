@@ -164,7 +164,7 @@ def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("set_id").alias("a"), block.alias("b")).where("a <> b"))
 
 
-def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_shingles: int = 500_000) -> DataFrame:
+def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_shingles: int = 1_500_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``row_key`` of every document.
 
     Words are runs without white space, A-Z lower-cased; a document's set holds
