@@ -3,9 +3,11 @@
 Shingles have one global order in which frequent ones come last, so two sets
 that reach the threshold share one of their first shingles.  Index lists over
 those are sorted by set size and skipped in blocks: a set's position in a list
-bounds the size of any partner.  What remains are small groups of sets that may
-link.  Inside a group, one set is compared with all others; the sets close to
-it derive their own overlaps from how they differ from it, and the triangle
+bounds the size of any partner.  What remains are groups of sets that may link.
+Long texts meet there by chance, so parity bits, about a hundredth of a text,
+first split the groups: they never differ in more places than the sets do.
+Inside a group, one set is compared with all others; the sets close to it
+derive their own overlaps from how they differ from it, and the triangle
 inequality of the Jaccard distance excludes the rest.
 """
 
@@ -64,6 +66,38 @@ def _set_ids(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(total[begins[1:]] - total[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
+def parity_bits(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """For each set the parities of how many shingles fall on each bit; one to two bits a shingle, 64 at least.
+
+    The bits of two sets differ in at most as many places as the sets have
+    shingles that the other lacks.  Both halves of a set's bits, combined by
+    exclusive or, are its bits at half the width.
+    """
+    size = np.diff(begins)
+    width = 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
+    ends = np.cumsum(width)
+    place = np.repeat(ends - width, size) + (values & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(place, minlength=width.sum()) & 1).astype(bool))
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.r_[0, ends // 8].astype(np.int32)), pa.py_buffer(bits)])
+
+
+def alike_sets(bits: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect at least the sets with a similarity of ``percent``, judged by parity bits.
+
+    Sets close to a leader are settled with it: a partner of theirs differs
+    from the leader by no more than both distances together.
+    """
+    places, links = np.arange(len(sizes)), []
+    while len(places) > 1:
+        differ = np.bitwise_count(bits[1:] ^ bits[0]).sum(axis=1)
+        most = (100 - percent) / percent * sizes[0] + 1e-6
+        reach = places[1:][differ <= most * (1 + 100 / percent)]
+        links += [(int(places[0]), other) for other in reach.tolist()]
+        left = (differ > most) | (percent * sizes[1:] > 100 * sizes[0])
+        bits, sizes, places = (x[1:] if left.all() else x[1:][left] for x in (bits, sizes, places))
+    return links
+
+
 def frequent_shingles(docs: DataFrame, size: int, at_least: int = 8, most: int = 1 << 19) -> np.ndarray:
     """Shingles that stand out in some partition of the documents, the ``most`` frequent of them.
 
@@ -99,8 +133,8 @@ def linked_sets(values: np.ndarray, begins: np.ndarray, percent: int, near: floa
     sets' differences to the leader.
     """
     n, sizes = len(begins) - 1, np.diff(begins)
-    _, token = np.unique(values, return_inverse=True)
-    owner = np.repeat(np.arange(n), sizes)
+    token = np.unique(values, return_inverse=True)[1].astype(np.int32)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     listed = np.argsort(token, kind="stable")
     lists = np.searchsorted(token[listed], np.arange(token.max(initial=-1) + 2))
     in_leader = np.zeros(len(lists), bool)
@@ -164,6 +198,43 @@ def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("set_id").alias("a"), block.alias("b")).where("a <> b"))
 
 
+def _block_pairs(members: DataFrame, keys: list[str], percent: int, limit: int, job: str, least: int = 1) -> DataFrame:
+    """Each group's sets in blocks of about ``limit`` shingles, once per pair (``low``, ``high``) of blocks to compare.
+
+    Blocks follow the size of their sets; those too far apart never meet.  A
+    set counts as ``least`` shingles at least.
+    """
+    by_size = Window.partitionBy(*keys).orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, 0)
+    members = materialize(members.withColumn("block", F.floor(F.sum(F.greatest("n", F.lit(least))).over(by_size) / limit)), job)
+    blocks = members.groupBy(*keys, "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    pairs = (blocks.alias("x").join(blocks.alias("y"), keys)
+             .where((F.col("x.block") <= F.col("y.block")) & (100 * F.col("x.most") >= percent * F.col("y.least")))
+             .select(*keys, F.col("x.block").alias("low"), F.col("y.block").alias("high"))
+             .withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))))
+    return members.join(pairs, [*keys, "block"]).drop("block")
+
+
+def _split_by_parity(members: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of a group that parity bits do not tell apart."""
+    # Sets just above a width's limit are also compared at that width, with those just below it.
+    width = F.octet_length("parities")
+    half = F.when((width > 8) & (percent * F.col("n") <= 100 * 4 * width), (width / 2).cast("int"))
+    sized = members.select("root", "set_id", "n", "parities", F.explode(F.array_compact(F.array(width, half))).alias("width"))
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("n", "ascending"), ("set_id", "ascending")])
+        width, ids = table.column("width")[0].as_py(), table.column("set_id").to_numpy()
+        bits = np.zeros((len(ids), width // 8), np.uint64)
+        for k, value in enumerate(table.column("parities")):
+            bits[k] = np.bitwise_xor.reduce(np.frombuffer(value.as_py(), np.uint64).reshape(-1, width // 8), axis=0)
+        found = np.array(alike_sets(bits, table.column("n").to_numpy(), percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    keys = ["root", "width"]
+    return (_block_pairs(sized, keys, percent, 16_000_000, "jaccard-parities", least=2000)
+            .groupBy(*keys, "low", "high").applyInArrow(link, "a long, b long"))
+
+
 def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_shingles: int = 1_500_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``row_key`` of every document.
 
@@ -187,38 +258,35 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_
             first = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
             taken = np.arange(len(values)) - np.repeat(begins[:-1], n) < np.repeat(first, n)
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(first)].astype(np.int32), values[taken].view(np.int64))
-            yield pa.record_batch([block.column("doc_id"), block.column("row_key"), pa.array(n), pa.array(_set_ids(values, begins)), lists],
-                                  ["doc_id", "row_key", "n_shingles", "set_id", "first"])
+            yield pa.record_batch([block.column("doc_id"), block.column("row_key"), pa.array(n), pa.array(_set_ids(values, begins)), lists,
+                                   parity_bits(values, begins)], ["doc_id", "row_key", "n_shingles", "set_id", "first", "parities"])
 
-    sets = materialize(docs.mapInArrow(index, "doc_id long, row_key long, n_shingles long, set_id long, first array<long>"), "jaccard-sets")
+    sets = materialize(docs.mapInArrow(index, "doc_id long, row_key long, n_shingles long, set_id long, first array<long>, parities binary"),
+                       "jaccard-sets")
     some = sets.where("n_shingles > 0")
-    groups = connected_components(_candidate_edges(some, percent))
-    # Sets of a group in blocks of bounded size; blocks whose sizes lie too far apart never meet.
-    members = (some.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.min("row_key").alias("row_key"))
-               .join(groups.withColumnRenamed("node", "set_id"), "set_id"))
-    by_size = Window.partitionBy("root").orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, 0)
-    members = materialize(members.withColumn("block", F.floor(F.sum("n").over(by_size) / block_shingles)), "jaccard-groups")
-    blocks = members.groupBy("root", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    pairs = (blocks.alias("x").join(blocks.alias("y"), "root")
-             .where((F.col("x.block") <= F.col("y.block")) & (100 * F.col("x.most") >= percent * F.col("y.least")))
-             .select("root", F.col("x.block").alias("low"), F.col("y.block").alias("high"))
-             .withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))))
+    one = some.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.min("row_key").alias("row_key"), F.first("parities").alias("parities"))
+    groups = connected_components(_candidate_edges(some, percent)).withColumnRenamed("node", "set_id")
+    groups = connected_components(_split_by_parity(one.join(groups, "set_id"), percent)).withColumnRenamed("node", "set_id")
 
     def link(table: pa.Table) -> pa.Table:
-        texts, ids = table.column("text").combine_chunks(), table.column("set_id").to_numpy()
-        values, begins = shingle_sets(texts, size, frequent.value)
+        ids, parts = table.column("set_id").to_numpy(), []
+        for block in text_blocks(table.to_batches(), "text", 1 << 20):  # hashing takes far more memory than its result
+            parts.append(shingle_sets(block.column("text"), size, frequent.value))
+        values = np.concatenate([v for v, _ in parts])
+        begins = np.r_[0, np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))]
+        del parts
         places = {i: k for k, i in enumerate(ids.tolist())}
         places = sorted(places.values(), key=lambda k: (begins[k + 1] - begins[k], ids[k]))
         chosen = values[_ranges(begins[places], begins[1:][places])]
         found = linked_sets(chosen, np.r_[0, np.cumsum(np.diff(begins)[places])], percent)
         return pa.table({c: pa.array([ids[places[pair[k]]] for pair in found], pa.int64()) for k, c in enumerate("ab")})
 
-    tasks = members.join(pairs, ["root", "block"]).select("row_key", "set_id", "root", "low", "high")
+    tasks = _block_pairs(one.drop("parities").join(groups, "set_id"), ["root"], percent, block_shingles, "jaccard-groups").drop("n")
     links = (docs.join(tasks, "row_key").select("root", "low", "high", "set_id", "text")
              .groupBy("root", "low", "high").applyInArrow(link, "a long, b long"))
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).otherwise(F.col("row_key"))
-    placed = sets.drop("first").join(linked, "set_id", "left").withColumn("group_key", group)
+    placed = sets.drop("first", "parities").join(linked, "set_id", "left").withColumn("group_key", group)
     smallest = placed.groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "group_key").select("doc_id", "n_shingles", "component_id", "row_key", "group_key")
 

@@ -28,7 +28,7 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` at most (one text may exceed it)."""
     for batch in batches:
         if not batch.num_rows:
