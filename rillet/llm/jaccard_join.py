@@ -87,12 +87,15 @@ def alike_sets(bits: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[
     Sets close to a leader are settled with it: a partner of theirs differs
     from the leader by no more than both distances together.
     """
-    places, links = np.arange(len(sizes)), []
+    places, group, links = np.arange(len(sizes)), np.arange(len(sizes)), []
     while len(places) > 1:
         differ = np.bitwise_count(bits[1:] ^ bits[0]).sum(axis=1)
         most = (100 - percent) / percent * sizes[0] + 1e-6
         reach = places[1:][differ <= most * (1 + 100 / percent)]
-        links += [(int(places[0]), other) for other in reach.tolist()]
+        others, first = np.unique(group[reach], return_index=True)
+        if (others != group[places[0]]).any():  # one link joins two groups, however many of their sets are alike
+            links += [(int(places[0]), int(reach[k])) for k in first[others != group[places[0]]]]
+            group[np.isin(group, others)] = group[places[0]]
         left = (differ > most) | (percent * sizes[1:] > 100 * sizes[0])
         bits, sizes, places = (x[1:] if left.all() else x[1:][left] for x in (bits, sizes, places))
     return links

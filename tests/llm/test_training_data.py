@@ -130,3 +130,25 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for result in (remove_repeats(none), jaccard_components(none), plan_mix(none), quality_verdicts(none), lm_scores(none)):
         assert result.count() == 0
+
+
+def test_parity_bits_keep_all_similar_sets_connected():
+    import numpy as np
+
+    from rillet.llm.jaccard_join import alike_sets, parity_bits
+
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 62, (4, 100), dtype=np.uint64)
+    sets = []
+    for k in range(60):  # copies of four sets with up to eight shingles exchanged
+        one = base[k % 4].copy()
+        one[:k % 9] = rng.integers(0, 1 << 62, k % 9, dtype=np.uint64)
+        sets.append(one)
+    bits = parity_bits(np.concatenate(sets), np.arange(0, 6001, 100))
+    rows = np.stack([np.frombuffer(b.as_py(), np.uint64) for b in bits])
+    group = list(range(60))
+    for a, b in alike_sets(rows, np.full(60, 100), 90):
+        group = [group[a] if g == group[b] else g for g in group]
+    similar = [(a, b) for a in range(60) for b in range(a) if 190 * len(np.intersect1d(sets[a], sets[b])) >= 90 * 200]
+    assert similar and all(group[a] == group[b] for a, b in similar)
+    assert len(set(group)) == 4
