@@ -172,16 +172,19 @@ def document_code(sources: DataFrame) -> DataFrame:
                         returns = ast.unparse(node.returns) if node.returns is not None else None
                     out.append((path, kind, node.name, qual, node.lineno, params, returns, ast.get_docstring(node)))
                     visit(path, node.body, qual + ".", isinstance(node, ast.ClassDef), out)
+                else:  # definitions inside if, try, with, loops and match
+                    blocks = (ast.stmt, ast.ExceptHandler, ast.match_case)
+                    visit(path, [n for n in ast.iter_child_nodes(node) if isinstance(n, blocks)], prefix, in_class, out)
 
         for pdf in batches:
             out = []
             for path, text in zip(pdf["path"], pdf["text"]):
+                found = []
                 try:
-                    tree = ast.parse(text)
-                except (SyntaxError, ValueError) as exc:
-                    out.append((path, "error", None, None, getattr(exc, "lineno", None) or 0, None, None, str(exc)))
-                    continue
-                visit(path, tree.body, "", False, out)
+                    visit(path, ast.parse(text).body, "", False, found)
+                except (SyntaxError, ValueError, RecursionError, MemoryError) as exc:
+                    found = [(path, "error", None, None, getattr(exc, "lineno", None) or 0, None, None, str(exc))]
+                out += found
             yield pd.DataFrame(out, columns=[c.split()[0] for c in CODE_SCHEMA.split(", ")])
 
     ship_package(sources.sparkSession)

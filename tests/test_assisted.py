@@ -112,6 +112,13 @@ def test_code_docs_agree_with_direct_ast_walk(spark):
     assert md.startswith("# m.py") and "### `top(a, b: int=2) -> int`" in md
 
 
+def test_definitions_inside_other_statements_and_too_deep_files(spark):
+    nested = "try:\n    def a(): pass\nexcept ValueError:\n    class B:\n        if True:\n            def c(self): pass\n"
+    df = spark.createDataFrame([("n.py", nested), ("deep.py", "x = " + "-" * 100_000 + "1")], "path string, text string")
+    got = {(r.path, r.kind, r.qualname) for r in cp.document_code(df).collect()}
+    assert got == {("n.py", "function", "a"), ("n.py", "class", "B"), ("n.py", "method", "B.c"), ("deep.py", "error", None)}
+
+
 def test_structured_extraction_kinds(spark):
     texts = spark.createDataFrame([
         ("a/README.md", "# Title\n\nText\n\n| k | v |\n|---|---|\n| x | 1 |\n## Sub"),
