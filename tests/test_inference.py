@@ -145,3 +145,21 @@ def test_call_timeout_fails_the_attempt_and_retries(spark):
     got = rows(inf.batch_infer(df, SlowModel(), 2, policy, request_cols=("id", "prompt")),
                "line_no", "attempts", "status")
     assert got == [(1, 2, "SUCCEEDED"), (2, 1, "SUCCEEDED")]
+
+
+class HangingCleanup(SlowModel):
+    """Never finishes cleaning up in time for prompts marked stuck (made up for the test)."""
+
+    def cleanup(self, request, session_id, attempt):
+        import time
+
+        if request["prompt"] == "stuck":
+            time.sleep(3)
+
+
+def test_hanging_cleanup_fails_only_its_own_request(spark):
+    df = spark.createDataFrame([("f", 1, "a", "stuck"), ("f", 2, "b", "fast")],
+                               "file_key string, line_no long, id string, prompt string")
+    policy = inf.RetryPolicy(base_delay=0.0, jitter=False, cleanup_attempts=2, cleanup_timeout=0.5)
+    got = rows(inf.batch_infer(df, HangingCleanup(), 1, policy, request_cols=("id", "prompt")), "line_no", "status", "error")
+    assert got == [(1, "FAILED", inf.CLEANUP_FAILED), (2, "SUCCEEDED", None)]
