@@ -208,6 +208,7 @@ def code_markdown(defs: DataFrame) -> DataFrame:
 
 CONFIG_EXTENSIONS = ("yml", "yaml", "toml", "ini", "cfg", "conf", "env", "properties")
 PAIR = r"^\s*([A-Za-z_][A-Za-z0-9_.\-]*)\s*[:=]\s*(\S.*?)\s*$"
+FENCE = r"^ {0,3}(```|~~~)"
 HEADING = r"^(#{1,6})\s+(.*?)\s*#*\s*$"
 SECTION = r"^\s*\[{1,2}([^\[\]]+)\]{1,2}\s*$"
 
@@ -221,6 +222,9 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
     lines = docs.select("path", "ext", "base", F.posexplode(F.split("text", "\n")).alias("i", "line")).withColumn(
         "pos", (F.col("i") + 1).cast("int"))
     is_md = F.col("ext").isin("md", "markdown")
+    # An odd number of fences up to a line puts it inside fenced code.
+    fences = F.count_if(F.col("line").rlike(FENCE)).over(Window.partitionBy("path").orderBy("pos"))
+    lines = lines.withColumn("fenced", is_md & (fences % 2 == 1))
     is_cfg = F.col("ext").isin(*CONFIG_EXTENSIONS) | F.col("base").startswith(".env")
     line = F.col("line")
 
@@ -229,7 +233,7 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
 
     # Every line-based kind in one pass: each line yields the records it matches.
     found = F.filter(F.array(
-        F.when(is_md & line.rlike(HEADING), record(
+        F.when(is_md & ~F.col("fenced") & line.rlike(HEADING), record(
             "heading", F.concat(F.lit("h"), F.length(F.regexp_extract(line, HEADING, 1)).cast("string")),
             F.regexp_extract(line, HEADING, 2))),
         F.when(is_cfg & line.rlike(SECTION), record("section", F.lit("section"),
@@ -239,7 +243,7 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
     ), lambda r: r.isNotNull())
     line_rows = (lines.where(is_md | is_cfg).select("path", "pos", F.explode(found).alias("r"))
                  .select("path", "r.kind", "pos", "r.key", "r.value"))
-    cells = _table_cells(lines.where(is_md))
+    cells = _table_cells(lines.where(is_md & ~F.col("fenced")))
     json_rows = _json_fields(docs.where(F.col("ext") == "json"))
     return line_rows.unionByName(cells).unionByName(json_rows)
 

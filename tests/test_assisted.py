@@ -119,6 +119,12 @@ def test_definitions_inside_other_statements_and_too_deep_files(spark):
     assert got == {("n.py", "function", "a"), ("n.py", "class", "B"), ("n.py", "method", "B.c"), ("deep.py", "error", None)}
 
 
+def test_fenced_code_holds_no_headings_or_tables(spark):
+    text = "# A\n```sh\n# install it\n| k |\n|---|\n| x |\n```\n## B"
+    got = cp.extract_structured_data(spark.createDataFrame([("a.md", text)], "path string, text string")).collect()
+    assert sorted((r.pos, r.value) for r in got) == [(1, "A"), (8, "B")]
+
+
 def test_structured_extraction_kinds(spark):
     texts = spark.createDataFrame([
         ("a/README.md", "# Title\n\nText\n\n| k | v |\n|---|---|\n| x | 1 |\n## Sub"),
