@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by shared word shingles."""
+    """Keep one document of each group linked by 80% or more of their five-word shingles."""
     return keep_one_per_component(docs)
 
 

@@ -13,6 +13,7 @@ inequality of the Jaccard distance excludes the rest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,15 +67,20 @@ def _set_ids(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(total[begins[1:]] - total[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
-def parity_bits(values: np.ndarray, begins: np.ndarray) -> pa.Array:
-    """For each set the parities of how many shingles fall on each bit; one to two bits a shingle, 64 at least.
+def bits_per_shingle(percent: int) -> int:
+    """Parity bits needed so that unrelated sets differ in more places than ``alike_sets`` allows."""
+    return max(1, math.ceil(2 * (100 - percent) / percent * (1 + 100 / percent)))
+
+
+def parity_bits(values: np.ndarray, begins: np.ndarray, spread: int) -> pa.Array:
+    """For each set the parities of how many shingles fall on each bit; ``spread`` to twice as many bits a shingle, 64 at least.
 
     The bits of two sets differ in at most as many places as the sets have
     shingles that the other lacks.  Both halves of a set's bits, combined by
     exclusive or, are its bits at half the width.
     """
     size = np.diff(begins)
-    width = 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
+    width = 1 << np.ceil(np.log2(np.maximum(size * spread, 64))).astype(np.int64)
     ends = np.cumsum(width)
     place = np.repeat(ends - width, size) + (values & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64)
     bits = np.packbits((np.bincount(place, minlength=width.sum()) & 1).astype(bool))
@@ -221,7 +227,7 @@ def _split_by_parity(members: DataFrame, percent: int) -> DataFrame:
     """Links between sets of a group that parity bits do not tell apart."""
     # Sets just above a width's limit are also compared at that width, with those just below it.
     width = F.octet_length("parities")
-    half = F.when((width > 8) & (percent * F.col("n") <= 100 * 4 * width), (width / 2).cast("int"))
+    half = F.when((width > 8) & (percent * bits_per_shingle(percent) * F.col("n") <= 100 * 4 * width), (width / 2).cast("int"))
     sized = members.select("root", "set_id", "n", "parities", F.explode(F.array_compact(F.array(width, half))).alias("width"))
 
     def link(table: pa.Table) -> pa.Table:
@@ -253,6 +259,7 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_
     ship_package(spark)
     docs = docs.select("doc_id", "text", row_key().alias("row_key"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
+    spread = bits_per_shingle(percent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -262,7 +269,7 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90, block_
             taken = np.arange(len(values)) - np.repeat(begins[:-1], n) < np.repeat(first, n)
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(first)].astype(np.int32), values[taken].view(np.int64))
             yield pa.record_batch([block.column("doc_id"), block.column("row_key"), pa.array(n), pa.array(_set_ids(values, begins)), lists,
-                                   parity_bits(values, begins)], ["doc_id", "row_key", "n_shingles", "set_id", "first", "parities"])
+                                   parity_bits(values, begins, spread)], ["doc_id", "row_key", "n_shingles", "set_id", "first", "parities"])
 
     sets = materialize(docs.mapInArrow(index, "doc_id long, row_key long, n_shingles long, set_id long, first array<long>, parities binary"),
                        "jaccard-sets")
@@ -298,7 +305,7 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def keep_one_per_component(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+def keep_one_per_component(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component: the smallest ``doc_id`` (null last); columns stay as they are."""
     found = jaccard_components(docs, size, percent)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")

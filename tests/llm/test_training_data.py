@@ -50,21 +50,22 @@ def test_repeated_passages_match_brute_force(docs):
     assert rows(remove_repeats(docs), "doc_id", "n_bytes", "n_removed") == sorted(expected, key=repr)
 
 
-def test_components_match_brute_force(docs):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_components_match_brute_force(docs, size, percent):
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        return {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
 
     data = [(i, shingles(t)) for i, t, _ in _documents()]
     root = list(range(len(data)))
     for _ in data:
         for a, (_, x) in enumerate(data):
             for b, (_, y) in enumerate(data):
-                if x and y and 100 * len(x & y) >= 90 * len(x | y):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
     least = {r: min((i for k, (i, _) in enumerate(data) if root[k] == r and i is not None), default=None) for r in root}
     expected = [(i, len(s), least[root[k]] if s else i) for k, (i, s) in enumerate(data)]
-    assert rows(jaccard_components(docs), "doc_id", "n_shingles", "component_id") == sorted(expected, key=repr)
+    assert rows(jaccard_components(docs, size, percent), "doc_id", "n_shingles", "component_id") == sorted(expected, key=repr)
 
 
 def test_benchmark_words_are_found(spark, docs):
@@ -132,10 +133,11 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
-def test_parity_bits_keep_all_similar_sets_connected():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_parity_bits_keep_all_similar_sets_connected(percent):
     import numpy as np
 
-    from rillet.llm.jaccard_join import alike_sets, parity_bits
+    from rillet.llm.jaccard_join import alike_sets, bits_per_shingle, parity_bits
 
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 62, (4, 100), dtype=np.uint64)
@@ -144,11 +146,11 @@ def test_parity_bits_keep_all_similar_sets_connected():
         one = base[k % 4].copy()
         one[:k % 9] = rng.integers(0, 1 << 62, k % 9, dtype=np.uint64)
         sets.append(one)
-    bits = parity_bits(np.concatenate(sets), np.arange(0, 6001, 100))
+    bits = parity_bits(np.concatenate(sets), np.arange(0, 6001, 100), bits_per_shingle(percent))
     rows = np.stack([np.frombuffer(b.as_py(), np.uint64) for b in bits])
     group = list(range(60))
-    for a, b in alike_sets(rows, np.full(60, 100), 90):
+    for a, b in alike_sets(rows, np.full(60, 100), percent):
         group = [group[a] if g == group[b] else g for g in group]
-    similar = [(a, b) for a in range(60) for b in range(a) if 190 * len(np.intersect1d(sets[a], sets[b])) >= 90 * 200]
+    similar = [(a, b) for a in range(60) for b in range(a) if (100 + percent) * len(np.intersect1d(sets[a], sets[b])) >= percent * 200]
     assert similar and all(group[a] == group[b] for a, b in similar)
     assert len(set(group)) == 4
