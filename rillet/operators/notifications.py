@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rillet.functions import json as J
 from rillet.functions.text import glob_to_regex, pascal_case
 from rillet.functions.timestamps import utc_date
-from rillet.session import ship_package
 
 # Trigger rules of the two landing zones (source, event type, bucket, key test).
 EVENT_SOURCE = "object.store"
@@ -123,32 +122,3 @@ def daily_admission_summary(admitted: DataFrame) -> DataFrame:
     """Messages per UTC arrival day and admission status."""
     return (admitted.groupBy(utc_date("arrived_at").alias("arrival_date"), "status")
             .agg(F.count(F.lit(1)).alias("messages")))
-
-
-def horizon_dedupe_batch(df: DataFrame, horizon_seconds: int = 300) -> DataFrame:
-    """Batch form of the redelivery filter: keep a message unless an earlier *kept*
-    message with the identical body arrived at most ``horizon_seconds`` before it.
-
-    Messages are grouped by a hash of the body and folded in (arrived_at,
-    message_id) order with ``applyInPandas``; the fold is sequential by nature
-    (it depends on which earlier copies were kept).  Groups are the copies of
-    one body, which stay small because each body names one object version.
-    """
-    import pandas as pd
-
-    horizon = pd.Timedelta(seconds=horizon_seconds)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["arrived_at", "message_id"])
-        keep, last = [], {}
-        for mid, at, body in zip(pdf["message_id"], pdf["arrived_at"], pdf["body"]):
-            prev = last.get(body)
-            if prev is None or at - prev > horizon:
-                last[body] = at
-                keep.append((mid, at))
-        return pd.DataFrame(keep, columns=["message_id", "arrived_at"])
-
-    ship_package(df.sparkSession)
-    return (df.select("message_id", "arrived_at", "body",
-                      F.sha2(F.col("body"), 256).alias("body_hash"))
-            .groupBy("body_hash").applyInPandas(fold, "message_id string, arrived_at timestamp"))
