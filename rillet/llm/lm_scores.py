@@ -25,14 +25,15 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return words.row, grams
 
 
-def lm_scores(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
+def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """``doc_id``, ``n_words``, ``score`` and ``perplexity`` of every document.
 
     Words are lower-cased (A-Z) runs without white space.  N-gram counts cover
     the whole corpus; a document is scored without its own counts, so text that
     occurs nowhere else backs off: from n words to n-1 at ``backoff`` times the
     shorter score, down to the word's share of all words (a word unknown
-    elsewhere counts as seen once).  ``score`` is the mean natural logarithm per
+    elsewhere counts as seen once).  The first words of a document, with fewer
+    than ``order - 1`` before them, back off likewise.  ``score`` is the mean natural logarithm per
     word, null without words.  Repeated rows are documents of their own.
     """
     ship_package(docs.sparkSession)

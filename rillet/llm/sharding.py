@@ -39,28 +39,42 @@ def sorted_shard(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: the many zeros of small numbers lie together and compress."""
+    if numbers.dtype.itemsize > 16:  # texts, whose copies compress as they are
+        return numbers.tobytes()
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.dtype.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
+    kind = np.dtype(kind)
+    if kind.itemsize > 16:
+        return np.frombuffer(packed, kind)
+    return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)
+
+
 def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int) -> pa.Table:
-    """Pack sorted distinct hashes and one fixed-size payload each into a row per hash range."""
+    """Pack sorted hashes, as differences, and one fixed-size payload each into a row per hash range."""
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
     ends = np.r_[cuts[1:], len(part)]
     return pa.table({
         "part": pa.array(part[cuts].astype(np.int64)), "shard": pa.array(np.full(len(cuts), shard, np.int64)),
-        "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-        "payload": pa.array([payload[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+        "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, ends)], pa.binary()),
+        "payload": pa.array([_packed(payload[a:b]) for a, b in zip(cuts, ends)], pa.binary())})
 
 
 def received(asked: pa.Table, payload: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and payloads of all shards' questions to one range, and where each row of ``asked`` begins."""
-    hashes = [np.frombuffer(x.as_py(), np.uint64) for x in asked.column("hashes")]
-    values = [np.frombuffer(x.as_py(), payload) for x in asked.column("payload")]
+    hashes = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in asked.column("hashes")]
+    values = [_unpacked(x.as_py(), payload) for x in asked.column("payload")]
     return np.concatenate(hashes), np.concatenate(values), np.cumsum([0, *map(len, hashes)])
 
 
 def reply(asked: pa.Table, answers: np.ndarray, begins: np.ndarray) -> pa.Table:
     """One answer per received hash, sent back row by row."""
     return pa.table({"shard": asked.column("shard"), "part": asked.column("part"),
-                     "answers": pa.array([answers[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())})
+                     "answers": pa.array([_packed(answers[a:b]) for a, b in zip(begins, begins[1:])], pa.binary())})
 
 
 def remind(shard: int, known: np.ndarray, parts: int) -> pa.Table:
@@ -83,5 +97,5 @@ def answers_in_order(replies: pa.Table, answer: type, parts: int) -> tuple[np.nd
     """Answers aligned with the sorted hashes that the shard sent, and what it reminded itself of (bytes)."""
     replies = replies.sort_by("part")
     rows = list(zip(replies.column("part").to_pylist(), replies.column("answers")))
-    return tuple(np.concatenate([np.empty(0, kind), *[np.frombuffer(x.as_py(), kind) for part, x in rows if (part < parts) == asked]])
+    return tuple(np.concatenate([np.empty(0, kind), *[_unpacked(x.as_py(), kind) for part, x in rows if (part < parts) == asked]])
                  for kind, asked in ((answer, True), (np.uint8, False)))

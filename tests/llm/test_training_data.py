@@ -1,7 +1,9 @@
 """Training-data operations against brute-force versions on small made-up rows."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from helpers import rows
@@ -127,6 +129,23 @@ def test_common_text_scores_higher(spark):
     assert score[1] == score[2] > score[3] and score[4] is None
 
 
+def test_scores_use_two_words_of_context(docs):
+    data = [(i, re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())) for i, t, _ in _documents()]
+    grams = [Counter(tuple(w[k:k + n]) for n in (1, 2, 3) for k in range(len(w) - n + 1)) for _, w in data]
+    total, words = sum(grams, Counter()), sum(len(w) for _, w in data)
+    expected = []
+    for (i, w), own in zip(data, grams):
+        others, logs = (lambda gram: total[gram] - own[gram]), []
+        for k in range(len(w)):
+            n = next((n for n in (3, 2) if k >= n - 1 and others(tuple(w[k - n + 1:k + 1])) > 0), 1)
+            gram = tuple(w[k - n + 1:k + 1])
+            share = others(gram) / others(gram[:-1]) if n > 1 else max(others(gram), 1) / (words - len(w))
+            logs.append(math.log(share * 0.4 ** (3 - n)))
+        expected.append((i, len(w), round(sum(logs) / len(w), 9) if w else None))
+    found = [(r.doc_id, r.n_words, None if r.score is None else round(r.score, 9)) for r in lm_scores(docs).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for result in (remove_repeats(none), jaccard_components(none), plan_mix(none), quality_verdicts(none), lm_scores(none)):
