@@ -8,6 +8,11 @@ hash occurs in two documents are then compared as a whole, which settles all but
 the edges of matches.  Only different spans with one hash travel as text, each
 once, to a shard picked by that hash; there a suffix array of the spans groups
 equal strings, and the smallest document of each group keeps its copy.
+
+A common phrase shorter than a string gives many documents a span with one hash
+but other surroundings.  Such a crowded hash is not compared in one place: its
+spans are known by the hash of their whole text, and their strings each by its
+own hash, so they spread over all hash ranges however many surroundings exist.
 """
 
 from __future__ import annotations
@@ -26,7 +31,9 @@ from rillet.session import ship_package
 
 PIECE = 24
 MOST = 32
+CROWDED = 2
 _LAST = np.iinfo(np.int64).max
+_MOST_COUNTED = 32767
 
 
 class Spans(NamedTuple):
@@ -103,26 +110,49 @@ class _Shard:
         self.spans = find_spans(self.data, self.offsets, length)
 
     def hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct span hashes, whether two documents of this shard have each, and each span's place."""
+        """Sorted distinct span hashes, each span's place in them, and per hash twice its
+        number of spans, plus one if two documents of this shard have it."""
         order = np.argsort(self.spans.hash)
         hashes, doc = self.spans.hash[order], self.doc[self.spans.row[order]]
         new = np.r_[True, hashes[1:] != hashes[:-1]] if len(order) else np.empty(0, bool)
         begin, place = np.flatnonzero(new), np.empty(len(order), np.int64)
         place[order] = np.cumsum(new) - 1
         several = np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin) if len(order) else new
-        return hashes[begin], several.astype(np.uint8), place
+        count = np.minimum(np.diff(np.r_[begin, len(order)]), _MOST_COUNTED)
+        return hashes[begin], place, (2 * count + several).astype(np.uint16)
 
     def repeated(self, shared: np.ndarray):
-        """Spans whose hash is shared: which, their distinct (hash, text) in order, first documents and places."""
-        chosen = np.flatnonzero(shared[self.hashes()[2]]) if len(shared) else np.empty(0, np.int64)
+        """Spans whose hash is shared: which, their distinct (hash, text) in order, first documents, places,
+        and which of the distinct ones have a crowded hash."""
+        verdict = shared[self.hashes()[1]] if len(shared) else np.empty(0, np.uint8)
+        chosen = np.flatnonzero(verdict)
         order, begin = _distinct(self.spans.hash[chosen], self.spans.content[chosen])
         place = np.empty(len(order), np.int64)
         place[order] = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(order)]))
         doc = np.minimum.reduceat(self.doc[self.spans.row[chosen[order]]], begin) if len(order) else order
-        return chosen, chosen[order[begin]], doc, place
-
-
-NONE, ALL, COMPARE = 0, 1, 2
+        example = chosen[order[begin]]
+        return chosen, example, doc, place, verdict[example] == CROWDED
+
+    def keys(self, example: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes by which whole spans are compared, and the order that sorts them."""
+        keys = np.where(crowded, self.spans.content[example], self.spans.hash[example])
+        return keys, np.argsort(keys, kind="stable")
+
+    def strings(self, example: np.ndarray, doc: np.ndarray):
+        """Sorted distinct hashes of all strings in some spans, their first documents, and each string's place, span and number in it."""
+        size = self.spans.size[example]
+        span = np.repeat(np.arange(len(example)), size)
+        nth = np.arange(len(span)) - np.repeat(np.cumsum(size) - size, size)
+        if not len(span):
+            return span.astype(np.uint64), span, span, span, nth
+        hashes = RunningHash(self.data, byte_values(b"", False)).ranges(self.spans.begin[example][span] + nth, self.length)
+        found, place = np.unique(hashes, return_inverse=True)
+        first = np.full(len(found), _LAST)
+        np.minimum.at(first, place, doc[span])
+        return found, first, place, span, nth
+
+
+NONE, ALL, COMPARE, SPLIT = 0, 1, 2, 3
 _CONTENT = np.dtype([("content", "<u8"), ("doc", "<i8")])
 
 
@@ -130,6 +160,20 @@ def _span_type(length: int) -> np.dtype:
     return np.dtype([("doc", "<i8"), ("size", "u1"), ("text", "u1", (MOST + length - 1,))])
 
 
+def _find_shared(hashes: np.ndarray, counts: np.ndarray, crowd: int) -> np.ndarray:
+    """Per hash that a shard sent: 0 if one document has it, ``CROWDED`` if it has more than ``crowd`` spans, else 1."""
+    order = np.argsort(hashes)
+    shared = np.empty(len(order), np.uint8)
+    if len(order):
+        ordered, counts = hashes[order], counts[order].astype(np.int64)
+        begin = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+        times = np.diff(np.r_[begin, len(order)])
+        several = (times > 1) | (np.maximum.reduceat(counts & 1, begin) > 0)
+        crowded = np.add.reduceat(counts >> 1, begin) > crowd
+        shared[order] = np.repeat(np.where(several, np.where(crowded, CROWDED, 1), 0), times)
+    return shared
+
+
 def _compare_contents(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Per span whether an earlier document has it as a whole (ALL), or other spans with its hash need a look."""
     order, begin = _distinct(hashes, spans["content"])
@@ -170,7 +214,8 @@ def _earlier(spans: np.ndarray, length: int) -> np.ndarray:
     return mask
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep_text: bool = True,
+                   crowd: int = 4096) -> DataFrame:
     """Every document without the bytes that repeat an earlier one.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a
@@ -180,34 +225,30 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep
     bytes), ``kept_sha256`` (of the remaining bytes) and the columns in ``also``.
     A null text is empty and stays null; a null ``doc_id`` comes after all others;
     rows with the same id do not remove each other's text.  Without ``keep_text``
-    the column ``text`` is null and only the figures are made.
+    the column ``text`` is null and only the figures are made.  ``crowd`` is the number
+    of spans with one hash up to which they are compared in one place; it does not
+    change the result.
     """
     ship_package(docs.sparkSession)
     texts, shards = shard_texts(docs, also)
     span_type = _span_type(length)
 
     def ask_hashes(table: pa.Table) -> pa.Table:
-        hashes, several, _ = _Shard(table, length).hashes()
-        return ask(table.column("shard")[0].as_py(), hashes, several, shards)
+        hashes, _, counts = _Shard(table, length).hashes()
+        return ask(table.column("shard")[0].as_py(), hashes, counts, shards)
 
     def tell_shared(asked: pa.Table) -> pa.Table:
-        hashes, several, begins = received(asked, np.uint8)
-        order = np.argsort(hashes)
-        ordered = hashes[order]
-        begin = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(order) else order
-        count = np.diff(np.r_[begin, len(order)])
-        shared = np.empty(len(order), np.uint8)
-        if len(order):
-            shared[order] = np.repeat((count > 1) | (np.maximum.reduceat(several[order], begin) > 0), count)
-        return reply(asked, shared, begins)
+        hashes, counts, begins = received(asked, np.uint16)
+        return reply(asked, _find_shared(hashes, counts, crowd), begins)
 
     def ask_contents(table: pa.Table, replies: pa.Table) -> pa.Table:
         own, shard = _Shard(table, length), table.column("shard")[0].as_py()
-        shared, _ = answers_in_order(replies, np.uint8, shards)
-        _, example, doc, _ = own.repeated(shared)
+        shared = answers_in_order(replies, np.uint8, shards)[0]
+        _, example, doc, _, crowded = own.repeated(shared)
+        keys, order = own.keys(example, crowded)
         sent = np.zeros(len(example), _CONTENT)
-        sent["content"], sent["doc"] = own.spans.content[example], doc
-        return pa.concat_tables([ask(shard, own.spans.hash[example], sent, shards), remind(shard, shared, shards)])
+        sent["content"], sent["doc"] = own.spans.content[example[order]], doc[order]
+        return pa.concat_tables([ask(shard, keys[order], sent, shards), remind(shard, shared, shards)])
 
     def tell_contents(asked: pa.Table) -> pa.Table:
         hashes, spans, begins = received(asked, _CONTENT)
@@ -215,8 +256,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep
 
     def ask_spans(table: pa.Table, replies: pa.Table) -> pa.Table:
         own, shard = _Shard(table, length), table.column("shard")[0].as_py()
-        verdict, shared = answers_in_order(replies, np.uint8, shards)
-        _, example, doc, _ = own.repeated(shared)
+        answers, shared, _ = answers_in_order(replies, np.uint8, shards)
+        _, example, doc, _, crowded = own.repeated(shared)
+        verdict = np.empty_like(answers)
+        verdict[own.keys(example, crowded)[1]] = answers
+        verdict[crowded & (verdict != ALL)] = SPLIT
+        strings, first, *_ = own.strings(example[verdict == SPLIT], doc[verdict == SPLIT])
         open_ = verdict == COMPARE
         example, sent = example[open_], np.zeros(np.count_nonzero(open_), span_type)
         begin, size = own.spans.begin[example], own.spans.size[example]
@@ -224,28 +269,40 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep
         padded = np.r_[own.data, np.zeros(MOST + length, np.uint8)]
         sent["text"] = np.lib.stride_tricks.sliding_window_view(padded, MOST + length - 1)[begin]
         sent["text"][np.arange(MOST + length - 1) >= (size + length - 1)[:, None]] = 0
-        return pa.concat_tables([ask(shard, own.spans.hash[example], sent, shards), remind(shard, np.r_[verdict, shared], shards)])
+        return pa.concat_tables([ask(shard, own.spans.hash[example], sent, shards), ask(shard, strings, first, shards, lane=2),
+                                 remind(shard, np.r_[verdict, shared], shards)])
 
     def tell_earlier(asked: pa.Table) -> pa.Table:
         _, spans, begins = received(asked, span_type)
         return reply(asked, _earlier(spans, length), begins)
 
+    def tell_earlier_strings(asked: pa.Table) -> pa.Table:
+        hashes, doc, begins = received(asked, np.int64)
+        found, place = np.unique(hashes, return_inverse=True)
+        first = np.full(len(found), _LAST)
+        np.minimum.at(first, place, doc)
+        return reply(asked, (first[place] < doc).astype(np.uint8), begins)
+
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         own = _Shard(table, length)
-        earlier, known = answers_in_order(replies, np.uint64, shards)
+        earlier, known, earlier_strings = answers_in_order(replies, np.uint64, shards)
         verdict, shared = np.split(known, [len(known) - len(own.hashes()[0])])
-        chosen, _, first, place = own.repeated(shared)
+        chosen, example, first, place, _ = own.repeated(shared)
         mask = np.where(verdict == ALL, np.uint64(2 ** MOST - 1), np.uint64(0))
         mask[verdict == COMPARE] = earlier
+        split = np.flatnonzero(verdict == SPLIT)
+        _, doc, string, span, nth = own.strings(example[split], first[split])
+        gone = (earlier_strings[string] > 0) | (doc[string] < first[split][span])
+        np.bitwise_or.at(mask, split[span[gone]], np.uint64(1) << nth[gone].astype(np.uint64))
         mask = mask[place]
         mask[own.doc[own.spans.row[chosen]] > first[place]] = np.uint64(2 ** MOST - 1)
         return _without(own, own.spans.begin[chosen], own.spans.size[chosen], mask, bool(also), keep_text)
 
     by_shard = texts.groupBy("shard")
     replies = by_shard.applyInArrow(ask_hashes, ASKED).groupBy("part").applyInArrow(tell_shared, ANSWERED)
-    for question, answer in (ask_contents, tell_contents), (ask_spans, tell_earlier):
+    for question, *answers in (ask_contents, tell_contents), (ask_spans, tell_earlier, tell_earlier_strings):
         replies = (by_shard.cogroup(replies.groupBy("shard")).applyInArrow(question, ASKED)
-                   .groupBy("part").applyInArrow(answering(answer, shards), ANSWERED))
+                   .groupBy("part").applyInArrow(answering(answers[0], shards, *answers[1:]), ANSWERED))
     schema = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     if also:
         schema += f", others {texts.schema['others'].dataType.simpleString()}"

@@ -53,13 +53,16 @@ def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)
 
 
-def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int) -> pa.Table:
-    """Pack sorted hashes, as differences, and one fixed-size payload each into a row per hash range."""
+def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int, lane: int = 0) -> pa.Table:
+    """Pack sorted hashes, as differences, and one fixed-size payload each into a row per hash range.
+
+    Questions of another kind asked in the same step take lane 2; lane 1 holds reminders.
+    """
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
     ends = np.r_[cuts[1:], len(part)]
     return pa.table({
-        "part": pa.array(part[cuts].astype(np.int64)), "shard": pa.array(np.full(len(cuts), shard, np.int64)),
+        "part": pa.array(part[cuts].astype(np.int64) + lane * parts), "shard": pa.array(np.full(len(cuts), shard, np.int64)),
         "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, ends)], pa.binary()),
         "payload": pa.array([_packed(payload[a:b]) for a, b in zip(cuts, ends)], pa.binary())})
 
@@ -82,20 +85,22 @@ def remind(shard: int, known: np.ndarray, parts: int) -> pa.Table:
     return pa.table({"part": [parts + shard], "shard": [shard], "hashes": [b""], "payload": [known.tobytes()]}, ASKED_TYPES)
 
 
-def answering(answer: Callable[[pa.Table], pa.Table], parts: int) -> Callable[[pa.Table], pa.Table]:
-    """``answer`` for questions to hash ranges; reminders go back as they are."""
+def answering(answer: Callable[[pa.Table], pa.Table], parts: int,
+              second: Callable[[pa.Table], pa.Table] | None = None) -> Callable[[pa.Table], pa.Table]:
+    """``answer`` for questions to hash ranges, ``second`` for those in lane 2; reminders go back as they are."""
 
     def give(asked: pa.Table) -> pa.Table:
-        if asked.column("part")[0].as_py() < parts:
-            return answer(asked)
+        lane = asked.column("part")[0].as_py() // parts
+        if lane != 1:
+            return (second if lane else answer)(asked)
         return pa.table({"shard": asked.column("shard"), "part": asked.column("part"), "answers": asked.column("payload")})
 
     return give
 
 
-def answers_in_order(replies: pa.Table, answer: type, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Answers aligned with the sorted hashes that the shard sent, and what it reminded itself of (bytes)."""
+def answers_in_order(replies: pa.Table, answer: type, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Answers aligned with the sorted hashes that the shard sent, what it reminded itself of, and answers in lane 2 (bytes)."""
     replies = replies.sort_by("part")
     rows = list(zip(replies.column("part").to_pylist(), replies.column("answers")))
-    return tuple(np.concatenate([np.empty(0, kind), *[_unpacked(x.as_py(), kind) for part, x in rows if (part < parts) == asked]])
-                 for kind, asked in ((answer, True), (np.uint8, False)))
+    return tuple(np.concatenate([np.empty(0, kind), *[_unpacked(x.as_py(), kind) for part, x in rows if part // parts == lane]])
+                 for lane, kind in enumerate((answer, np.uint8, np.uint8)))

@@ -38,8 +38,13 @@ def docs(spark):
     return spark.createDataFrame(_documents(), DOCS)
 
 
-def test_repeated_passages_match_brute_force(docs):
-    data = [(i, (t or "").encode()) for i, t, _ in _documents()]
+@pytest.mark.parametrize("crowd", [0, 5, 4096])
+def test_repeated_passages_match_brute_force(spark, crowd):
+    # Made-up menu line with other text around it in each document, copied in some.
+    menu = [(100 + k, f"{k % 17} own beginning {k % 17} Home | About us | Contact | Imprint {k % 13} own end {k % 13}", "a") for k in range(60)]
+    data = _documents() + menu
+    docs = spark.createDataFrame(data, DOCS)
+    data = [(i, (t or "").encode()) for i, t, _ in data]
     key = lambda i: (i is None, i or 0)
     first = {}
     for i, b in sorted(data, key=lambda x: key(x[0])):
@@ -49,7 +54,17 @@ def test_repeated_passages_match_brute_force(docs):
     for i, b in data:
         gone = {p for k in range(len(b) - 49) if first[b[k:k + 50]] < key(i) for p in range(k, k + 50)}
         expected.append((i, len(b), len(gone)))
-    assert rows(remove_repeats(docs), "doc_id", "n_bytes", "n_removed") == sorted(expected, key=repr)
+    assert rows(remove_repeats(docs, crowd=crowd), "doc_id", "n_bytes", "n_removed") == sorted(expected, key=repr)
+
+
+def test_common_phrase_does_not_gather_its_surroundings():
+    import numpy as np
+
+    from rillet.llm.repeated_passages import CROWDED, _find_shared
+
+    # Hash 7 has 3 spans in each of 100 shards, hash 8 in two, hash 9 in one document of one.
+    hashes, counts = np.array([7] * 100 + [8, 8, 9], np.uint64), np.full(103, 6, np.uint16)
+    assert _find_shared(hashes, counts, 200).tolist() == [CROWDED] * 100 + [1, 1, 0]
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
