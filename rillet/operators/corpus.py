@@ -2,12 +2,15 @@
 
 All of it is extractive and deterministic: sentences and terms are exploded
 into rows and scored with grouped aggregates, so work is spread over the
-cluster by file and by term.  Only Python parsing of source code runs in
-Python (``mapInPandas`` with the standard ``ast`` module, one file at a time).
+cluster by file and by term.  Only summaries of short texts (posts, tickets)
+and parsing of source code (``mapInPandas`` with the standard ``ast`` module)
+run in Python, one text at a time.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -64,15 +67,28 @@ def detect_languages(df: DataFrame, keys: list[str], columns: dict[str, str]) ->
     return joined
 
 
-def first_sentences(col, n: int):
-    """The first ``n`` sentences of a text, joined by a space."""
-    parts = F.filter(F.split(strip_unicode(col), SENTENCE_SPLIT), lambda x: x != "")
-    return F.array_join(F.slice(parts, 1, n), " ")
+_TERM = re.compile(r"[^\W\d_](?:[^\W\d_]|['’-])*")
+_ALL_STOP_WORDS = frozenset(w for ws in STOP_WORDS.values() for w in ws)
+
+
+def key_sentences(text: str, n: int) -> tuple[str, str | None]:
+    """The ``n`` top sentences of a short text, in text order, and its most frequent term.
+
+    As in ``summarize_documents``, a sentence scores the summed frequency in the
+    whole text of its terms: words of three letters or more that are no stop words.
+    """
+    sentences = [s for part in re.split(SENTENCE_SPLIT, text) if (s := part.strip())]
+    terms = [[w for w in _TERM.findall(s.lower()) if len(w) >= 3 and w not in _ALL_STOP_WORDS] for s in sentences]
+    times = Counter(w for ws in terms for w in ws)
+    top = sorted(range(len(sentences)), key=lambda k: (-sum(times[w] for w in terms[k]), k))[:n]
+    return " ".join(sentences[k] for k in sorted(top)), min(times, key=lambda w: (-times[w], w), default=None)
 
 
 def summarize_posts(results: DataFrame, title_words: int = 6) -> DataFrame:
-    """Per lookup result in order: found posts get a short title, a two-sentence summary, language
+    """Per lookup result in order: found posts get a short title, the two top sentences of the whole body as summary, language
     codes of title and body and the list of missing fields; failures keep id and message."""
+    ship_package(results.sparkSession)
+    summary = F.udf(lambda body: None if body is None else key_sentences(body, 2)[0], "string")
     keys = ["request_id", "pos"]
     found = results.where(F.col("error").isNull())
     short = F.array_join(F.slice(F.split(strip_unicode("title"), r"\s+"), 1, title_words), " ")
@@ -80,7 +96,7 @@ def summarize_posts(results: DataFrame, title_words: int = 6) -> DataFrame:
                                  (("user_id", "userId"), ("data_id", "id"), ("title", "title"), ("body", "body"))]),
                        lambda x: x.isNotNull())
     base = found.select(*keys, "post_id", "data_id", "user_id", "title", "body",
-                        short.alias("short_title"), first_sentences(F.col("body"), 2).alias("summary"),
+                        short.alias("short_title"), summary("body").alias("summary"),
                         missing.alias("missing_fields"))
     langs = detect_languages(base, keys, {"title": "title_lang", "body": "body_lang"})
     ok = langs.select(*keys, "post_id", "user_id", "short_title", "summary", "title_lang", "body_lang",

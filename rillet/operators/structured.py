@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rillet.session import materialize
 from rillet.functions import json as J
 from rillet.functions.select import with_columns_once
+from rillet.operators.corpus import key_sentences
 from rillet.operators.inference import REPLAY_POLICY, RetryPolicy, batch_infer
 
 MATH_AGENT = "math_agent"
@@ -130,7 +131,10 @@ class KeywordRouter(_RuleModel):
 
 
 class KeywordTicketClassifier(_RuleModel):
-    """Classifies a ticket's text into intent, urgency, topic and summary as JSON."""
+    """Classifies a ticket's text into intent, urgency, topic and summary as JSON.
+
+    The topic is the most frequent term, the summary the two top sentences of the whole text.
+    """
 
     INTENT_WORDS = (
         ("billing", ("invoice", "charge", "charged", "refund", "payment", "billing", "price")),
@@ -145,10 +149,8 @@ class KeywordTicketClassifier(_RuleModel):
         text = (request.get("email_content") or "").lower()
         intent = next((i for i, words in self.INTENT_WORDS if any(w in text for w in words)), "complex")
         urgency = next((u for u, words in self.URGENCY_WORDS if any(w in text for w in words)), "medium")
-        words = re.findall(r"[a-z]{4,}", text)
-        topic = words[0] if words else "general"
-        summary = (request.get("email_content") or "").strip().split("\n")[0][:120]
-        return json.dumps({"intent": intent, "urgency": urgency, "topic": topic, "summary": summary})
+        summary, topic = key_sentences(request.get("email_content") or "", 2)
+        return json.dumps({"intent": intent, "urgency": urgency, "topic": topic or "general", "summary": summary})
 
 
 class RecordedPlanner(_RuleModel):

@@ -67,6 +67,25 @@ def test_post_summaries_and_languages(spark):
     assert got[2]["error"] == "Post not found" and got[2]["summary"] is None
 
 
+# Made-up text whose matter comes after two opening sentences.
+LATE_MATTER = ("Hello there. Hope all goes well.\nThe printer in room nine prints blank pages. "
+               "Nobody could fix the printer. A new printer with pages of its own would help.")
+LATE_SUMMARY = "The printer in room nine prints blank pages. A new printer with pages of its own would help."
+
+
+def test_ticket_topic_and_summary_come_from_the_whole_text():
+    reply = json.loads(st.KeywordTicketClassifier().invoke({"email_content": LATE_MATTER}, "s", 1))
+    assert (reply["topic"], reply["summary"]) == ("printer", LATE_SUMMARY)
+    empty = json.loads(st.KeywordTicketClassifier().invoke({"email_content": None}, "s", 1))
+    assert (empty["topic"], empty["summary"]) == ("general", "")
+
+
+def test_post_summary_comes_from_the_whole_body(spark):
+    res = spark.createDataFrame([(1, 0, 5, 9, 5, "t", LATE_MATTER, None), (1, 1, 6, 9, 6, "t", None, None)],
+        "request_id long, pos int, post_id long, user_id long, data_id long, title string, body string, error string")
+    assert rows(cp.summarize_posts(res), "pos", "summary") == [(0, LATE_SUMMARY), (1, None)]
+
+
 def test_document_summary_drops_boilerplate(spark):
     lic = "Licensed under the example licence."
     texts = spark.createDataFrame(
