@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from rillet.llm.quality_classifier import classify_quality
 from rillet.llm.quality_rules import quality_verdicts
 from rillet.llm.repeated_passages import remove_repeats
 from rillet.llm.source_mixing import plan_mix
+from rillet.llm.token_files import describe_tokens, write_token_files
 from rillet.llm.url_rules import judge_urls
+from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -90,3 +94,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier documents."""
     return remove_repeats(read_table(spark, data_dir, "documents"), keep_text=False).drop("text")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids and describe what the files hold.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = new_run_dir(spark, "token-files")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
+    return describe_tokens(spark, path)
