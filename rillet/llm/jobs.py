@@ -15,6 +15,7 @@ from rillet.llm.language_id import identify_languages, train_languages
 from rillet.llm.lm_scores import lm_scores
 from rillet.llm.quality_classifier import classify_quality
 from rillet.llm.quality_rules import quality_verdicts
+from rillet.llm.ranked_search import rank_documents
 from rillet.llm.repeated_passages import remove_repeats
 from rillet.llm.source_mixing import plan_mix
 from rillet.llm.token_files import describe_tokens, write_token_files
@@ -105,3 +106,8 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
     return describe_tokens(spark, path)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
