@@ -81,6 +81,10 @@ def compress(ids: np.ndarray, min_count: int = 8, min_gain: float = 0.01) -> Gra
         rank[np.r_[pairs, kind(0)][rank] != codes] = len(pairs)
         chosen = rank < len(pairs)
         chosen[1:] &= rank[1:] < rank[:-1]
+        # In a run of one id every other pair goes.
+        run = np.flatnonzero((rank[1:] == rank[:-1]) & (rank[1:] < len(pairs))) + 1
+        begins = np.r_[True, run[1:] > run[:-1] + 1][:len(run)]
+        chosen[run[(run - run[begins][np.cumsum(begins) - 1]) % 2 == 1]] = True
         chosen[:-1] &= rank[:-1] <= rank[1:]
         worth = np.bincount(rank[chosen], minlength=len(pairs) + 1) >= min_count
         worth[len(pairs):] = False
