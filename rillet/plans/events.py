@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import events as ev
 from rillet.session import new_run_dir
+from rillet.sources.files import CSV_FORMAT, read_events_csv
 from rillet.sources.sinks import write_partitioned_events
 from rillet.sources.tables import read_table
 from rillet.sources.upsert import UpsertTable
@@ -38,6 +39,16 @@ def event_etl_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, lake)
 
 
+def load_event_files(spark: SparkSession, landing: str, lake: str) -> DataFrame:
+    """Curate the event CSV files below ``landing`` and append them as CSV to the date-partitioned ``lake``; returns the lake."""
+    curated = ev.curate_events(read_events_csv(spark, landing))
+    write_partitioned_events(curated, lake, fmt="csv")
+    plain = [c for c in curated.columns if c not in ev.DATE_PARTS]
+    schema = ", ".join([*(f"`{c}` string" for c in plain), *(f"{c} int" for c in ev.DATE_PARTS)])
+    stored = spark.read.schema(schema).options(**CSV_FORMAT).option("header", True).csv(lake)
+    return stored.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if c in plain else F.col(c) for c in curated.columns])
+
+
 def daily_event_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated events per UTC day and category."""
     return ev.daily_category_counts(ev.curate_events(_events(spark, data_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.events import DATE_PARTS
+from rillet.sources.files import CSV_FORMAT
 
 
 def write_partitioned_events(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -15,12 +16,12 @@ def write_partitioned_events(df: DataFrame, path: str, fmt: str = "parquet") ->
     ``REBALANCE`` on the date columns gives each day a few well-sized files
     instead of one small file per task and day; adaptive execution sizes them.
     A rerun appends again, as a plain append lake does.  ``fmt="csv"`` writes
-    CSV with a header.
+    CSV with a header; every value is quoted, so blanks and line breaks survive.
     """
     out = df.hint("rebalance", *DATE_PARTS)
     writer = out.write.mode("append").partitionBy(*DATE_PARTS)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV_FORMAT).option("header", True).option("quoteAll", True).csv(path)
     else:
         writer.format(fmt).save(path)
 
