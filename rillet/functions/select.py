@@ -112,6 +112,27 @@ def running_last(df: DataFrame, key: str, order: str, values: dict[str, Column],
     return out.select(*df.columns, *[F.col(f"_x_{n}.v").alias(n) for n in names])
 
 
+def totals_before(df: DataFrame, key: str, block: Column, order: Sequence[Column], sums: dict[str, Column] | None = None,
+                  maxima: dict[str, Column] | None = None) -> DataFrame:
+    """Add, per row, sums and maxima over the earlier rows of the same ``key`` in ``order``; the first row has 0 and null.
+
+    ``block`` cuts a key's rows into consecutive stretches and must never fall along
+    ``order``.  Rows are sorted only within their block; what earlier blocks hold
+    comes from an aggregate with a row per block, so a key with a large share of
+    all rows is spread over many tasks.
+    """
+    sums, maxima = sums or {}, maxima or {}
+    staged = df.select("*", block.alias("_blk"), *[c.alias(f"_t_{n}") for n, c in {**sums, **maxima}.items()])
+    per_block = staged.groupBy(key, "_blk").agg(*[F.sum(f"_t_{n}").alias(f"_b_{n}") for n in sums], *[F.max(f"_t_{n}").alias(f"_b_{n}") for n in maxima])
+    blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(key, "_blk", *[F.sum(f"_b_{n}").over(blocks).alias(f"_c_{n}") for n in sums],
+                             *[F.max(f"_b_{n}").over(blocks).alias(f"_c_{n}") for n in maxima])
+    within = Window.partitionBy(key, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return staged.join(carry, [key, "_blk"]).select(
+        *df.columns, *[(F.coalesce(F.sum(f"_t_{n}").over(within), F.lit(0)) + F.coalesce(f"_c_{n}", F.lit(0))).alias(n) for n in sums],
+        *[F.greatest(F.max(f"_t_{n}").over(within), F.col(f"_c_{n}")).alias(n) for n in maxima])
+
+
 def filtered_top_k(df: DataFrame, columns: Sequence[str], predicate: Column, order_by: Sequence[Column],
                    k: int = 50) -> DataFrame:
     """``columns`` of the first ``k`` rows matching ``predicate`` in ``order_by`` order, ranked from 1.

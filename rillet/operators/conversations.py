@@ -8,12 +8,13 @@ combine map-side; only outputs defined per turn use running windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
 from rillet.functions.select import broadcast_if_small, pick_one_per_key, running_last, with_columns_once
 from rillet.functions.text import strip_unicode
+from rillet.functions.timestamps import seconds_between
 
 EXIT_WORDS = ("exit", "quit", "bye")
 
@@ -233,16 +234,37 @@ def resolve_support_action(state: DataFrame) -> DataFrame:
             .select("conv_id", "issue_type", "warranty_status", action.alias("action")))
 
 
+def stream_text(raw: Column) -> Column:
+    """Text of a captured response stream: its ``data: "<chunk>"`` lines decoded and joined; null for null."""
+    chunks = F.transform(F.split(raw, "\n", -1), lambda l: F.when(l.startswith("data:"), J.get_string(J.parse(F.substring(l, 6, 1 << 30)), "$")))
+    return F.array_join(chunks, "")
+
+
+def question_answers(routed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What became of each question: the answer, the tools called on the way and the seconds until then.
+
+    ``routed`` has ``conv_id, turn, question, route``.  A question's span runs to
+    the next user turn, blank ones included.  The answer is the last assistant text
+    in it that is not empty, sent in one piece or as a stream.
+    """
+    msgs = distinct_messages(messages).select("conv_id", "turn", "role", "content", "stream_raw", "tool_calls", "sent_at")
+    asked = running_last(msgs, "conv_id", "turn", {"_asked": F.when(F.col("role") == "user", F.struct("turn", "sent_at"))})
+    said = with_columns_once(asked.where((F.col("role") == "assistant") & F.col("_asked").isNotNull()), {
+        "_text": F.coalesce("content", F.when(F.col("stream_raw").isNotNull(), stream_text(F.col("stream_raw")))),
+        "_tools": F.array_compact(F.transform(J.get_variant_array(J.parse("tool_calls")), lambda c: J.get_string(c, "$.name")))})
+    answer = F.struct(F.col("_text").alias("answer"), seconds_between("_asked.sent_at", "sent_at").alias("seconds"))
+    spans = said.groupBy("conv_id", F.col("_asked.turn").alias("turn")).agg(
+        F.max_by(answer, F.when(F.col("_text") != "", F.col("turn"))).alias("_a"),
+        F.sort_array(F.collect_list(F.when(F.size("_tools") > 0, F.struct("turn", "_tools")))).alias("_t"))
+    tools = F.flatten(F.transform("_t", lambda t: t["_tools"]))
+    return routed.join(spans, ["conv_id", "turn"], "left").select(
+        "conv_id", "turn", "question", "route", "_a.answer", F.coalesce(tools, F.array().cast("array<string>")).alias("tools"), "_a.seconds")
+
+
 def reassemble_streamed_responses(messages: DataFrame) -> DataFrame:
     """Full text of captured response streams: decoded ``data: "<chunk>"`` lines in order."""
     msgs = distinct_messages(messages).where(F.col("stream_raw").isNotNull())
-    lines = F.split("stream_raw", "\n", -1)
-    parsed = F.transform(lines, lambda l: F.when(
-        l.startswith("data:"), F.try_parse_json(strip_unicode(F.substring(l, 6, 1 << 30)))))
-    staged = with_columns_once(msgs.select("conv_id", "turn", "stream_raw"), {"_chunks": parsed})
-    text = F.array_join(F.transform("_chunks", lambda v: F.when(
-        F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))), "")
-    return staged.select("conv_id", "turn", text.alias("text"))
+    return msgs.select("conv_id", "turn", stream_text(F.col("stream_raw")).alias("text"))
 
 
 def attach_instructions(messages: DataFrame, guides: DataFrame) -> DataFrame:

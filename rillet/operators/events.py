@@ -127,6 +127,30 @@ def top_users(events: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_ref", "events")
 
 
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each user's events, ended by more than ``gap_minutes`` without one.
+
+    Events in one time slot of that length always belong together, so each slot is
+    first reduced to its first and last event and its counts, wherever its rows lie.
+    Only slots are then compared in order: at most 48 a day and user, however busy
+    an account is.  Exact repeats count once; untyped events, unknown users and
+    unparsed timestamps are left out.
+    """
+    gap = gap_minutes * 60_000_000
+    known = categorize_events(drop_untyped_events(events.dropDuplicates())).where(F.col("user_ref").isNotNull())
+    timed = with_columns_once(known, {"_ts": parse_iso_timestamp("event_timestamp")}).where(F.col("_ts").isNotNull())
+    slots = timed.groupBy("user_ref", F.floor(F.unix_micros("_ts") / gap).alias("_slot")).agg(
+        F.min("_ts").alias("started_at"), F.max("_ts").alias("ended_at"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_category") == "data_operation").alias("data_operations"),
+        F.count_if(F.col("event_category") == "system").alias("errors"))
+    by_user = Window.partitionBy("user_ref").orderBy("_slot")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(by_user))
+    opened = slots.withColumn("_new", F.when(pause <= gap, 0).otherwise(1))
+    return (opened.withColumn("_session", F.sum("_new").over(by_user)).groupBy("user_ref", "_session")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                 *[F.sum(c).alias(c) for c in ("events", "data_operations", "errors")]).drop("_session"))
+
+
 # Winner among rows sharing (object_key, line_no): latest landing, then the
 # greatest (event_type, event_timestamp, user_ref, client) with null lowest.
 MERGE_KEYS = ("object_key", "line_no")

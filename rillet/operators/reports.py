@@ -26,6 +26,17 @@ def assemble_reports(sections: DataFrame, separator: str = SECTION_SEPARATOR) ->
              F.array_join(F.transform("_w", lambda s: s["text"]), separator).alias("final_report"))
 
 
+def finish_reports(planned: DataFrame, sections: DataFrame, separator: str = SECTION_SEPARATOR) -> DataFrame:
+    """Per plan the number of ``planned`` and ``written`` sections and the ``final_report``; nulls for an invalid plan."""
+    joined = sections.where(F.col("text").isNotNull()).groupBy("report_id").agg(F.sort_array(F.collect_list(F.struct("pos", "text"))).alias("_w"))
+    valid = F.col("sections").isNotNull()
+    texts = F.transform("_w", lambda s: s["text"])
+    return planned.join(joined, "report_id", "left").select(
+        "report_id", "topic", F.when(valid, F.size("sections")).alias("planned"),
+        F.when(valid, F.coalesce(F.size("_w"), F.lit(0))).alias("written"),
+        F.when(valid, F.coalesce(F.array_join(texts, separator), F.lit(""))).alias("final_report"))
+
+
 def report_completeness(sections: DataFrame) -> DataFrame:
     """Planned sections (greatest pos + 1), written ones, and the positions still missing."""
     cur = current_sections(sections)

@@ -12,15 +12,16 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.session import materialize
 from rillet.functions import json as J
-from rillet.functions.select import with_columns_once
+from rillet.functions.select import asc_nulls_last, desc_key, pick_one_per_key, with_columns_once
 from rillet.operators.corpus import key_sentences
-from rillet.operators.inference import REPLAY_POLICY, RetryPolicy, batch_infer
+from rillet.operators.inference import RetryPolicy, batch_infer
 
 MATH_AGENT = "math_agent"
 
@@ -28,28 +29,36 @@ MATH_AGENT = "math_agent"
 def infer_text(df: DataFrame, model, keys: Sequence[str], request_cols: Sequence[str],
                max_concurrency: int = 10, policy: RetryPolicy | None = None) -> DataFrame:
     """``keys`` + model outcome columns (``attempts, status, error, cause, raw_response``)."""
-    return batch_infer(df, model, max_concurrency, policy or REPLAY_POLICY, tuple(keys), tuple(request_cols))
+    return batch_infer(df, model, max_concurrency, policy, tuple(keys), tuple(request_cols))
 
 
-def infer_structured(df: DataFrame, model, keys: Sequence[str], request_cols: Sequence[str],
-                     fields: dict[str, tuple[str, str]], enums: dict[str, Sequence[str]] | None = None,
-                     max_concurrency: int = 10) -> DataFrame:
-    """Model replies parsed as a typed record; ``valid`` requires every field and enum to check out.
+def parse_records(replies: DataFrame, reply: str, fields: dict[str, tuple[str, str]],
+                  enums: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Add the ``fields`` of a JSON reply and ``valid``; all are null unless every field and enum checks out.
 
     ``fields`` maps columns to ``(json path, kind)`` as in ``json.extract``;
-    ``enums`` restricts string fields to allowed values (exact case).  Invalid
-    records keep their raw reply and have all fields null.
+    ``enums`` restricts string fields to allowed values (exact case).  A reply that
+    is cut short, wrapped in a list or followed by more text is invalid.
     """
-    raw = infer_text(df, model, keys, request_cols, max_concurrency)
-    parsed = J.extract(raw, "raw_response", {f"_{k}": v for k, v in fields.items()})
-    ok = F.col("status") == "SUCCEEDED"
+    parsed = J.extract(replies, reply, {f"_{k}": v for k, v in fields.items()})
+    ok = F.lit(True)
     for name in fields:
         ok = ok & F.col(f"_{name}").isNotNull()
     for name, allowed in (enums or {}).items():
         ok = ok & F.col(f"_{name}").isin(*allowed)
     checked = parsed.withColumn("valid", F.coalesce(ok, F.lit(False)))
-    return checked.select(*keys, *[F.when(F.col("valid"), F.col(f"_{n}")).alias(n) for n in fields],
-                          "valid", "attempts", "status", "raw_response")
+    return checked.select(*replies.columns, *[F.when(F.col("valid"), F.col(f"_{n}")).alias(n) for n in fields], "valid")
+
+
+def infer_structured(df: DataFrame, model, keys: Sequence[str], request_cols: Sequence[str],
+                     fields: dict[str, tuple[str, str]], enums: dict[str, Sequence[str]] | None = None,
+                     max_concurrency: int = 10, policy: RetryPolicy | None = None) -> DataFrame:
+    """Model replies parsed as a typed record (see ``parse_records``).
+
+    Invalid records and failed calls keep their raw reply and have all fields null.
+    """
+    raw = infer_text(df, model, keys, request_cols, max_concurrency, policy)
+    return parse_records(raw, "raw_response", fields, enums).select(*keys, *fields, "valid", "attempts", "status", "raw_response")
 
 
 def route_queries(df: DataFrame, decision_col: str = "decision", default: str = "search_agent") -> DataFrame:
@@ -104,6 +113,57 @@ def fan_out_sections(topics: DataFrame, planner, writer, key: str, max_concurren
     return named.join(written, [key, "pos"])
 
 
+def replay_drafts(topics: DataFrame, replies: DataFrame, max_rounds: int, key: str = "report_id") -> DataFrame:
+    """The refinement loop over stored rounds of drafting and grading.
+
+    ``replies`` has, per ``key`` and ``given_feedback``, the ``draft`` written for it
+    and the grader's ``grade`` and ``feedback``.  The first draft is the one for no
+    feedback; a rejected draft is followed by the one for its feedback.  Only the
+    grade ``good`` accepts: any other, a missing one too, asks for another round.
+    Without feedback the topic alone is given again, so such a topic repeats its
+    draft up to the round limit.  A topic ends where no reply is stored, with its
+    last draft; ``rounds`` counts its drafts (0, and nulls, without any).
+    """
+    stored = replies.select(key, "given_feedback", "draft", "grade", F.col("feedback").alias("said")).dropDuplicates([key, "given_feedback"])
+    pending, rounds = topics.select(key, F.lit("").alias("given_feedback")), []
+    for number in range(1, max_rounds + 1):
+        # Each round is written, so the next one joins only what was rejected.
+        answered = materialize(pending.join(stored, [key, "given_feedback"]).select(
+            key, "draft", "grade", F.col("said").alias("feedback"), F.lit(number).alias("rounds"),
+            F.coalesce(F.col("grade") == "good", F.lit(False)).alias("accepted")), "draft-rounds")
+        rounds.append(answered)
+        pending = answered.where(~F.col("accepted")).select(key, F.coalesce("feedback", F.lit("")).alias("given_feedback"))
+    last = pick_one_per_key(reduce(DataFrame.unionByName, rounds), [key], [F.col("rounds")], largest=True)
+    return topics.join(last, key, "left").select(*topics.columns, "draft", "grade", "feedback", F.coalesce("rounds", F.lit(0)).alias("rounds"),
+                                                 F.coalesce("accepted", F.lit(False)).alias("accepted"))
+
+
+def plan_sections(plans: DataFrame, reply: str = "reply") -> DataFrame:
+    """Add ``sections``, the ``(name, description)`` list of a planning reply, null when the plan is invalid.
+
+    The whole reply must be a JSON object whose ``sections`` is a list of objects,
+    each with a string name and a string description.
+    """
+    plan = with_columns_once(plans, {"_plan": J.parse(reply)})
+    listed = with_columns_once(plan, {"_list": F.when(J.is_object(F.col("_plan")), J.get_variant_array(F.col("_plan"), "$.sections"))})
+    section = lambda s: F.struct(J.get_string(s, "$.name").alias("name"), J.get_string(s, "$.description").alias("description"))
+    typed = with_columns_once(listed, {"_sections": F.transform("_list", section)})
+    complete = F.forall("_sections", lambda s: s["name"].isNotNull() & s["description"].isNotNull())
+    return typed.select(*plans.columns, F.when(complete, F.col("_sections")).alias("sections"))
+
+
+def write_planned_sections(planned: DataFrame, written: DataFrame, key: str = "report_id") -> DataFrame:
+    """One row per planned section (``key, pos, name, description, text``), written from name and description alone.
+
+    ``written`` holds texts by ``name`` and ``description``, whatever report they
+    were written for; the latest counts, then the smallest.  A section planned
+    twice appears twice, and one never written has a null text.
+    """
+    texts = pick_one_per_key(written, ["name", "description"], [desc_key("written_at"), *asc_nulls_last("text")], ["text"])
+    sections = planned.select(key, F.posexplode("sections").alias("pos", "_s")).select(key, "pos", "_s.name", "_s.description")
+    return sections.join(texts, ["name", "description"], "left").select(key, "pos", "name", "description", "text")
+
+
 # ---------------------------------------------------------------- rule-based stand-in models
 
 class _RuleModel:

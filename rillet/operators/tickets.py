@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
-from rillet.functions.select import asc_nulls_last, broadcast_if_small, distinct_estimate, pick_one_per_key
+from rillet.functions.select import asc_nulls_last, broadcast_if_small, distinct_estimate, pick_one_per_key, totals_before
 from rillet.functions.text import strip_unicode
 from rillet.functions.timestamps import seconds_between, utc_date
 
@@ -159,6 +159,30 @@ def review_turnaround(routed: DataFrame, decisions: DataFrame) -> DataFrame:
                     (seconds_between("received_at", "decided_at") / 60.0).alias("minutes")))
 
 
+def sender_history(routed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per ticket its sender's earlier tickets, how many of them were still open, and when the last one came.
+
+    Tickets and decisions of a sender are swept in time order: a queued ticket
+    opens on arrival and closes with its first decision.  A decision at the very
+    moment of a later ticket counts as made before it, and one that precedes its own
+    ticket leaves it closed from the start.
+    """
+    queued = review_queue(routed).select(TICKET_KEY, F.lit(1).alias("queued"))
+    first = decisions.groupBy(TICKET_KEY).agg(F.min("decided_at").alias("decided_at"))
+    known = (routed.select(TICKET_KEY, F.lower(strip_unicode("sender_email")).alias("sender"), "received_at")
+             .join(queued, TICKET_KEY, "left").join(first, TICKET_KEY, "left"))
+    opens = F.when(F.col("queued").isNotNull() & (F.col("decided_at").isNull() | (F.col("decided_at") > F.col("received_at"))), 1).otherwise(0)
+    closing = F.struct(F.col("decided_at").alias("at"), F.lit(0).alias("arrived"), F.lit(-1).alias("change"))
+    arrival = F.struct(F.col("received_at").alias("at"), F.lit(1).alias("arrived"), opens.alias("change"))
+    moments = F.array_compact(F.array(arrival, F.when((opens == 1) & F.col("decided_at").isNotNull(), closing)))
+    sweep = known.select(TICKET_KEY, "sender", F.inline(moments))
+    day = F.floor(F.unix_micros("at") / 86_400_000_000)
+    swept = totals_before(sweep, "sender", day, [F.col("at"), F.col("arrived"), F.col(TICKET_KEY)],
+                          {"earlier_tickets": F.col("arrived"), "open_tickets": F.col("change")},
+                          {"last_received_at": F.when(F.col("arrived") == 1, F.col("at"))})
+    return swept.where(F.col("arrived") == 1).select(TICKET_KEY, "sender", "earlier_tickets", "open_tickets", "last_received_at")
+
+
 def approx_daily_senders(tickets: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct senders (trimmed, lower-cased) per UTC day of arrival."""
     sender = F.lower(strip_unicode("sender_email"))

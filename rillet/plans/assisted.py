@@ -1,8 +1,7 @@
 """Model-assisted and extractive jobs whose output has no single right answer.
 
-The model-driven ones take an optional ``model``; without one, a rule-based
-stand-in with the same interface runs, so the data flow (executors, retries,
-typed parsing, fan-out, bounded rounds) is exercised end to end.
+The model-driven ones take an optional ``model``; without one they read the
+replies that a model gave before.
 """
 
 from __future__ import annotations
@@ -17,30 +16,38 @@ from rillet.operators import posts as po
 from rillet.operators import reports as rp
 from rillet.operators import structured as st
 from rillet.operators import tickets as tk
-from rillet.session import new_run_dir
+from rillet.plans.conversations import CLEAN_CONVERSATIONS_SQL, REASSEMBLE_STREAMED_RESPONSES_SQL
+from rillet.session import materialize, new_run_dir
+from rillet.sources.sinks import write_text_reports
 from rillet.sources.tables import read_table
 
 
 def route_queries(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    """Route each cleaned user question by the model's routing decision."""
+    """Route each cleaned user question by the routing model's decision, stored or asked for now."""
     questions = (cv.clean_conversations(read_table(spark, data_dir, "chat_messages"))
                  .where(F.col("role") == "user").select("conv_id", "turn", F.col("content").alias("question")))
-    decided = st.infer_text(questions, model or st.KeywordRouter(), ["conv_id", "turn"], ["question"])
-    run = new_run_dir(spark, "route_queries")
-    (questions.join(decided.select("conv_id", "turn", F.col("raw_response").alias("decision")), ["conv_id", "turn"])
-     .write.parquet(run))
-    return st.route_queries(spark.read.parquet(run), "decision")
+    if model is None:
+        replies = read_table(spark, data_dir, "route_replies").dropDuplicates(["conv_id", "turn"])
+    else:  # written once, as calls are side effects
+        replies = materialize(st.infer_text(questions, model, ["conv_id", "turn"], ["question"]), "route-replies").withColumnRenamed("raw_response", "reply")
+    decided = questions.join(replies.select("conv_id", "turn", F.col("reply").alias("decision")), ["conv_id", "turn"], "left")
+    return st.route_queries(decided, "decision")
+
+
+def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user question with the agent it went to, its answer, the tools called and the time taken."""
+    return cv.question_answers(route_queries(spark, data_dir), read_table(spark, data_dir, "chat_messages"))
 
 
 def classify_tickets_with_model(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    """Each distinct ticket classified by the model into a typed, enum-checked record."""
+    """Each distinct ticket's typed, enum-checked classification from the model's reply, stored or asked for now."""
     tickets = tk.distinct_tickets(read_table(spark, data_dir, "tickets")).select("email_id", "email_content")
-    run = new_run_dir(spark, "classify_tickets")
-    st.infer_structured(tickets, model or st.KeywordTicketClassifier(), ["email_id"], ["email_content"],
-                        {"intent": ("$.intent", "string"), "urgency": ("$.urgency", "string"),
-                         "topic": ("$.topic", "string"), "summary": ("$.summary", "string")},
-                        {"intent": tk.INTENTS, "urgency": tk.URGENCIES}).write.parquet(run)
-    return spark.read.parquet(run)
+    fields = {c: (f"$.{c}", "string") for c in ("intent", "urgency", "topic", "summary")}
+    enums = {"intent": tk.INTENTS, "urgency": tk.URGENCIES}
+    if model is not None:
+        return materialize(st.infer_structured(tickets, model, ["email_id"], ["email_content"], fields, enums), "classified-tickets")
+    replies = tickets.select("email_id").join(read_table(spark, data_dir, "ticket_replies"), "email_id", "left")
+    return st.parse_records(replies.withColumnRenamed("reply", "raw_response"), "raw_response", fields, enums).select("email_id", *fields, "valid", "raw_response")
 
 
 def summarize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +87,75 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("pos", "name", "description"))).alias("planned"))
 
 
+def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.plan_sections(read_table(spark, data_dir, "plan_replies")).select("report_id", "topic", "sections")
+
+
 def fan_out_sections(spark: SparkSession, data_dir: str, planner=None, writer=None) -> DataFrame:
-    """Sections planned per report topic, each written from its name and description alone."""
-    run = new_run_dir(spark, "fan_out")
-    st.fan_out_sections(_topics(spark, data_dir), planner or st.RecordedPlanner(), writer or st.TemplateWriter(),
-                        "report_id").write.parquet(run)
-    return spark.read.parquet(run)
+    """Sections planned per report topic, each written from its name and description alone.
+
+    Without models, stored plans and texts are used.
+    """
+    if planner is None and writer is None:
+        return st.write_planned_sections(_plans(spark, data_dir), read_table(spark, data_dir, "report_sections"))
+    return materialize(st.fan_out_sections(_topics(spark, data_dir), planner or st.RecordedPlanner(), writer or st.TemplateWriter(), "report_id"), "fan-out")
+
+
+def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full report per planned topic; each is also stored as a text file."""
+    plans = materialize(_plans(spark, data_dir), "report-plans")
+    sections = st.write_planned_sections(plans, read_table(spark, data_dir, "report_sections"))
+    reports = materialize(rp.finish_reports(plans, sections), "reports")
+    write_text_reports(reports.where(F.col("final_report").isNotNull()), new_run_dir(spark, "report-files"), "report_id", "final_report")
+    return reports
+
 
+def refine_until_accepted(spark: SparkSession, data_dir: str, generator=None, grader=None, max_rounds: int = 5) -> DataFrame:
+    """Drafts per report topic, regenerated from feedback until accepted or out of rounds.
 
-def refine_until_accepted(spark: SparkSession, data_dir: str, generator=None, grader=None,
-                          max_rounds: int = 3) -> DataFrame:
-    """Drafts per report topic, regenerated from feedback until accepted or out of rounds."""
+    Without models, the stored rounds of drafting and grading are followed.
+    """
+    if generator is None and grader is None:
+        replies = read_table(spark, data_dir, "draft_replies")
+        topics = _topics(spark, data_dir).select("report_id", "topic")
+        return st.replay_drafts(topics, replies, max_rounds)
     topics = _topics(spark, data_dir).select("report_id", "topic")
     return st.refine_until_accepted(topics, generator or st.DetailGenerator(), grader or st.LengthGrader(),
                                     max_rounds, "report_id", new_run_dir(spark, "refine"))
+
+
+# DuckDB SQL stating the same results, an independent second implementation.
+ROUTE_QUERIES_SQL = f"""
+SELECT q.conv_id, q.turn, q.content AS question, r.reply AS decision,
+  CASE WHEN contains(lower(r.reply), 'math') THEN 'math_agent' ELSE 'search_agent' END AS route
+FROM ({CLEAN_CONVERSATIONS_SQL}) q LEFT JOIN (SELECT DISTINCT * FROM route_replies) r USING (conv_id, turn) WHERE q.role = 'user'
+"""
+
+QUESTION_ANSWERS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages),
+s AS (SELECT m.*, last_value(CASE WHEN role = 'user' THEN turn END IGNORE NULLS) OVER (PARTITION BY conv_id ORDER BY turn) AS asked,
+        coalesce(content, t.text) AS said
+      FROM m LEFT JOIN ({REASSEMBLE_STREAMED_RESPONSES_SQL}) t USING (conv_id, turn)),
+a AS (SELECT conv_id, asked, arg_max(struct_pack(said, sent_at), turn) AS a FROM s WHERE role = 'assistant' AND said <> '' GROUP BY ALL),
+c AS (SELECT conv_id, asked, turn, unnest(json_extract(tool_calls, '$[*]')) AS call, generate_subscripts(json_extract(tool_calls, '$[*]'), 1) AS i
+      FROM s WHERE role = 'assistant' AND json_valid(tool_calls) AND json_type(CASE WHEN json_valid(tool_calls) THEN tool_calls END) = 'ARRAY'),
+n AS (SELECT conv_id, asked, list(json_extract_string(call, '$.name') ORDER BY turn, i) AS tools FROM c WHERE json_type(call, '$.name') = 'VARCHAR' GROUP BY ALL)
+SELECT q.conv_id, q.turn, q.question, q.route, a.a.said AS answer, coalesce(n.tools, []) AS tools,
+  (epoch_us(a.a.sent_at) - epoch_us(m.sent_at)) / 1e6 AS seconds
+FROM ({ROUTE_QUERIES_SQL}) q JOIN m USING (conv_id, turn) LEFT JOIN a ON a.conv_id = q.conv_id AND a.asked = q.turn
+LEFT JOIN n ON n.conv_id = q.conv_id AND n.asked = q.turn
+"""
+
+WRITE_REPORTS_SQL = r"""
+WITH j AS (SELECT report_id, topic, CASE WHEN json_valid(reply) THEN reply::JSON END AS plan FROM plan_replies),
+k AS (SELECT *, CASE WHEN json_type(plan) = 'OBJECT' AND json_type(plan, '$.sections') = 'ARRAY' THEN json_extract(plan, '$.sections[*]') END AS s FROM j),
+p AS (SELECT report_id, topic, CASE WHEN len(list_filter(s, lambda x: coalesce(json_type(x, '$.name') = 'VARCHAR' AND json_type(x, '$.description') = 'VARCHAR', false))) = len(s)
+                                    THEN s END AS s FROM k),
+t AS (SELECT name, description, first(text ORDER BY written_at DESC, text COLLATE "C" NULLS LAST) AS text FROM report_sections GROUP BY ALL),
+e AS (SELECT report_id, unnest(s) AS x, generate_subscripts(s, 1) AS i FROM p),
+w AS (SELECT report_id, count(text) AS n, string_agg(text, chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY i) AS report
+      FROM e JOIN t ON t.name = json_extract_string(x, '$.name') AND t.description = json_extract_string(x, '$.description') GROUP BY report_id)
+SELECT p.report_id, p.topic, len(s) AS planned, CASE WHEN s IS NOT NULL THEN coalesce(n, 0) END AS written,
+  CASE WHEN s IS NOT NULL THEN coalesce(report, '') END AS final_report
+FROM p LEFT JOIN w USING (report_id)
+"""

@@ -84,6 +84,11 @@ def top_event_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.top_users(_events(spark, data_dir), 10)
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's events in sessions that 30 minutes without an event separate."""
+    return ev.user_sessions(_events(spark, data_dir))
+
+
 def curated_events_table(spark: SparkSession, path: str) -> UpsertTable:
     """The curated event table keyed by (object_key, line_no) at ``path``."""
     order = lambda: [F.col(c) for c in ("landed_at", "event_type", "event_timestamp", "user_ref", "client")]
@@ -166,6 +171,16 @@ SELECT CAST(row_number() OVER (ORDER BY events DESC, user_ref COLLATE "C") AS IN
 FROM c ORDER BY events DESC, user_ref COLLATE "C" LIMIT 10
 """
 
+USER_SESSIONS_SQL = f"""
+WITH e AS (SELECT user_ref, ts, event_category,
+             coalesce(ts - lag(ts) OVER (PARTITION BY user_ref ORDER BY ts) > INTERVAL 30 MINUTE, true) AS new
+           FROM (SELECT DISTINCT * FROM ({PARSED_EVENTS_SQL})) WHERE event_type IS NOT NULL AND user_ref IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_ref ORDER BY ts) AS session FROM e)
+SELECT user_ref, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events,
+  count(*) FILTER (event_category = 'data_operation') AS data_operations, count(*) FILTER (event_category = 'system') AS errors
+FROM s GROUP BY user_ref, session
+"""
+
 CURATED_EVENTS_MERGE_SQL = f"""
 WITH e AS ({PARSED_EVENTS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY object_key, line_no ORDER BY landed_at DESC,

@@ -28,25 +28,26 @@ def derive_training_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return nt.derive_training_input(_notifications(spark, data_dir))
 
 
-def admit_with_ledger(spark: SparkSession, notifications: DataFrame, ledger_path: str,
-                      out_path: str) -> DataFrame:
-    """Admit a batch against the ledger of earlier runs, then add this batch's started runs to it.
+LEDGER_SCHEMA = "message_id string, arrived_at timestamp, run_name string, status string, reason string, batch int"
 
-    The batch result is written before the ledger is appended, so a rerun of a
-    failed batch sees the same ledger it started from.
+
+def admit_with_ledger(spark: SparkSession, notifications: DataFrame, ledger: str, batch: int) -> DataFrame:
+    """Admit batch number ``batch``, whose runs start unless an earlier batch in the ``ledger`` folder started them.
+
+    The ledger holds each batch's outcome in a folder of its own, written in one
+    step.  Running a batch again sees the same earlier batches and replaces its own
+    outcome with an equal one, so a retry starts the same runs.
     """
-    ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
-    nt.admit_notifications(notifications, ledger).write.mode("overwrite").parquet(out_path)
-    admitted = spark.read.parquet(out_path)
-    (admitted.where(F.col("status") == nt.STARTED).select("run_name", "message_id", "arrived_at")
-     .write.mode("append").parquet(ledger_path))
-    return admitted
+    started = None
+    if path_exists(spark, ledger):
+        started = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where((F.col("batch") < batch) & (F.col("status") == nt.STARTED))
+    nt.admit_notifications(notifications, started).write.mode("overwrite").parquet(f"{ledger}/batch={batch}")
+    return spark.read.parquet(f"{ledger}/batch={batch}")
 
 
 def notification_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit each (key, etag) once; admitted runs go to a ledger that later batches consult."""
-    run = new_run_dir(spark, "admission")
-    admitted = admit_with_ledger(spark, _notifications(spark, data_dir), f"{run}/ledger", f"{run}/batch-0")
+    admitted = admit_with_ledger(spark, _notifications(spark, data_dir), f"{new_run_dir(spark, 'admission')}/ledger", 0)
     return admitted.select("message_id", "run_name", "status", "reason")
 
 

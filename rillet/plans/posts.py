@@ -58,12 +58,12 @@ def collect_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plain-text report per valid request, also written as text files."""
+    """A plain-text report per valid request, each also written as a text file of its own."""
     reports = po.report_text(_results(spark, data_dir))
     out = new_run_dir(spark, "post_reports")
     reports.write.parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
-    write_text_reports(written, f"{out}/text")
+    write_text_reports(written, f"{out}/text", "request_id")
     return written
 
 

@@ -54,6 +54,11 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "decided_at")
 
 
+def sender_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier and still open tickets of each ticket's sender at the time it came."""
+    return tk.sender_history(_routed(spark, data_dir), _decisions(spark, data_dir))
+
+
 def ticket_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ticket job; writes the drafting prompts, the review queue and the final replies."""
     run = new_run_dir(spark, "ticket_workflow")
@@ -173,3 +178,15 @@ SELECT c.email_id, concat_ws(chr(10), 'Email: ' || r.email_content, 'Intent: ' |
        THEN 'Customer tier: ' || c.tier END) AS prompt
 FROM c JOIN r USING (email_id) WHERE r.route IS NULL OR r.route <> 'human_review'
 """
+
+SENDER_HISTORY_SQL = f"""
+WITH q AS (SELECT DISTINCT email_id FROM ({REVIEW_QUEUE_SQL})),
+d AS (SELECT email_id, min(decided_at) AS decided_at FROM review_decisions GROUP BY email_id),
+t AS (SELECT r.email_id, lower(regexp_replace(sender_email, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS sender, received_at, q.email_id IS NOT NULL AS queued, decided_at
+      FROM ({ROUTED_TICKETS_SQL}) r LEFT JOIN q USING (email_id) LEFT JOIN d USING (email_id))
+SELECT a.email_id, a.sender, count(b.email_id) AS earlier_tickets,
+  count(b.email_id) FILTER (b.queued AND (b.decided_at IS NULL OR b.decided_at > a.received_at)) AS open_tickets,
+  max(b.received_at) AS last_received_at
+FROM t a LEFT JOIN t b ON a.sender = b.sender AND (b.received_at, b.email_id) < (a.received_at, a.email_id)
+GROUP BY ALL
+"""

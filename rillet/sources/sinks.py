@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.events import DATE_PARTS
 from rillet.sources.files import CSV_FORMAT
+from rillet.sources.keyed_files import write_keyed_files
 
 
 def write_partitioned_events(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -34,6 +35,7 @@ def write_results_jsonl(df: DataFrame, path: str, mode: str = "append") -> None:
     (df.write.mode(mode).partitionBy("status").option("ignoreNullFields", False).json(path))
 
 
-def write_text_reports(df: DataFrame, path: str, text_col: str = "report") -> None:
-    """Write one text value per row (``write.text``); an empty string stays an empty line."""
-    df.select(F.col(text_col).alias("value")).write.mode("append").text(path)
+def write_text_reports(df: DataFrame, path: str, key: str, text_col: str = "report") -> int:
+    """Write each row's text as a file of its own, ``<key>.txt`` below ``path``; returns how many files there are."""
+    named = df.select(F.concat(F.col(key).cast("string"), F.lit(".txt")).alias("name"), text_col)
+    return write_keyed_files(named, path, "name", text_col, end="")
