@@ -56,6 +56,13 @@ def get_integer(v: Column, path: str) -> Column:
     return F.when(json_type(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
 
 
+def get_whole_number(v: Column, path: str) -> Column:
+    """The value at ``path`` as a decimal when it is a JSON integer of up to 38 digits, else null."""
+    kind, value = json_type(v, path), F.try_variant_get(v, path, "decimal(38,0)")
+    # Within the range of a long only true integers are typed so; a decimal without fraction there was written with a point.
+    return F.when((kind == "BIGINT") | (kind.rlike(r"^DECIMAL\(\d+,0\)$") & ~value.between(-(1 << 63), (1 << 63) - 1)), value)
+
+
 def get_variant_array(v: Column, path: str = "$") -> Column:
     """``array<variant>`` of the value at ``path`` when it is a JSON array, else null."""
     return F.when(is_array(v, path), F.try_variant_get(v, path, "array<variant>"))

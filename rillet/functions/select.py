@@ -1,4 +1,4 @@
-"""Skew-safe "pick one row per key" and size-checked broadcast helpers."""
+"""Skew-safe helpers: one row per key, running values in blocks, top-k and distinct estimates."""
 
 from __future__ import annotations
 
@@ -51,24 +51,6 @@ def _has_map(dt: T.DataType) -> bool:
     return False
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan, without running it (None if unavailable)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
-    """Hint a broadcast only when the optimizer's size estimate is below ``max_bytes``.
-
-    Above the bound the plan is left to the shuffle join, where adaptive execution
-    can still convert it at runtime or split skewed partitions.
-    """
-    size = estimated_bytes(df)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
-
-
 def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add derived columns that are computed exactly once per row.
 

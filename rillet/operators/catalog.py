@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.select import broadcast_if_small
 from rillet.functions.text import glob_to_regex
 
 FILE, DIRECTORY, OTHER, UNKNOWN, NOT_FOUND = "file", "directory", "other", "unknown", "not_found"
@@ -33,7 +32,7 @@ def parent_path(path_col: str = "path"):
     return F.when(F.col(path_col).contains("/"), F.regexp_extract(F.col(path_col), r"(?s)^(.*)/[^/]*\z", 1))
 
 
-def catalog_rollup(entries: DataFrame) -> DataFrame:
+def catalog_rollup(entries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per entry and per implied directory: ``path, kind, implied, files, bytes``.
 
     Every entry emits itself and one row per ancestor folder (carrying its size
@@ -41,6 +40,7 @@ def catalog_rollup(entries: DataFrame) -> DataFrame:
     path's own kind (if it has a row), whether it is only implied, and the
     files and bytes below it.  One scan and one shuffle, combined map-side, so
     a top-level folder holding most files costs no more than any other.
+    ``wanted`` (distinct ``path``) limits the result, before the shuffle.
     """
     is_file = F.col("kind") == FILE
     own = F.struct(F.col("path").alias("p"), F.col("kind").alias("k"), F.lit(True).alias("own"),
@@ -50,6 +50,8 @@ def catalog_rollup(entries: DataFrame) -> DataFrame:
         F.when(is_file, 1).otherwise(0).cast("long").alias("f"),
         F.when(is_file, F.col("size")).otherwise(0).cast("long").alias("b")))
     rows = entries.select(F.explode(F.concat(F.array(own), anc)).alias("e")).select("e.*")
+    if wanted is not None:
+        rows = rows.join(wanted.select(F.col("path").alias("p")), "p", "left_semi")
     g = rows.groupBy(F.col("p").alias("path")).agg(
         F.max("own").alias("_own"), F.max_by("k", "own").alias("kind"),
         F.sum("f").alias("files"), F.sum("b").alias("bytes"))
@@ -108,8 +110,8 @@ def list_child_directories(entries: DataFrame, root: str | None = None) -> DataF
 
 def classify_paths(paths: DataFrame, entries: DataFrame) -> DataFrame:
     """Type each distinct path as file, directory, unknown (exists, other kind) or not_found."""
-    kinds = catalog_rollup(entries).select("path", F.col("kind").alias("_kind"))
-    typed = paths.select("path").where(F.col("path").isNotNull()).distinct().join(kinds, "path", "left")
+    asked = paths.select("path").where(F.col("path").isNotNull()).distinct()
+    typed = asked.join(catalog_rollup(entries, asked).select("path", F.col("kind").alias("_kind")), "path", "left")
     path_type = (F.when(F.col("_kind") == FILE, F.lit(FILE))
                  .when(F.col("_kind") == DIRECTORY, F.lit(DIRECTORY))
                  .when(F.col("_kind").isNotNull(), F.lit(UNKNOWN))
@@ -163,7 +165,7 @@ def count_files_by_prefix(prefixes: DataFrame, entries: DataFrame) -> DataFrame:
     wanted = prefixes.select("prefix").where(F.col("prefix").isNotNull()).distinct()
     per_folder = (entries.where(F.col("kind") == FILE)
                   .select(F.explode(ancestors()).alias("prefix"))
-                  .join(broadcast_if_small(wanted), "prefix", "left_semi")
+                  .join(wanted, "prefix", "left_semi")
                   .groupBy("prefix").agg(F.count(F.lit(1)).alias("files")))
     return wanted.join(per_folder, "prefix", "left").select(
         "prefix", F.coalesce("files", F.lit(0)).alias("files"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
-from rillet.functions.select import broadcast_if_small, pick_one_per_key, running_last, with_columns_once
+from rillet.functions.select import pick_one_per_key, running_last, with_columns_once
 from rillet.functions.text import strip_unicode
 from rillet.functions.timestamps import seconds_between
 
@@ -111,7 +111,7 @@ def evaluate_tool_calls(messages: DataFrame) -> DataFrame:
     calls = explode_tool_calls(messages).where(~F.col("name").isin(*SILENT_TOOLS) | F.col("name").isNull())
     a = F.col("args")
     typed = with_columns_once(calls, {
-        "_a": J.get_integer(a, "$.a"), "_b": J.get_integer(a, "$.b"),
+        "_a": J.get_whole_number(a, "$.a"), "_b": J.get_whole_number(a, "$.b"),
         "_title": J.get_string(a, "$.title"), "_start": J.get_string(a, "$.start_time"),
         "_end": J.get_string(a, "$.end_time"), "_attendees": J.get_variant_array(a, "$.attendees"),
         "_to": J.get_variant_array(a, "$.to"), "_subject": J.get_string(a, "$.subject"),
@@ -188,7 +188,7 @@ def fold_support_state(messages: DataFrame) -> DataFrame:
         F.max_by("field", F.col("pos")).alias("_k"))
     convs = rec.select("conv_id").distinct()
     turns = (distinct_messages(messages).select("conv_id", "turn")
-             .join(broadcast_if_small(convs), "conv_id", "left_semi")
+             .join(convs, "conv_id", "left_semi")
              .join(per_turn, ["conv_id", "turn"], "left"))
     state = running_last(turns, "conv_id", "turn", {"warranty_status": F.col("_w"), "issue_type": F.col("_i"),
                                                     "_kind": F.col("_k")})
@@ -273,8 +273,7 @@ def attach_instructions(messages: DataFrame, guides: DataFrame) -> DataFrame:
     named = with_columns_once(calls, {"prompt_name": J.get_string(F.col("args"), "$.prompt_name")})
     prompts = pick_one_per_key(guides.where(F.col("kind") == "prompt"), ["guide_name"],
                                [-F.col("version"), -F.unix_micros("updated_at")], ["text"])
-    joined = named.join(broadcast_if_small(prompts.withColumnRenamed("guide_name", "prompt_name")),
-                        "prompt_name", "left")
+    joined = named.join(prompts.withColumnRenamed("guide_name", "prompt_name"), "prompt_name", "left")
     error = (F.when(F.col("prompt_name").isNull(), F.lit(INVALID_ARGS))
              .when(F.col("text").isNull(), F.concat(F.lit("Unknown prompt: "), F.col("prompt_name"))))
     return joined.select("conv_id", "turn", "pos", "prompt_name", "text", error.alias("error"))

@@ -58,7 +58,7 @@ def detect_languages(df: DataFrame, keys: list[str], columns: dict[str, str]) ->
     words = df.select(*keys, F.explode(tagged).alias("tw")).select(*keys, "tw.t", "tw.word")
     hits = words.join(F.broadcast(stop_word_table(df.sparkSession)), "word")
     per_lang = hits.groupBy(*keys, "t", "lang").agg(F.count(F.lit(1)).alias("n"))
-    best = per_lang.groupBy(*keys, "t").agg(F.max_by("lang", F.struct("n", -F.ascii("lang"))).alias("lang"))
+    best = per_lang.groupBy(*keys, "t").agg(F.min_by("lang", F.struct(-F.col("n"), "lang")).alias("lang"))
     wide = best.groupBy(*keys).agg(*[F.max(F.when(F.col("t") == out, F.col("lang"))).alias(out)
                                      for out in columns.values()])
     joined = df.join(wide, keys, "left")
@@ -224,7 +224,9 @@ def code_markdown(defs: DataFrame) -> DataFrame:
 
 CONFIG_EXTENSIONS = ("yml", "yaml", "toml", "ini", "cfg", "conf", "env", "properties")
 PAIR = r"^\s*([A-Za-z_][A-Za-z0-9_.\-]*)\s*[:=]\s*(\S.*?)\s*$"
-FENCE = r"^ {0,3}(```|~~~)"
+# Fenced code ends with the marks that opened it, or with the text.
+FENCED = r"(?ms)^ {0,3}(```|~~~).*?(?:^ {0,3}\1|\z)"
+_EDGE = "\x01"
 HEADING = r"^(#{1,6})\s+(.*?)\s*#*\s*$"
 SECTION = r"^\s*\[{1,2}([^\[\]]+)\]{1,2}\s*$"
 
@@ -235,12 +237,13 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
     fields.  Values are kept as written; no full YAML or TOML parser is involved."""
     docs = texts.where(F.col("text").isNotNull()).select("path", "text", F.lower(F.regexp_extract(
         "path", r"(?:\.([^./]+)|/\.(env))$", 1)).alias("ext"), F.regexp_extract("path", r"([^/]*)$", 1).alias("base"))
-    lines = docs.select("path", "ext", "base", F.posexplode(F.split("text", "\n")).alias("i", "line")).withColumn(
-        "pos", (F.col("i") + 1).cast("int"))
     is_md = F.col("ext").isin("md", "markdown")
-    # An odd number of fences up to a line puts it inside fenced code.
-    fences = F.count_if(F.col("line").rlike(FENCE)).over(Window.partitionBy("path").orderBy("pos"))
-    lines = lines.withColumn("fenced", is_md & (fences % 2 == 1))
+    marked = F.when(is_md, F.regexp_replace(F.replace("text", F.lit(_EDGE)), FENCED, f"{_EDGE}$0{_EDGE}")).otherwise(F.col("text"))
+    lines = docs.select("path", "ext", "base", F.posexplode(F.split(marked, "\n")).alias("i", "line")).withColumn(
+        "pos", (F.col("i") + 1).cast("int"))
+    # An odd number of edges up to a line puts it inside fenced code.
+    edges = F.sum(F.length("line") - F.length(F.replace("line", F.lit(_EDGE)))).over(Window.partitionBy("path").orderBy("pos"))
+    lines = lines.withColumn("fenced", is_md & (edges % 2 == 1)).withColumn("line", F.when(is_md, F.replace("line", F.lit(_EDGE))).otherwise(F.col("line")))
     is_cfg = F.col("ext").isin(*CONFIG_EXTENSIONS) | F.col("base").startswith(".env")
     line = F.col("line")
 
@@ -265,14 +268,14 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
 
 
 def _table_cells(lines: DataFrame) -> DataFrame:
-    """Cells of Markdown tables, keyed by the header cell of their column."""
+    """Cells of Markdown tables, keyed by the header cell of their column; an escaped bar belongs to its cell."""
     row = F.col("line").rlike(r"^\s*\|.*\|\s*$")
     rows_ = lines.where(row)
     w = Window.partitionBy("path").orderBy("pos")
     # A table starts where the previous table line is not the line just above.
     blocks = (rows_.withColumn("_start", F.coalesce(F.lag("pos").over(w) != F.col("pos") - 1, F.lit(True)))
               .withColumn("table", F.sum(F.col("_start").cast("int")).over(w)))
-    cells = F.transform(F.split(F.regexp_replace(strip_unicode("line"), r"^\||\|$", ""), r"\|"), lambda c: F.trim(c))
+    cells = F.transform(F.split(F.regexp_replace(strip_unicode("line"), r"^\||(?<!\\)\|$", ""), r"(?<!\\)\|"), lambda c: F.trim(c))
     parsed = blocks.withColumn("cells", cells).withColumn(
         "is_rule", F.forall("cells", lambda c: c.rlike(r"^:?-{3,}:?$")))
     header = (parsed.groupBy("path", "table").agg(F.min_by("cells", "pos").alias("header"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillet.functions import json as J
 from rillet.functions.text import glob_to_regex, pascal_case
 from rillet.functions.timestamps import utc_date
+from rillet.operators.events import DATE_PARTS
 
 # Trigger rules of the two landing zones (source, event type, bucket, key test).
 EVENT_SOURCE = "object.store"
@@ -87,6 +88,21 @@ def derive_training_input(df: DataFrame, root: str = TRAINING_ROOT,
     )
 
 
+def training_coverage(curated: DataFrame, prefixes: DataFrame, root: str = TRAINING_ROOT) -> DataFrame:
+    """Curated events per date folder, and how many training runs were given exactly that folder.
+
+    ``prefixes`` has a ``prefix`` per run.  Folders are written without leading
+    zeros, so a run for ``event_month=05`` reaches nothing.  Events without a date
+    have no folder.
+    """
+    days = curated.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("events"))
+    parts = [F.concat(F.lit(f"/{part}="), F.col(part).cast("string")) for part in DATE_PARTS]
+    stored = days.withColumn("folder", F.concat(F.lit(f"{root}/events"), *parts))
+    runs = prefixes.groupBy(F.col("prefix").alias("folder")).agg(F.count(F.lit(1)).alias("_runs"))
+    return stored.join(runs, "folder", "left").select(
+        *DATE_PARTS, "folder", "events", F.coalesce("_runs", F.lit(0)).alias("runs"), F.col("_runs").isNotNull().alias("reached"))
+
+
 def with_run_name(df: DataFrame) -> DataFrame:
     """``run_name = key + '_' + etag``; null when either is missing (the bucket is not part of it)."""
     return parse_notifications(df).withColumn("run_name", F.concat("object_key", F.lit("_"), "etag"))

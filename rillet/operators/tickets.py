@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
-from rillet.functions.select import asc_nulls_last, broadcast_if_small, distinct_estimate, pick_one_per_key, totals_before
+from rillet.functions.select import asc_nulls_last, distinct_estimate, pick_one_per_key, totals_before
 from rillet.functions.text import strip_unicode
 from rillet.functions.timestamps import seconds_between, utc_date
 
@@ -71,11 +71,10 @@ def latest_articles(guides: DataFrame) -> DataFrame:
 def attach_context(routed: DataFrame, guides: DataFrame) -> DataFrame:
     """Add ``search_results`` (articles, or the bug reference) and the customer ``tier``.
 
-    Few (intent, topic) keys carry many tickets, so the small article table is
-    broadcast when its estimated size allows; otherwise adaptive skew handling
-    splits the hot keys of the shuffle join.
+    Few (intent, topic) keys carry many tickets: adaptive execution broadcasts the
+    articles if they turn out small, and splits the hot keys otherwise.
     """
-    arts = broadcast_if_small(latest_articles(guides))
+    arts = latest_articles(guides)
     joined = routed.join(arts, ["intent", "topic"], "left")
     results = (F.when(F.col("route") == SEARCH_DOCS, F.coalesce("articles", F.array().cast("array<string>")))
                .when(F.col("route") == BUG_TRACKING,
@@ -104,16 +103,22 @@ def draft_prompts(context: DataFrame) -> DataFrame:
     return context.where(is_drafted()).select(TICKET_KEY, prompt.alias("prompt"))
 
 
+def is_queued():
+    """Tickets that need a decision: routed to review, or drafted and urgent or complex."""
+    return (F.col("route") == HUMAN_REVIEW) | (is_drafted() & (F.col("urgency").isin("high", "critical") | (F.col("intent") == "complex")))
+
+
+def queued_draft():
+    """The draft under review: none (empty) for a ticket routed straight to it."""
+    return F.when(F.col("route") == HUMAN_REVIEW, F.lit("")).otherwise(F.coalesce("draft_response", F.lit("")))
+
+
 def review_queue(routed: DataFrame) -> DataFrame:
     """Tickets needing a decision: review-routed ones (reason ``triage``, empty draft) and drafted
     ones that are urgent or complex (reason ``draft``, the stored draft or empty)."""
-    triage_q = F.col("route") == HUMAN_REVIEW
-    draft_q = is_drafted() & (F.col("urgency").isin("high", "critical") | (F.col("intent") == "complex"))
-    return (routed.where(triage_q | draft_q)
-            .select(TICKET_KEY, "sender_email",
-                    F.when(triage_q, F.lit("")).otherwise(F.coalesce("draft_response", F.lit(""))).alias("draft"),
-                    "urgency", "intent",
-                    F.when(triage_q, F.lit("triage")).otherwise(F.lit("draft")).alias("reason"),
+    return (routed.where(is_queued())
+            .select(TICKET_KEY, "sender_email", queued_draft().alias("draft"), "urgency", "intent",
+                    F.when(F.col("route") == HUMAN_REVIEW, F.lit("triage")).otherwise(F.lit("draft")).alias("reason"),
                     "received_at"))
 
 

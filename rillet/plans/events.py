@@ -20,6 +20,9 @@ from rillet.sources.upsert import UpsertTable
 CURATED_COLUMNS = ["object_key", "line_no", "event_type", "event_timestamp", "user_ref", "client",
                    "landed_at", "event_year", "event_month", "event_day", "event_category"]
 
+CURATED_SCHEMA = ("object_key string, line_no long, event_type string, event_timestamp string, user_ref string, client string, "
+                  "landed_at timestamp, event_category string, event_year int, event_month int, event_day int")
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_rows")
@@ -27,9 +30,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Read the partitioned lake back with typed date parts, in curated column order."""
-    df = spark.read.parquet(lake)
-    return df.select(*[F.col(c).cast("int").alias(c) if c in ev.DATE_PARTS else F.col(c)
-                       for c in CURATED_COLUMNS])
+    return spark.read.schema(CURATED_SCHEMA).parquet(lake).select(*CURATED_COLUMNS)
 
 
 def event_etl_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.select import broadcast_if_small
 from rillet.operators import catalog as cat
 from rillet.operators import events as ev
 from rillet.operators import notifications as nt
-from rillet.session import new_run_dir, path_exists
+from rillet.plans.events import DAILY_EVENT_CATEGORY_COUNTS_SQL
+from rillet.session import materialize, new_run_dir, path_exists
 from rillet.sources.sinks import write_partitioned_events
 from rillet.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def classify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many checked paths are files, directories, unknown or missing, with two examples each."""
-    return cat.path_type_counts(classify_paths(spark, data_dir))
+    return cat.path_type_counts(materialize(classify_paths(spark, data_dir), "typed-paths"))
 
 
 TRANSFORM, PREPARE = "transform", "prepare_training_input"
@@ -95,7 +95,7 @@ def run_event_landing(notifications: DataFrame, event_rows: DataFrame, catalog:
     """
     matched = nt.match_object_events(notifications).where(F.col("rule") == "events")
     keys = matched.select("object_key").distinct()
-    landed = event_rows.join(broadcast_if_small(keys), "object_key", "left_semi")
+    landed = event_rows.join(keys, "object_key", "left_semi")
     write_partitioned_events(ev.curate_events(landed), lake)
     written = landed.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("event_type").alias("rows_written"))
@@ -128,6 +128,13 @@ def event_landing_run(spark: SparkSession, data_dir: str) -> DataFrame:
                              _catalog(spark, data_dir), f"{run}/lake", f"{run}/manifest")
 
 
+def training_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated events per date folder, and whether any successful landing run handed that folder to training."""
+    runs = event_landing_run(spark, data_dir).where(F.col("status") == "SUCCEEDED")
+    prefixes = runs.select(F.get_json_object("parameters", "$.prefix").alias("prefix"))
+    return nt.training_coverage(ev.curate_events(read_table(spark, data_dir, "event_rows")), prefixes)
+
+
 # DuckDB SQL stating the same results, independent second implementations used by the tests.
 NOTIFICATION_FIELDS_SQL = r"""
 SELECT *,
@@ -237,3 +244,13 @@ SELECT message_id, object_key,
   CASE WHEN n IS NOT NULL AND perr IS NULL THEN coalesce(files, 0) END AS file_count
 FROM j
 """
+
+TRAINING_COVERAGE_SQL = f"""
+WITH d AS ({DAILY_EVENT_CATEGORY_COUNTS_SQL}),
+f AS (SELECT event_year, event_month, event_day, CAST(sum(events) AS BIGINT) AS events,
+        'transformed/events/event_year=' || event_year || '/event_month=' || event_month || '/event_day=' || event_day AS folder
+      FROM d GROUP BY ALL),
+r AS (SELECT 'transformed/' || array_to_string(string_split(object_key, '/')[2:5], '/') AS folder, count(*) AS runs
+      FROM ({EVENT_LANDING_RUN_SQL}) WHERE status = 'SUCCEEDED' GROUP BY ALL)
+SELECT event_year, event_month, event_day, folder, events, coalesce(runs, 0) AS runs, runs IS NOT NULL AS reached FROM f LEFT JOIN r USING (folder)
+"""

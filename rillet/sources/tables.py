@@ -10,5 +10,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; column pruning and filters reach the scan."""
+    """Read ``<base_dir>/<name>.parquet``; column pruning and filters reach the scan.
+
+    Every job starts here, so this also lets JSON objects in the tables repeat a
+    key (the last one counts), whatever the session's own setting is.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(table_path(base_dir, name))
