@@ -241,9 +241,9 @@ def extract_structured_data(texts: DataFrame) -> DataFrame:
     marked = F.when(is_md, F.regexp_replace(F.replace("text", F.lit(_EDGE)), FENCED, f"{_EDGE}$0{_EDGE}")).otherwise(F.col("text"))
     lines = docs.select("path", "ext", "base", F.posexplode(F.split(marked, "\n")).alias("i", "line")).withColumn(
         "pos", (F.col("i") + 1).cast("int"))
-    # An odd number of edges up to a line puts it inside fenced code.
+    # A line is fenced if it holds an edge or follows an odd number of them.
     edges = F.sum(F.length("line") - F.length(F.replace("line", F.lit(_EDGE)))).over(Window.partitionBy("path").orderBy("pos"))
-    lines = lines.withColumn("fenced", is_md & (edges % 2 == 1)).withColumn("line", F.when(is_md, F.replace("line", F.lit(_EDGE))).otherwise(F.col("line")))
+    lines = lines.withColumn("fenced", is_md & ((edges % 2 == 1) | F.contains("line", F.lit(_EDGE)))).withColumn("line", F.when(is_md, F.replace("line", F.lit(_EDGE))).otherwise(F.col("line")))
     is_cfg = F.col("ext").isin(*CONFIG_EXTENSIONS) | F.col("base").startswith(".env")
     line = F.col("line")
 

@@ -161,3 +161,64 @@ def test_structured_extraction_kinds(spark):
         ("a/pyproject.toml", "pair", 2, "version", '"1.0"'),
         ("a/data.json", "json", 1, "a", "s"), ("a/data.json", "json", 2, "b", "2"),
     ], key=repr)
+
+
+def test_stored_drafts_are_followed_by_their_feedback(spark):
+    topics = spark.createDataFrame([(k, "t") for k in range(1, 8)], "report_id long, topic string")
+    replies = [(1, "", "d1", "good", None), (2, "", "d1", "not good", "more"), (2, "more", "d2", "good", ""), (2, "more", "d2", "good", ""),
+               (3, "", "d1", "not good", "x"), (3, "x", "d2", "not good", "y"), (3, "y", "d3", "not good", "x"),  # feedback that comes again
+               (4, "", "d1", None, "z"), (4, "z", "d2", "GOOD", None), (5, "", "d1", "not good", "lost"), (6, "other", "d", "good", None)]
+    frame = spark.createDataFrame(replies, "report_id long, given_feedback string, draft string, grade string, feedback string")
+    found = st.replay_drafts(topics, frame, 5)
+    assert rows(found, "report_id", "draft", "rounds", "accepted") == [
+        (1, "d1", 1, True), (2, "d2", 2, True), (3, "d3", 5, False), (4, "d1", 5, False), (5, "d1", 1, False), (6, None, 0, False), (7, None, 0, False)]
+
+
+def test_reports_are_written_from_valid_plans_only(spark):
+    import datetime as dt
+
+    from rillet.operators import reports as rp
+
+    good = json.dumps({"sections": [{"name": "A", "description": "a", "x": 1}, {"name": "B", "description": "b"}, {"name": "A", "description": "a"}]})
+    plans = [(1, good), (2, good + " more"), (3, "[" + good + "]"), (4, '{"sections": []}'), (5, '{"sections": [{"name": "A"}]}'), (6, None), (7, '{"sections": {"name": "A"}}')]
+    planned = st.plan_sections(spark.createDataFrame([(k, "t", p) for k, p in plans], "report_id long, topic string, reply string"))
+    at = lambda day: dt.datetime(2026, 5, day)
+    texts = spark.createDataFrame([("A", "a", "old", at(1)), ("A", "a", "new", at(2)), ("A", "a", None, at(2)), ("B", "b", None, at(1)), ("B", "B", "no", at(1))],
+                                  "name string, description string, text string, written_at timestamp")
+    reports = rp.finish_reports(planned, st.write_planned_sections(planned, texts))
+    assert rows(reports, "report_id", "planned", "written", "final_report") == [
+        (1, 3, 2, "new\n\n---\n\nnew"), (2, None, None, None), (3, None, None, None), (4, 0, 0, ""), (5, None, None, None), (6, None, None, None), (7, None, None, None)]
+
+
+def test_questions_get_the_last_answer_of_their_span(spark):
+    import datetime as dt
+
+    from rillet.operators import conversations as cv
+
+    at = lambda s: dt.datetime(2026, 5, 1, 0, 0, s)
+    calls = '[{"name": "add"}, {"name": 3}, 5, {"name": "send_email"}]'
+    turns = [(1, "user", "q1", None, None), (2, "assistant", None, calls, None), (3, "tool", "t", None, None), (4, "assistant", None, None, 'data: "a\\u00e9"\ndata: "b" "c"\ndata: [DONE]'),
+             (5, "assistant", "", "[]", None), (6, "user", " ", None, None), (7, "assistant", "late", '{"name": "add"}', None), (8, "user", "q2", None, None)]
+    msgs = spark.createDataFrame([(1, t, r, c, at(t), tools, raw) for t, r, c, tools, raw in turns] * 2,
+                                 "conv_id long, turn long, role string, content string, sent_at timestamp, tool_calls string, stream_raw string")
+    routed = spark.createDataFrame([(1, 1, "q1", "r"), (1, 8, "q2", "r")], "conv_id long, turn long, question string, route string")
+    found = {r.turn: (r.answer, r.tools, r.seconds) for r in cv.question_answers(routed, msgs).collect()}
+    assert found == {1: ("aé", ["add", "send_email"], 3.0), 8: (None, [], None)}
+
+
+def test_integers_beyond_64_bits_are_added(spark):
+    import datetime as dt
+
+    from rillet.operators import conversations as cv
+
+    args = ['{"a": 9223372036854775808, "b": 1}', '{"a": 2.0, "b": 1}', '{"a": "2", "b": 1}', '{"a": 2, "b": 1}']
+    calls = "[" + ",".join(f'{{"id": "x", "name": "add", "args": {a}}}' for a in args) + "]"
+    msgs = spark.createDataFrame([(1, 1, "assistant", None, dt.datetime(2026, 5, 1), calls, None)],
+                                 "conv_id long, turn long, role string, content string, sent_at timestamp, tool_calls string, stream_raw string")
+    assert rows(cv.evaluate_tool_calls(msgs), "pos", "number", "error") == [(0, 2.0**63, None), (1, None, "Invalid arguments"), (2, None, "Invalid arguments"), (3, 3.0, None)]
+
+
+def test_code_ends_with_the_fence_that_opened_it(spark):
+    text = "# One\n~~~\n```\n# comment\n~~~\n# Two\n| a | b |\n|---|---|\n| x \\| y | z |\n```\n# open to the end"
+    found = rows(cp.extract_structured_data(spark.createDataFrame([("d.md", text)], "path string, text string")), "kind", "pos", "key", "value")
+    assert found == [("cell", 9, "a", "x \\| y"), ("cell", 9, "b", "z"), ("heading", 1, "h1", "One"), ("heading", 6, "h1", "Two")]

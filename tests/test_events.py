@@ -95,3 +95,24 @@ def test_merge_is_idempotent_and_picks_latest(spark, tmp_path):
 def test_reports_match_duckdb_sql(spark, small_dir, name):
     sql = getattr(plans, name.upper() + "_SQL")
     assert_matches(getattr(plans, name)(spark, small_dir), small_dir, sql)
+
+
+def test_sessions_match_brute_force_across_slot_edges(spark):
+    import random
+
+    pick = random.Random(7)
+    start = dt.datetime(2026, 5, 1, 23, 0)
+    times = sorted({start + dt.timedelta(seconds=pick.choice([1, 599, 900, 1799, 1800, 1801, 3600]) * k) for k in range(60)})
+    data = [("u", t) for t in times] + [("v", start), ("v", start + dt.timedelta(minutes=30)), ("w", start), ("w", start + dt.timedelta(minutes=30, seconds=1))]
+    rows_ = [("k", n, "error" if n % 3 else "file_upload", t.isoformat(), u, None, LANDED) for n, (u, t) in enumerate(data)]
+    odd = [("k", 1, None, start.isoformat(), "u", None, LANDED), ("k", 2, "x", "junk", "u", None, LANDED), ("k", 3, "x", start.isoformat(), None, None, LANDED)]
+    expected = []
+    for _, _, kind, t, u, *_ in rows_:
+        t = dt.datetime.fromisoformat(t)
+        if not expected or expected[-1][0] != u or t - expected[-1][2] > dt.timedelta(minutes=30):
+            expected.append([u, t, t, 0, 0, 0])
+        expected[-1][2] = t
+        expected[-1][3] += 1
+        expected[-1][4 if kind == "file_upload" else 5] += 1
+    found = ev.user_sessions(spark.createDataFrame(rows_ + rows_[:9] + odd, SCHEMA))
+    assert rows(found, "user_ref", "started_at", "ended_at", "events", "data_operations", "errors") == sorted(map(tuple, expected), key=repr)

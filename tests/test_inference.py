@@ -163,3 +163,25 @@ def test_hanging_cleanup_fails_only_its_own_request(spark):
     policy = inf.RetryPolicy(base_delay=0.0, jitter=False, cleanup_attempts=2, cleanup_timeout=0.5)
     got = rows(inf.batch_infer(df, HangingCleanup(), 1, policy, request_cols=("id", "prompt")), "line_no", "status", "error")
     assert got == [(1, "FAILED", inf.CLEANUP_FAILED), (2, "SUCCEEDED", None)]
+
+
+def test_failed_requests_become_request_files_again(spark, tmp_path):
+    from rillet.sources.files import read_requests_jsonl
+    from rillet.sources.keyed_files import write_keyed_files
+
+    lines = _lines(spark, [_req("a", "1"), "{cut", '{"prompt": "p\\n", "id": "a", "extra": 1}', _req("b", "2")])
+    results = request_results(lines, spark.createDataFrame([("f", 4, 1, "r", T0, T0, None, None, '{"response": "x"}', None)], CALLS))
+    failed = inf.failed_requests(results, lines.union(lines), block_lines=2)
+    assert rows(failed, "new_line_no", "line_no", "line", "error", "attempts") == [
+        (1, 1, _req("a", "1"), "NoResponse", 4), (2, 3, '{"prompt": "p\\n", "id": "a", "extra": 1}', "NoResponse", 4)]
+    write_keyed_files(failed, str(tmp_path), "file_key", "line", ["new_line_no"])
+    assert rows(read_requests_jsonl(spark, str(tmp_path)), "line_no", "line") == rows(failed, "new_line_no", "line")
+
+
+def test_repeated_keys_are_valid_in_any_session(spark, tmp_path):
+    from rillet.plans import inference
+
+    data = spark.createDataFrame([("f", 1, '{"id":"a","id":"b","prompt":"p"}', T0)], LINES)
+    data.write.parquet(str(tmp_path / "request_lines.parquet"))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert rows(inference.validate_requests(spark, str(tmp_path)), "id", "valid") == [("b", True)]

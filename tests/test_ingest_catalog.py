@@ -177,3 +177,21 @@ def test_search_scope_kind_and_depth(spark):
     assert rows(cat.search_paths(e, "*", root="w", kind="directory"), "path") == [("w/sub",), ("w/sub/c",)]
     assert rows(cat.list_child_directories(e, "w"), "label") == [("[DIR] w/sub",)]
     assert rows(cat.list_child_directories(e), "path") == [("w",)]
+
+
+def test_admitting_a_batch_again_starts_the_same_runs(spark, tmp_path):
+    from rillet.plans.ingest import admit_with_ledger
+
+    first, second = _notes(spark, [_body("k", "1"), _body("k", "1"), _body("k", "2")]), _notes(spark, [_body("k", "2"), _body("k", "3"), "{cut"])
+    admit = lambda notes, batch: rows(admit_with_ledger(spark, notes, str(tmp_path / "ledger"), batch), "message_id", "run_name", "status")
+    once = admit(first, 0)
+    assert [r[2] for r in once] == ["STARTED", "SKIPPED", "STARTED"] and admit(first, 0) == once
+    later = admit(second, 1)
+    assert [r[2] for r in later] == ["SKIPPED", "STARTED", "FAILED"]
+    assert admit(second, 1) == later and admit(first, 0) == once
+
+
+def test_padded_folders_reach_no_events(spark):
+    days = spark.createDataFrame([(2026, 5, 1), (2026, 5, 1), (2026, 5, 10), (None, None, None)], "event_year int, event_month int, event_day int")
+    prefixes = spark.createDataFrame([("transformed/events/event_year=2026/event_month=5/event_day=1",)] * 2 + [("transformed/events/event_year=2026/event_month=05/event_day=10",)], "prefix string")
+    assert rows(nt.training_coverage(days, prefixes), "event_day", "events", "runs", "reached") == sorted([(1, 2, 2, True), (10, 1, 0, False), (None, 1, 0, False)], key=repr)

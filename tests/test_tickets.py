@@ -86,3 +86,17 @@ def test_context_and_prompt(spark):
     assert prompts["q"] == "Email: Hello\nIntent: question\nUrgency: low\nContext:\n- first\n- second\nCustomer tier: gold"
     assert prompts["b"] == "Email: Broken\nIntent: bug\nUrgency: low\nContext:\n- Bug ticket BUG-b created"
     assert prompts["x"] == "Email: ??\nIntent: unknown\nUrgency: medium"
+
+
+def test_sender_history_counts_open_tickets_at_each_arrival(spark):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    queued, answered = _cls("billing", "low"), _cls("question", "low")
+    tickets = spark.createDataFrame([
+        ("a", at(0), " Ann@x ", "c", queued, None, None), ("b", at(10), "ann@x", "c", queued, None, None), ("c", at(10), "ANN@X", "c", answered, None, None),
+        ("d", at(3000), "ann@x", "c", queued, None, None), ("e", at(3001), "ann@x\t", "c", answered, None, None), ("f", at(5), "bob@x", "c", None, None, None)], TICKETS)
+    # Decided at the very moment of b's arrival, before its own ticket, and after the next one.
+    decisions = spark.createDataFrame([("a", at(10), "r", None, None), ("a", at(20), "r", True, None), ("b", at(5), "r", False, None), ("d", at(4000), "r", True, None)], DECISIONS)
+    found = tk.sender_history(tk.triage(tickets), decisions)
+    assert rows(found, "email_id", "sender", "earlier_tickets", "open_tickets", "last_received_at") == [
+        ("a", "ann@x", 0, 0, None), ("b", "ann@x", 1, 0, at(0)), ("c", "ann@x", 2, 0, at(10)), ("d", "ann@x", 3, 0, at(10)),
+        ("e", "ann@x", 4, 1, at(3000)), ("f", "bob@x", 0, 0, None)]
