@@ -6,14 +6,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rillet.llm.sharding import ANSWERED, ASKED, answers_in_order, ask, received, reply, shard_texts, sorted_shard
+from rillet.llm.sharding import ANSWERED, ASKED, SHARD_BYTES, answers_in_order, ask, received, reply, shard_texts, sorted_shard
 from rillet.llm.words import WHITESPACE, byte_values, mix, split_words, text_buffer
 from rillet.session import ship_package
 
 _TOKENS = np.uint64(0)
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _unused_bits(text_bytes: int, order: int) -> int:
+    """Hash bits that a corpus of this size can do without: beside enough to count its n-grams, 20 are kept.
+
+    One n-gram in a million then shares its number with another one.
+    """
+    return max(0, 64 - 20 - (text_bytes * order).bit_length())
+
+
+def _ngrams(texts: pa.Array, order: int, unused_bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Row of each word, and per length 1..order the hash of the n-gram that ends there (0: none)."""
     words = split_words(*text_buffer(texts), byte_values(WHITESPACE, True))
     grams = [words.hash | np.uint64(1)]
@@ -22,7 +30,8 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         fits = words.row[n - 1:] == words.row[:-n + 1]
         gram[n - 1:][fits] = mix(grams[-1][n - 2:-1][fits] * np.uint64(0xD6E8FEB86659FD93) + words.hash[n - 1:][fits]) | np.uint64(1)
         grams.append(gram)
-    return words.row, grams
+    low = np.uint64((1 << unused_bits) - 1)
+    return words.row, [np.where(gram == 0, gram, gram | low) for gram in grams]
 
 
 def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
@@ -38,12 +47,13 @@ def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFram
     """
     ship_package(docs.sparkSession)
     texts, shards = shard_texts(docs)
+    unused = _unused_bits(shards * SHARD_BYTES, order)
 
     def count(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        _, grams = _ngrams(sorted_shard(table).column("text").combine_chunks(), order)
+        _, grams = _ngrams(sorted_shard(table).column("text").combine_chunks(), order, unused)
         found, times = np.unique(np.concatenate([g[g != 0] for g in grams]), return_counts=True)
-        return ask(shard, np.r_[_TOKENS, found], np.r_[len(grams[0]), times].astype(np.uint32), shards)
+        return ask(shard, np.r_[_TOKENS, found], np.r_[len(grams[0]), times].astype(np.uint32), shards, unused_bits=unused)
 
     def total(asked: pa.Table) -> pa.Table:
         hashes, times, begins = received(asked, np.uint32)
@@ -52,7 +62,7 @@ def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFram
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         table = sorted_shard(table)
-        row, grams = _ngrams(table.column("text").combine_chunks(), order)
+        row, grams = _ngrams(table.column("text").combine_chunks(), order, unused)
         every = np.concatenate(grams)
         found, place = np.unique(np.r_[_TOKENS, every], return_inverse=True)
         totals = answers_in_order(replies, np.int64, shards)[0]

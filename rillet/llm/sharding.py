@@ -34,6 +34,13 @@ def shard_texts(docs: DataFrame, also: list[str] = (), shard_bytes: int = SHARD_
     return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), *others), shards
 
 
+def nullable(kind: pa.DataType) -> pa.DataType:
+    """``kind`` with all inner values nullable, as Spark declares types by name."""
+    if pa.types.is_struct(kind):
+        return pa.struct([pa.field(f.name, nullable(f.type)) for f in kind])
+    return pa.list_(nullable(kind.value_type)) if pa.types.is_list(kind) else kind
+
+
 def sorted_shard(table: pa.Table) -> pa.Table:
     """A shard's rows in an order that depends on nothing but the rows."""
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
@@ -53,17 +60,18 @@ def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)
 
 
-def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int, lane: int = 0) -> pa.Table:
+def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int, lane: int = 0, unused_bits: int = 0) -> pa.Table:
     """Pack sorted hashes, as differences, and one fixed-size payload each into a row per hash range.
 
     Questions of another kind asked in the same step take lane 2; lane 1 holds reminders.
+    The lowest ``unused_bits`` of hashes are not sent.
     """
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
     ends = np.r_[cuts[1:], len(part)]
     return pa.table({
         "part": pa.array(part[cuts].astype(np.int64) + lane * parts), "shard": pa.array(np.full(len(cuts), shard, np.int64)),
-        "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, ends)], pa.binary()),
+        "hashes": pa.array([_packed(np.diff(hashes[a:b] >> np.uint64(unused_bits), prepend=np.uint64(0))) for a, b in zip(cuts, ends)], pa.binary()),
         "payload": pa.array([_packed(payload[a:b]) for a, b in zip(cuts, ends)], pa.binary())})
 
 
