@@ -7,6 +7,7 @@ in many short ones; the language that needs the fewest phrases wins.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,26 +38,31 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols[keep], kept[offsets]
 
 
-def train_languages(samples: DataFrame, docs_per_language: int = 200, chars_per_language: int = 40_000) -> CrossParser:
+def train_languages(samples: DataFrame, docs_per_language: int = 200, chars_per_language: int = 40_000, pieces: int = 4) -> CrossParser:
     """Automata from ``text`` and ``lang`` of labelled rows; rows with nulls are left out.
 
-    At most ``docs_per_language`` documents of each language, in hash order of
-    ``doc_id``, give the first ``chars_per_language`` symbols of sample text, with
-    an equal share of each document so that no single one dominates.
+    At most ``docs_per_language`` documents of each language, in hash order, give
+    up to ``chars_per_language`` symbols of sample text.  Every document gives
+    ``pieces`` pieces spread over its whole text, all of at most one length, so
+    neither a long document nor the beginnings of texts dominate.  Only the pieces
+    leave the executors.
     """
-    known = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("lang", "doc_id").withColumn("nth", F.row_number().over(order))
-              .where(F.col("nth") <= docs_per_language).collect())
-    rows = known.where(F.col("doc_id").isin([r.doc_id for r in chosen])).select("lang", "doc_id", "text").toPandas()
+    known = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    counted = known.groupBy("lang").agg(F.least(F.count(F.lit(1)), F.lit(docs_per_language)).alias("docs"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
+    chosen = (known.select("lang", "doc_id", "text").withColumn("nth", F.row_number().over(order))
+              .where(F.col("nth") <= docs_per_language).join(counted, "lang"))
+    # Twice a document's share, as shorter documents leave some of theirs.
+    size = F.ceil(F.lit(2 * chars_per_language / pieces) / F.col("docs")).cast("int")
+    stretch = F.length("text") / pieces
+    cut = F.array(*[F.substring("text", (stretch * k).cast("int") + 1, F.least(size, F.ceil(stretch).cast("int"))) for k in range(pieces)])
+    rows = chosen.select("lang", "nth", F.posexplode(cut).alias("piece", "text")).toPandas()
     texts = {}
     for lang, own in sorted(rows.groupby("lang")):
-        own = own.sort_values(["doc_id", "text"])
-        symbols, offsets = _symbols(pa.array(own["text"], pa.string()))
-        share = max(1, chars_per_language // len(own))
-        while share < chars_per_language and np.minimum(np.diff(offsets), share).sum() < min(chars_per_language, len(symbols)):
-            share *= 2
-        texts[lang] = np.concatenate([symbols[a:min(b, a + share)] for a, b in zip(offsets, offsets[1:])])[:chars_per_language]
+        symbols, offsets = _symbols(pa.array(own.sort_values(["nth", "piece"])["text"], pa.string()))
+        sizes = np.diff(offsets)
+        share = bisect_right(range(int(sizes.max()) + 1), chars_per_language, key=lambda s: np.minimum(sizes, s).sum()) - 1
+        texts[lang] = np.concatenate([symbols[a:min(b, a + share)] for a, b in zip(offsets, offsets[1:])])
     return CrossParser.fit(texts, WIDTH)
 
 

@@ -60,7 +60,7 @@ class CrossParser:
             tables.append(np.where(table < 0, -1, (table + size) * width))
             starts.append(size * width)
             size += len(table)
-        return cls(list(texts), np.concatenate(tables).astype(np.int32).ravel(), np.array(starts, np.int32), width)
+        return cls(list(texts), np.concatenate([np.empty((0, width), np.int32), *tables]).astype(np.int32).ravel(), np.array(starts, np.int32), width)
 
     def phrases(self, symbols: np.ndarray, offsets: np.ndarray, lane: int = 2048) -> np.ndarray:
         """Phrases each label needs to spell each text: ``[label, text]``.
