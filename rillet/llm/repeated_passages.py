@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rillet.llm.sharding import ANSWERED, ASKED, answering, answers_in_order, ask, received, remind, reply, shard_texts, sorted_shard
+from rillet.llm.sharding import ANSWERED, ASKED, answering, answers_in_order, ask, nullable, received, remind, reply, shard_texts, sorted_shard
 from rillet.llm.suffix_arrays import common_prefixes, suffix_array
 from rillet.llm.words import RunningHash, byte_values, mix, text_buffer
 from rillet.session import ship_package
@@ -296,7 +296,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep
         np.bitwise_or.at(mask, split[span[gone]], np.uint64(1) << nth[gone].astype(np.uint64))
         mask = mask[place]
         mask[own.doc[own.spans.row[chosen]] > first[place]] = np.uint64(2 ** MOST - 1)
-        return _without(own, own.spans.begin[chosen], own.spans.size[chosen], mask, bool(also), keep_text)
+        return _without(own, own.spans.begin[chosen], own.spans.size[chosen], mask, own.table.column("others") if also else None, keep_text)
 
     by_shard = texts.groupBy("shard")
     replies = by_shard.applyInArrow(ask_hashes, ASKED).groupBy("part").applyInArrow(tell_shared, ANSWERED)
@@ -310,7 +310,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, also: list[str] = (), keep
     return out.select("*", "others.*").drop("others") if also else out
 
 
-def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray, others: bool,
+def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray, others: pa.ChunkedArray | None,
              keep_text: bool) -> pa.Table:
     """A shard's documents without the strings whose bits are set."""
     edge = np.zeros(len(own.data) + own.length + 1, np.int32)
@@ -329,4 +329,4 @@ def _without(own: _Shard, begin: np.ndarray, size: np.ndarray, mask: np.ndarray,
     text, *numbers = zip(*out)
     columns = {"doc_id": own.table.column("doc_id"), "text": pa.array(text, pa.string())}
     columns |= {name: pa.array(values) for name, values in zip(["n_bytes", "n_removed", "n_spans", "kept_sha256"], numbers)}
-    return pa.table(columns | ({"others": own.table.column("others")} if others else {}))
+    return pa.table(columns | ({"others": others.cast(nullable(others.type))} if others else {}))

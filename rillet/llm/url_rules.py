@@ -111,4 +111,4 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
               .repartition(ranges, "range").sortWithinPartitions("range", "key", F.desc("is_rule"), "path")
               .mapInPandas(_sweep, "host string, path string, rule string, found string"))
     return (parts.join(judged, ["host", "path"], "left")
-            .select(*[parts[c] for c in parts.columns], "rule", F.coalesce("found", F.lit(default)).alias("verdict")))
+            .select(*[parts[c] for c in parts.columns], judged["rule"], F.coalesce(judged["found"], F.lit(default)).alias("verdict")))
