@@ -6,6 +6,9 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +21,41 @@ from rillet.session import materialize
 from rillet.sources.tables import read_table
 
 
+#: Columns that stages read; all others only pass through.
+USED = ["doc_id", "text", "source", "n_chars"]
+
+
+def passing_through(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage whose own column names cannot clash with those of the documents.
+
+    Columns that no stage reads have neutral names while it runs.  What the stage
+    adds comes last and replaces a column of that name.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        others = {name: f"other_{k}" for k, name in enumerate(docs.columns) if name not in USED}
+        result = stage(spark, docs.withColumnsRenamed(others), data_dir)
+        added = [c for c in result.columns if c not in USED and c not in others.values()]
+        kept = [c for c in docs.columns if c not in added]
+        return result.select(*[F.col(others.get(c, c)).alias(c) for c in kept], *added)
+
+    return run
+
+
+@passing_through
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents by rule and drop lines that a large share of a source repeats."""
     return apply_quality_rules(docs)
 
 
+@passing_through
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group linked by 80% or more of their five-word shingles."""
     return keep_one_per_component(docs)
 
 
+@passing_through
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
@@ -37,11 +65,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return left.select(*docs.columns)
 
 
+@passing_through
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that contain benchmark passages."""
     return remove_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
+@passing_through
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's share of the mix; ``taken`` says how many words of a document to use."""
     return mix_sources(docs)
