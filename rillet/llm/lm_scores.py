@@ -63,21 +63,21 @@ def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFram
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         table = sorted_shard(table)
         row, grams = _ngrams(table.column("text").combine_chunks(), order, unused)
-        every = np.concatenate(grams)
-        found, place = np.unique(np.r_[_TOKENS, every], return_inverse=True)
+        place = np.unique(np.r_[_TOKENS, *grams], return_inverse=True)[1][1:].reshape(order, -1)
         totals = answers_in_order(replies, np.int64, shards)[0]
-        # Without the document's own uses: count (n-gram, row) pairs inside the shard.
-        pair = place[1:] * np.int64(table.num_rows) + np.tile(row, order)
-        _, back, own = np.unique(pair, return_inverse=True, return_counts=True)
-        others = np.where(every == 0, 0, totals[place[1:]] - own[back]).reshape(order, -1)
+        others = []
+        for gram, at in zip(grams, place):
+            # Without the document's own uses: count (n-gram, row) pairs inside the shard, one length at a time.
+            _, back, own = np.unique(at * np.int64(table.num_rows) + row, return_inverse=True, return_counts=True)
+            others.append(np.where(gram == 0, 0, totals[at] - own[back]))
         n_words = np.bincount(row, minlength=table.num_rows)
         rest = np.maximum(totals[0] - n_words, 1)[row] if len(totals) else np.ones(len(row))
-        logs = np.log(np.maximum(others, 1))
-        value = logs[0] - np.log(rest)
+        logs = np.log(np.maximum(others[0], 1))
+        value = logs - np.log(rest)
         for n in range(1, order):
-            seen = others[n] > 0
-            before = np.r_[0.0, logs[n - 1][:-1]]
-            value = np.where(seen, logs[n] - before, np.log(backoff) + value)
+            before = np.r_[0.0, logs[:-1]]
+            logs = np.log(np.maximum(others[n], 1))
+            value = np.where(others[n] > 0, logs - before, np.log(backoff) + value)
         mean = np.bincount(row, value, table.num_rows) / np.maximum(n_words, 1)
         empty = n_words == 0
         return pa.table({"doc_id": table.column("doc_id"), "n_words": pa.array(n_words.astype(np.int64)),
