@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rillet.llm.sharding import ANSWERED, ASKED, SHARD_BYTES, answers_in_order, ask, received, reply, shard_texts, sorted_shard
+from rillet.llm.sharding import ANSWERED, ASKED, answers_in_order, ask, received, reply, shard_texts, sorted_shard
 from rillet.llm.words import WHITESPACE, byte_values, mix, split_words, text_buffer
 from rillet.session import ship_package
 
 _TOKENS = np.uint64(0)
+#: Text of a shard: its n-grams of all lengths must fit a Python worker.
+_SHARD_BYTES = 4 << 20
 
 
 def _unused_bits(text_bytes: int, order: int) -> int:
@@ -46,8 +48,8 @@ def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFram
     word, null without words.  Repeated rows are documents of their own.
     """
     ship_package(docs.sparkSession)
-    texts, shards = shard_texts(docs)
-    unused = _unused_bits(shards * SHARD_BYTES, order)
+    texts, shards = shard_texts(docs, shard_bytes=_SHARD_BYTES)
+    unused = _unused_bits(shards * _SHARD_BYTES, order)
 
     def count(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
