@@ -55,10 +55,10 @@ def lm_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFram
         shard = table.column("shard")[0].as_py()
         _, grams = _ngrams(sorted_shard(table).column("text").combine_chunks(), order, unused)
         found, times = np.unique(np.concatenate([g[g != 0] for g in grams]), return_counts=True)
-        return ask(shard, np.r_[_TOKENS, found], np.r_[len(grams[0]), times].astype(np.uint32), shards, unused_bits=unused)
+        return ask(shard, np.r_[_TOKENS, found], np.r_[len(grams[0]), times].astype(np.uint32), shards, unused_bits=unused, squeeze=True)
 
     def total(asked: pa.Table) -> pa.Table:
-        hashes, times, begins = received(asked, np.uint32)
+        hashes, times, begins = received(asked, np.uint32, squeezed=True)
         _, place = np.unique(hashes, return_inverse=True)
         return reply(asked, np.bincount(place, times).astype(np.int64)[place], begins)
 

@@ -60,24 +60,35 @@ def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)
 
 
-def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int, lane: int = 0, unused_bits: int = 0) -> pa.Table:
+def _squeezed(data: bytes) -> bytes:
+    """Entropy-coded bytes after their length; the shuffle's own compression leaves numbers of odd bit lengths as they are."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expanded(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def ask(shard: int, hashes: np.ndarray, payload: np.ndarray, parts: int, lane: int = 0, unused_bits: int = 0, squeeze: bool = False) -> pa.Table:
     """Pack sorted hashes, as differences, and one fixed-size payload each into a row per hash range.
 
     Questions of another kind asked in the same step take lane 2; lane 1 holds reminders.
-    The lowest ``unused_bits`` of hashes are not sent.
+    The lowest ``unused_bits`` of hashes are not sent, and ``squeeze`` makes them smaller still.
     """
+    shrink = _squeezed if squeeze else bytes
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
     ends = np.r_[cuts[1:], len(part)]
     return pa.table({
         "part": pa.array(part[cuts].astype(np.int64) + lane * parts), "shard": pa.array(np.full(len(cuts), shard, np.int64)),
-        "hashes": pa.array([_packed(np.diff(hashes[a:b] >> np.uint64(unused_bits), prepend=np.uint64(0))) for a, b in zip(cuts, ends)], pa.binary()),
+        "hashes": pa.array([shrink(_packed(np.diff(hashes[a:b] >> np.uint64(unused_bits), prepend=np.uint64(0)))) for a, b in zip(cuts, ends)], pa.binary()),
         "payload": pa.array([_packed(payload[a:b]) for a, b in zip(cuts, ends)], pa.binary())})
 
 
-def received(asked: pa.Table, payload: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def received(asked: pa.Table, payload: np.dtype, squeezed: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and payloads of all shards' questions to one range, and where each row of ``asked`` begins."""
-    hashes = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in asked.column("hashes")]
+    grow = _expanded if squeezed else bytes
+    hashes = [np.cumsum(_unpacked(grow(x.as_py()), np.uint64), dtype=np.uint64) for x in asked.column("hashes")]
     values = [_unpacked(x.as_py(), payload) for x in asked.column("payload")]
     return np.concatenate(hashes), np.concatenate(values), np.cumsum([0, *map(len, hashes)])
 
