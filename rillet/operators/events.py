@@ -151,6 +151,22 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  *[F.sum(c).alias(c) for c in ("events", "data_operations", "errors")]).drop("_session"))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Users by the week of their first event, and how many of them are active in each week from then on.
+
+    Weeks begin on Monday in UTC.  A user counts once a week however busy, so only
+    user and week pairs are joined.  Weeks without active users give no row.
+    """
+    known = with_event_date(drop_untyped_events(events).where(F.col("user_ref").isNotNull())).where(F.col("event_date").isNotNull())
+    active = known.select("user_ref", F.trunc("event_date", "week").alias("_week")).distinct()
+    first = active.groupBy("user_ref").agg(F.min("_week").alias("cohort_week"))
+    later = (F.datediff("_week", "cohort_week") / 7).cast("int")
+    counts = active.join(first, "user_ref").groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active_users"))
+    cohorts = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return (counts.join(cohorts, "cohort_week").select("cohort_week", "weeks_later", "active_users", "cohort_users",
+                                                       (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
 # Winner among rows sharing (object_key, line_no): latest landing, then the
 # greatest (event_type, event_timestamp, user_ref, client) with null lowest.
 MERGE_KEYS = ("object_key", "line_no")

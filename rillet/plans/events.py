@@ -90,6 +90,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.user_sessions(_events(spark, data_dir))
 
 
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each week's newcomers come back in later weeks."""
+    return ev.weekly_retention(_events(spark, data_dir))
+
+
 def curated_events_table(spark: SparkSession, path: str) -> UpsertTable:
     """The curated event table keyed by (object_key, line_no) at ``path``."""
     order = lambda: [F.col(c) for c in ("landed_at", "event_type", "event_timestamp", "user_ref", "client")]
@@ -182,6 +187,16 @@ SELECT user_ref, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events,
 FROM s GROUP BY user_ref, session
 """
 
+WEEKLY_USER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_ref, CAST(date_trunc('week', event_date) AS DATE) AS week FROM ({PARSED_EVENTS_SQL})
+           WHERE event_type IS NOT NULL AND user_ref IS NOT NULL AND event_date IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY user_ref) AS cohort_week FROM a),
+n AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_later, count(*) AS active_users FROM c GROUP BY ALL)
+SELECT *, max(active_users) FILTER (weeks_later = 0) OVER (PARTITION BY cohort_week) AS cohort_users,
+  active_users / max(active_users) FILTER (weeks_later = 0) OVER (PARTITION BY cohort_week) AS retention
+FROM n
+"""
+
 CURATED_EVENTS_MERGE_SQL = f"""
 WITH e AS ({PARSED_EVENTS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY object_key, line_no ORDER BY landed_at DESC,
