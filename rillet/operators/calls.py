@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.select import filtered_top_k
@@ -63,6 +63,35 @@ def error_alarm(series: DataFrame, period: str = "5 minutes", threshold: int = 0
                     "errors", (F.col("errors") > threshold).alias("alarm")))
 
 
+def peak_calls(calls: DataFrame, limit: int = 10, stretch_minutes: int = 60) -> DataFrame:
+    """Per runtime and UTC date: most calls in flight at once, when first, and the seconds with more than ``limit``.
+
+    A call is in flight from its start up to, not including, its end.  Calls are
+    cut at the borders of fixed stretches of time (a divisor of a day), so each
+    stretch is swept alone: no running count is carried over, and the busiest
+    runtime's calls are spread over as many tasks as it has stretches.
+    """
+    stretch, day = stretch_minutes * 60_000_000, 86_400_000_000
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    flying = calls.select("runtime", start.alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
+    last = F.col("end") - 1
+    begins = F.sequence(F.col("start") - F.pmod("start", F.lit(stretch)), last - F.pmod(last, F.lit(stretch)), F.lit(stretch))
+    pieces = flying.select("*", F.explode(begins).alias("stretch"))
+    changes = pieces.select("runtime", "stretch", F.inline(F.array(
+        F.struct(F.greatest("start", "stretch").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least(F.col("end"), F.col("stretch") + stretch).alias("at"), F.lit(-1).alias("change")))))
+    in_order = Window.partitionBy("runtime", "stretch").orderBy("at")
+    # The running sum takes in every change of the same moment; only the last of them has time until the next.
+    swept = changes.select("runtime", "stretch", "at", F.sum("change").over(in_order).alias("calls"),
+                           (F.lead("at").over(in_order) - F.col("at")).alias("lasts"))
+    top = F.max(F.struct("calls", (-F.col("at")).alias("before")))
+    over = F.sum(F.when(F.col("calls") > limit, F.col("lasts")).otherwise(0))
+    call_date = F.date_from_unix_date(((F.col("stretch") - F.pmod("stretch", F.lit(day))) / day).cast("int"))
+    return (swept.groupBy("runtime", call_date.alias("call_date")).agg(top.alias("top"), over.alias("over"))
+            .select("runtime", "call_date", F.col("top.calls").alias("peak"), F.timestamp_micros(-F.col("top.before")).alias("peak_at"),
+                    (F.col("over") / 1_000_000).alias("seconds_over")))
+
+
 def file_turnaround(lines: DataFrame, calls: DataFrame) -> DataFrame:
     """Per request file: when it landed, its first call start, last call end, calls made and the
     seconds from landing to the last call's end (null when no call was made).

@@ -188,6 +188,29 @@ def sender_history(routed: DataFrame, decisions: DataFrame) -> DataFrame:
     return swept.where(F.col("arrived") == 1).select(TICKET_KEY, "sender", "earlier_tickets", "open_tickets", "last_received_at")
 
 
+def compare_classifications(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ticket of ``old`` with both routes, and whether two valid classifications agree in intent and in urgency.
+
+    Both sides hold a row per ticket as ``route_tickets`` leaves it; a ticket that
+    ``new`` lacks has no new route.
+    """
+    renamed = new.select(TICKET_KEY, *[F.col(c).alias(f"new_{c}") for c in ("route", "intent", "urgency")])
+    agree = {f"same_{c}": F.coalesce(F.col(c) == F.col(f"new_{c}"), F.lit(False)) for c in ("intent", "urgency")}
+    return old.join(renamed, TICKET_KEY, "left").select(
+        TICKET_KEY, F.col("route").alias("old_route"), "new_route", *[same.alias(name) for name, same in agree.items()])
+
+
+def changed_routes(compared: DataFrame) -> DataFrame:
+    """Tickets that take another route under the new classification."""
+    return compared.where(~F.col("old_route").eqNullSafe(F.col("new_route"))).select(TICKET_KEY, "old_route", "new_route")
+
+
+def route_changes(compared: DataFrame) -> DataFrame:
+    """Tickets per pair of old and new route, and how many of them agree in intent and in urgency."""
+    return compared.groupBy("old_route", "new_route").agg(
+        F.count(F.lit(1)).alias("tickets"), *[F.count_if(c).alias(c) for c in ("same_intent", "same_urgency")])
+
+
 def approx_daily_senders(tickets: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct senders (trimmed, lower-cased) per UTC day of arrival."""
     sender = F.lower(strip_unicode("sender_email"))

@@ -14,9 +14,11 @@ from rillet.operators import conversations as cv
 from rillet.operators import corpus as cp
 from rillet.operators import posts as po
 from rillet.operators import reports as rp
+from rillet.operators import search as se
 from rillet.operators import structured as st
 from rillet.operators import tickets as tk
 from rillet.plans.conversations import CLEAN_CONVERSATIONS_SQL, REASSEMBLE_STREAMED_RESPONSES_SQL
+from rillet.plans.tickets import ROUTED_TICKETS_SQL
 from rillet.session import materialize, new_run_dir
 from rillet.sources.sinks import write_text_reports
 from rillet.sources.tables import read_table
@@ -39,15 +41,31 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv.question_answers(route_queries(spark, data_dir), read_table(spark, data_dir, "chat_messages"))
 
 
+def search_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five help articles that match each question of the search agent best."""
+    searched = route_queries(spark, data_dir).where(F.col("route") == "search_agent")
+    return se.best_articles(searched, read_table(spark, data_dir, "guides"), ["conv_id", "turn"])
+
+
+TICKET_FIELDS = {c: (f"$.{c}", "string") for c in ("intent", "urgency", "topic", "summary")}
+TICKET_ENUMS = {"intent": tk.INTENTS, "urgency": tk.URGENCIES}
+
+
 def classify_tickets_with_model(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """Each distinct ticket's typed, enum-checked classification from the model's reply, stored or asked for now."""
     tickets = tk.distinct_tickets(read_table(spark, data_dir, "tickets")).select("email_id", "email_content")
-    fields = {c: (f"$.{c}", "string") for c in ("intent", "urgency", "topic", "summary")}
-    enums = {"intent": tk.INTENTS, "urgency": tk.URGENCIES}
     if model is not None:
-        return materialize(st.infer_structured(tickets, model, ["email_id"], ["email_content"], fields, enums), "classified-tickets")
+        return materialize(st.infer_structured(tickets, model, ["email_id"], ["email_content"], TICKET_FIELDS, TICKET_ENUMS), "classified-tickets")
     replies = tickets.select("email_id").join(read_table(spark, data_dir, "ticket_replies"), "email_id", "left")
-    return st.parse_records(replies.withColumnRenamed("reply", "raw_response"), "raw_response", fields, enums).select("email_id", *fields, "valid", "raw_response")
+    return st.parse_records(replies.withColumnRenamed("reply", "raw_response"), "raw_response", TICKET_FIELDS, TICKET_ENUMS).select("email_id", *TICKET_FIELDS, "valid", "raw_response")
+
+
+def compare_ticket_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per pair of stored and new route; the tickets whose route changes are listed in a file of their own."""
+    replies = st.parse_records(read_table(spark, data_dir, "ticket_replies"), "reply", TICKET_FIELDS, TICKET_ENUMS)
+    compared = materialize(tk.compare_classifications(tk.triage(read_table(spark, data_dir, "tickets")), tk.route_tickets(replies)), "compared-tickets")
+    tk.changed_routes(compared).write.parquet(new_run_dir(spark, "changed-routes"))
+    return tk.route_changes(compared)
 
 
 def summarize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +177,25 @@ SELECT p.report_id, p.topic, len(s) AS planned, CASE WHEN s IS NOT NULL THEN coa
   CASE WHEN s IS NOT NULL THEN coalesce(report, '') END AS final_report
 FROM p LEFT JOIN w USING (report_id)
 """
+
+SEARCH_KNOWLEDGE_BASE_SQL = rf"""
+WITH q AS (SELECT conv_id, turn, unnest(list_distinct(list_transform(regexp_extract_all(question, '[\p{{L}}\p{{Nd}}]+'), lambda x: lower(x)))) AS word
+           FROM ({ROUTE_QUERIES_SQL}) WHERE route = 'search_agent'),
+a AS (SELECT guide_name, list_transform(regexp_extract_all(arg_max(text, version), '[\p{{L}}\p{{Nd}}]+'), lambda x: lower(x)) AS words
+      FROM guides WHERE kind = 'article' GROUP BY guide_name),
+s AS (SELECT count(*) AS articles, avg(len(words)) AS mean_length FROM a),
+w AS (SELECT guide_name, len(words) AS length, unnest(words) AS word FROM a),
+f AS (SELECT guide_name, word, length, count(*) AS f, count(*) OVER (PARTITION BY word) AS n FROM w GROUP BY guide_name, word, length),
+m AS (SELECT conv_id, turn, guide_name, round(sum(ln(1 + (articles - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean_length)), 6) AS score
+      FROM q JOIN f USING (word), s GROUP BY ALL)
+SELECT conv_id, turn, row_number() OVER (PARTITION BY conv_id, turn ORDER BY score DESC, guide_name COLLATE "C") AS rank, guide_name, score
+FROM m QUALIFY rank <= 5
+"""
+
+COMPARE_TICKET_CLASSIFIERS_SQL = f"""
+WITH o AS ({ROUTED_TICKETS_SQL}),
+n AS (SELECT email_id, intent, urgency, route FROM ({ROUTED_TICKETS_SQL.replace("FROM tickets", "FROM (SELECT t.* REPLACE (reply AS classification) FROM tickets t LEFT JOIN ticket_replies USING (email_id))")}))
+SELECT o.route AS old_route, n.route AS new_route, count(*) AS tickets,
+  count(*) FILTER (o.intent = n.intent) AS same_intent, count(*) FILTER (o.urgency = n.urgency) AS same_urgency
+FROM o JOIN n USING (email_id) GROUP BY ALL
+"""

@@ -185,3 +185,19 @@ def test_repeated_keys_are_valid_in_any_session(spark, tmp_path):
     data.write.parquet(str(tmp_path / "request_lines.parquet"))
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     assert rows(inference.validate_requests(spark, str(tmp_path)), "id", "valid") == [("b", True)]
+
+
+def test_peak_calls(spark):
+    def call(runtime, start, end):
+        return runtime, T0 + dt.timedelta(seconds=start), T0 + dt.timedelta(seconds=end)
+    day = 86_400
+    calls = spark.createDataFrame(
+        [call("relay", 10, 20), call("relay", 20, 30),  # one ends as the other starts: never two at once
+         call("relay", 40, 40), call("relay", 60, 50),  # never in flight
+         *[call("night", day - 1.5, day + 2)] * 3, call("night", day + 5, day + 6),  # past midnight
+         call("exact", day - 5, day),  # ends at midnight, so the next date has none
+         call("long", 3_000, 2 * day + 1), call("long", 7_200, 7_200.25), call("long", 9_000, 9_001)],
+        "runtime string, started_at timestamp, ended_at timestamp")
+    got = {(r.runtime, r.call_date.day): (r.peak, (r.peak_at - T0).total_seconds(), r.seconds_over) for r in cl.peak_calls(calls, limit=1).collect()}
+    assert got == {("relay", 1): (1, 10, 0), ("night", 1): (3, day - 1.5, 1.5), ("night", 2): (3, day, 2), ("exact", 1): (1, day - 5, 0),
+                   ("long", 1): (2, 7_200, 1.25), ("long", 2): (1, day, 0), ("long", 3): (1, 2 * day, 0)}

@@ -100,3 +100,14 @@ def test_sender_history_counts_open_tickets_at_each_arrival(spark):
     assert rows(found, "email_id", "sender", "earlier_tickets", "open_tickets", "last_received_at") == [
         ("a", "ann@x", 0, 0, None), ("b", "ann@x", 1, 0, at(0)), ("c", "ann@x", 2, 0, at(10)), ("d", "ann@x", 3, 0, at(10)),
         ("e", "ann@x", 4, 1, at(3000)), ("f", "bob@x", 0, 0, None)]
+
+
+def test_compared_classifiers(spark):
+    data = [("same", T0, "s", "c", _cls("bug", "low"), None, None), ("moved", T0, "s", "c", _cls("bug", "high"), None, None),
+            ("lost", T0, "s", "c", _cls("billing", "low"), None, None), ("never", T0, "s", "c", None, None, None)]
+    new = spark.createDataFrame([("same", "bug", "high"), ("moved", "question", "high"), ("lost", None, None)], "email_id string, intent string, urgency string")
+    compared = tk.compare_classifications(tk.triage(spark.createDataFrame(data, TICKETS)), tk.route_tickets(new))
+    assert rows(tk.changed_routes(compared)) == [("lost", "human_review", None), ("moved", "bug_tracking", "search_documentation")]
+    assert rows(tk.route_changes(compared)) == [
+        ("bug_tracking", "bug_tracking", 1, 1, 0), ("bug_tracking", "search_documentation", 1, 0, 1),
+        ("human_review", None, 1, 0, 0), (None, None, 1, 0, 0)]
