@@ -13,8 +13,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions import json as J
 from rillet.functions.select import with_columns_once
@@ -84,11 +86,15 @@ def key_sentences(text: str, n: int) -> tuple[str, str | None]:
     return " ".join(sentences[k] for k in sorted(top)), min(times, key=lambda w: (-times[w], w), default=None)
 
 
+@F.pandas_udf(T.StringType())
+def top_two_sentences(bodies: pd.Series) -> pd.Series:
+    return bodies.map(lambda body: key_sentences(body, 2)[0], na_action="ignore")
+
+
 def summarize_posts(results: DataFrame, title_words: int = 6) -> DataFrame:
     """Per lookup result in order: found posts get a short title, the two top sentences of the whole body as summary, language
     codes of title and body and the list of missing fields; failures keep id and message."""
     ship_package(results.sparkSession)
-    summary = F.udf(lambda body: None if body is None else key_sentences(body, 2)[0], "string")
     keys = ["request_id", "pos"]
     found = results.where(F.col("error").isNull())
     short = F.array_join(F.slice(F.split(strip_unicode("title"), r"\s+"), 1, title_words), " ")
@@ -96,7 +102,7 @@ def summarize_posts(results: DataFrame, title_words: int = 6) -> DataFrame:
                                  (("user_id", "userId"), ("data_id", "id"), ("title", "title"), ("body", "body"))]),
                        lambda x: x.isNotNull())
     base = found.select(*keys, "post_id", "data_id", "user_id", "title", "body",
-                        short.alias("short_title"), summary("body").alias("summary"),
+                        short.alias("short_title"), top_two_sentences("body").alias("summary"),
                         missing.alias("missing_fields"))
     langs = detect_languages(base, keys, {"title": "title_lang", "body": "body_lang"})
     ok = langs.select(*keys, "post_id", "user_id", "short_title", "summary", "title_lang", "body_lang",
@@ -174,7 +180,6 @@ def document_code(sources: DataFrame) -> DataFrame:
     def parse(batches: Iterator) -> Iterator:
         import ast
 
-        import pandas as pd
 
         def visit(path, body, prefix, in_class, out):
             for node in body:
