@@ -35,3 +35,19 @@ def test_ties_go_by_name_and_five_are_kept(spark):
 
 def test_no_articles(spark):
     assert rows(se.best_articles(_questions(spark, "refund"), _guides(spark, ("p", "prompt", 1, "refund")), ["id"])) == []
+
+
+def test_blocks_of_questions_and_articles_give_the_same_answers(spark, monkeypatch):
+    text = lambda n: " ".join(f"w{n * step % 11}" for step in range(1, 7))
+    guides = _guides(spark, *[(f"g{n}", "article", 1, text(n)) for n in range(40)])
+    questions = _questions(spark, *[text(n + 3) for n in range(30)], "w1", "unknown")
+    whole = rows(se.best_articles(questions, guides, ["id"]))
+    monkeypatch.setattr(se, "QUESTION_WORDS", 20)
+    monkeypatch.setattr(se, "ARTICLE_WORDS", 30)
+    assert rows(se.best_articles(questions, guides, ["id"])) == whole
+    assert len(whole) == 29 * 5 + 2 * 4  # only four articles hold w0, the one word of two questions
+
+
+def test_neither_questions_nor_article_words_pass_through_the_driver(spark, capsys):
+    se.best_articles(_questions(spark, "refund"), _guides(spark, ("refund", "article", 1, "refund")), ["id"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
